@@ -104,6 +104,7 @@ def monthly_quantiles(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         feature_cells(complete.select(PORTFOLIO, month_start(), "scaled_lags"), lists)
+        .where(F.col("position").isNotNull())
         .groupBy(F.col("recipe.formula").alias("formula"), "month_start")
         .agg(
             F.count("*").alias("n_values"),

@@ -97,9 +97,9 @@ def _loss_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.n
         for batch in batches:
             design, labels = logistic.with_intercept(lag_series(batch)), batch["target"].to_numpy()
             margins = weights @ design
-            chance = logistic.sigmoid(margins)
-            hessian = logistic.loss_hessian(design, chance * (1 - chance))
-            loss, gradient = logistic.log_loss(margins, labels), design @ (chance - labels)
+            errors, bends = logistic.loss_derivatives(margins, labels)
+            loss, gradient = logistic.log_loss(margins, labels), design @ errors
+            hessian = logistic.loss_hessian(design, bends)
             sums += np.concatenate([[loss], gradient, hessian.ravel()])
         yield pa.record_batch({"entry": np.arange(size, dtype=np.int64), "part": sums})
 
