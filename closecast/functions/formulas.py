@@ -6,6 +6,8 @@ A *recipe* says how to compute one feature: a formula and the numbers of its inp
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closecast.functions.numeric import is_finite
+
 INPUT_LAGS = ("a_lag", "b_lag", "c_lag")
 RECIPE_FIELDS = ("formula", *INPUT_LAGS)
 
@@ -20,6 +22,9 @@ FORMULAS = {
     SPREAD_RATIO: lambda a, b, c, divide: divide(a - c, b - c),
 }
 
+# No formula can overflow while its inputs stay below this and its divisor above the inverse.
+HARMLESS_MAGNITUDE = 1e100
+
 
 def feature_value(scaled_lags: Column, recipe: Column) -> Column:
     """Evaluate a recipe. A null input, a zero denominator or a null formula gives null.
@@ -31,3 +36,31 @@ def feature_value(scaled_lags: Column, recipe: Column) -> Column:
     for number, formula in FORMULAS.items():
         value = value.when(recipe["formula"] == number, formula(a, b, c, F.try_divide))
     return value
+
+
+def divisors(recipes: Column) -> Column:
+    """For each recipe that might be undefined, the two lags whose difference it divides by."""
+
+    def lags(recipe: Column) -> Column:
+        other = F.when(recipe.formula == POSITION, recipe.a_lag).otherwise(recipe.c_lag)
+        return F.struct(recipe.b_lag.alias("left"), other.alias("right"))
+
+    def may_be_undefined(recipe: Column) -> Column:
+        return recipe.formula.isNull() | recipe.formula.isin(POSITION, SPREAD_RATIO)
+
+    return F.transform(F.filter(recipes, may_be_undefined), lags)
+
+
+def all_defined(scaled_lags: Column, recipes: Column, divisor_lags: Column) -> Column:
+    """Whether every recipe has a finite value on a row that has all its lags.
+
+    Looking at the divisors settles nearly every row. Only the others evaluate the recipes.
+    """
+
+    def harmless(pair: Column) -> Column:
+        gap = F.abs(scaled_lags[pair.left] - scaled_lags[pair.right])
+        return gap > 1 / HARMLESS_MAGNITUDE
+
+    moderate = F.greatest(F.array_max(scaled_lags), -F.array_min(scaled_lags)) < HARMLESS_MAGNITUDE
+    evaluated = F.forall(recipes, lambda recipe: is_finite(feature_value(scaled_lags, recipe)))
+    return ((moderate & F.forall(divisor_lags, harmless)) | evaluated).eqNullSafe(True)

@@ -19,7 +19,7 @@ def paired(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
     def standardised(series: np.ndarray) -> np.ndarray:
         series = np.where(shared, series, np.nan)
-        extent = np.fmax.reduce(series, axis=1) - np.fmin.reduce(series, axis=1)
+        extent = np.fmax.reduce(series, 1, initial=np.nan) - np.fmin.reduce(series, 1, initial=np.nan)
         mean = np.nansum(series, axis=1) / shared.sum(axis=1)
         centred = (series - mean[:, None]) / extent[:, None]
         centred = np.where(shared & (extent > 0)[:, None], centred, 0.0)
@@ -52,23 +52,22 @@ def powers(series: np.ndarray, dtype=np.float64) -> tuple[np.ndarray, np.ndarray
     return present.astype(dtype), values, values * values
 
 
-def absolute_matrix(series: np.ndarray, block: int = 512):
-    """Yield ``(first_row, rows)`` blocks of the matrix of absolute correlations."""
+def absolute_rows(series: np.ndarray, first: int, count: int) -> np.ndarray:
+    """Up to ``count`` rows of the matrix of absolute correlations, from row ``first`` on."""
     # Centring on the median keeps the sums small even if a ratio has a huge outlier.
     middle = np.isfinite(series).sum(axis=1, keepdims=True) // 2
     ones, values, squares = powers(series - np.take_along_axis(np.sort(series), middle, axis=1))
-    for start in range(0, len(series), block):
-        own = slice(start, start + block)
-        rows, doubtful = from_sums(
-            n=ones[own] @ ones.T,
-            x=values[own] @ ones.T,
-            xx=squares[own] @ ones.T,
-            y=ones[own] @ values.T,
-            yy=ones[own] @ squares.T,
-            xy=values[own] @ values.T,
-        )
-        for i, j in batches(doubtful):
-            rows[i, j] = paired(series[start + i], series[j])
-        diagonal = np.arange(len(rows))
-        rows[diagonal, start + diagonal] = np.sign(rows[diagonal, start + diagonal])
-        yield start, np.minimum(np.abs(rows), 1.0)
+    own = slice(first, first + count)
+    rows, doubtful = from_sums(
+        n=ones[own] @ ones.T,
+        x=values[own] @ ones.T,
+        xx=squares[own] @ ones.T,
+        y=ones[own] @ values.T,
+        yy=ones[own] @ squares.T,
+        xy=values[own] @ values.T,
+    )
+    for i, j in batches(doubtful):
+        rows[i, j] = paired(series[first + i], series[j])
+    diagonal = np.arange(len(rows))
+    rows[diagonal, first + diagonal] = np.sign(rows[diagonal, first + diagonal])
+    return np.minimum(np.abs(rows), 1.0)

@@ -5,12 +5,12 @@ Features come in two shapes. :func:`replay` builds one array per row, for tables
 faster for anything that only aggregates them. Neither shuffles the rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.arrays import evaluated_once, finite_entries, has_no_gaps
 from closecast.functions.dates import month_start
-from closecast.functions.formulas import PLAIN_LAG, feature_value
+from closecast.functions.formulas import PLAIN_LAG, all_defined, divisors, feature_value
 from closecast.functions.numeric import finite
 from closecast.operators.lags import by_date
 from closecast.operators.scaling import has_all_inputs
@@ -18,8 +18,11 @@ from closecast.settings import LAG_DEPTH, PORTFOLIO
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# A quantile's rank is off by at most the inverse of this.
-QUANTILE_ACCURACY = 2000
+# KLL sketches of this size miss a rank by less than 0.0005 in 99 cases of 100.
+SKETCH_SIZE = 6000
+
+# Sketches are merged in two levels, so that no task has to merge those of every partition.
+SKETCHES_PER_MERGE = 1000
 
 
 def replay(scaled: DataFrame, lists: DataFrame) -> DataFrame:
@@ -48,32 +51,33 @@ def number_rows(rows: DataFrame) -> DataFrame:
     return rows.select(PORTFOLIO, "trade_date", row_no, *rows.drop(PORTFOLIO, "trade_date").columns)
 
 
-def feature_cells(scaled: DataFrame, lists: DataFrame, key: str = PORTFOLIO) -> DataFrame:
+def feature_cells(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per scaled row and entry of ``recipes``: its ``position``, ``recipe`` and ``value``.
 
     An empty list of recipes gives a single row with a null position.
     """
     return (
-        scaled.join(lists.select(key, "recipes").hint("merge"), key)
+        scaled.join(lists.select(PORTFOLIO, "recipes").hint("merge"), PORTFOLIO)
         .select(*scaled.columns, F.posexplode_outer("recipes").alias("position", "recipe"))
         .withColumn("value", feature_value(F.col("scaled_lags"), F.col("recipe")))
         .withColumn("value", finite(F.col("value")))
     )
 
 
-def null_feature_count():
+def null_feature_count() -> Column:
     """Aggregate over a row's feature cells: how many of them are undefined."""
     return F.count("position") - F.count("value")
 
 
-def complete_dates(scaled: DataFrame, lists: DataFrame, *aggregates) -> DataFrame:
-    """The model table without its features, and with any aggregates of their cells."""
+def keep_complete(scaled: DataFrame, lists: DataFrame) -> DataFrame:
+    """The scaled rows that belong in the model table, found without computing their features."""
+    recipes = F.col("recipes")
+    checks = lists.select(PORTFOLIO, recipes, divisors(recipes).alias("divisors"))
     return (
-        feature_cells(scaled.where(has_all_inputs()), lists)
-        .groupBy(PORTFOLIO, "trade_date", "target")
-        .agg(null_feature_count().alias("null_features"), *aggregates)
-        .where(F.col("null_features") == 0)
-        .drop("null_features")
+        scaled.where(has_all_inputs())
+        .join(checks.hint("merge"), PORTFOLIO)
+        .where(all_defined(F.col("scaled_lags"), recipes, F.col("divisors")))
+        .select(PORTFOLIO, "trade_date", "target", "scaled_lags")
     )
 
 
@@ -96,28 +100,30 @@ def dropped_rows(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def monthly_quantiles(scaled: DataFrame, lists: DataFrame) -> DataFrame:
+def monthly_quantiles(complete: DataFrame, lists: DataFrame) -> DataFrame:
     """Exact extremes and approximate quantiles of all model table values, by formula and month."""
-    complete = scaled.join(complete_dates(scaled, lists), [PORTFOLIO, "trade_date"], "left_semi")
     formula = F.col("formula")
     family = F.when(formula == PLAIN_LAG, "lag").otherwise(F.concat(F.lit("formula_"), formula))
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUANTILES.values())))
     return (
         feature_cells(complete.select(PORTFOLIO, month_start(), "scaled_lags"), lists)
         .where(F.col("position").isNotNull())
-        .groupBy(F.col("recipe.formula").alias("formula"), "month_start")
+        .withColumn("batch", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy(F.col("recipe.formula").alias("formula"), "month_start", "batch")
         .agg(
             F.count("*").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            quantiles.alias("quantiles"),
+            F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"),
         )
-        .select(
-            family.alias("family"),
-            "month_start",
-            "n_values",
-            "min_value",
-            "max_value",
-            *(F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)),
+        .groupBy(family.alias("family"), "month_start")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            quantiles.alias("quantiles"),
         )
+        .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )

@@ -38,7 +38,12 @@ def resolve(manifests: DataFrame, portfolios: DataFrame, key: str = PORTFOLIO) -
     ).select(key, "ordinal", "feature", "kind", "seed", *RECIPE_FIELDS, "lag_names")
 
 
-def feature_lists(manifests: DataFrame, key: str = PORTFOLIO) -> DataFrame:
+def without_label(manifests: DataFrame) -> DataFrame:
+    """The entries that name features."""
+    return manifests.where(F.col("feature") != LABEL_NAME)
+
+
+def feature_lists(manifests: DataFrame) -> DataFrame:
     """One row per manifest, with its ``feature_names`` in order and without the label.
 
     Resolved entries also give ``ordinals`` and ``recipes``, in the same order. These arrays are
@@ -50,9 +55,9 @@ def feature_lists(manifests: DataFrame, key: str = PORTFOLIO) -> DataFrame:
     entry = F.struct(*(column.alias(name) for name, column in arrays.items()))
     entries = F.sort_array(F.collect_list(F.when(F.col("feature") != LABEL_NAME, entry)))
     return (
-        manifests.groupBy(key)
+        manifests.groupBy(PORTFOLIO)
         .agg(entries.alias("entries"))
-        .select(key, *(f"entries.{name}" for name in arrays))
+        .select(PORTFOLIO, *(f"entries.{name}" for name in arrays))
     )
 
 

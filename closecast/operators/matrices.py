@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from closecast.functions.formulas import INPUT_LAGS
+from closecast.functions.formulas import INPUT_LAGS, RECIPE_FIELDS
 from closecast.numerics.candidates import evaluate
+from closecast.numerics.correlation import paired
 from closecast.operators.scaling import has_all_inputs
-from closecast.settings import LABEL_NAME, LAG_COUNT
+from closecast.settings import LABEL_NAME, LAG_COUNT, TIE_TOLERANCE
 
 # What a per-group function yields: some result rows, either as equally long columns by name or as
 # a list of rows, in which an absent value is null.
@@ -33,7 +34,7 @@ class FeatureMatrix:
     rows: pa.Table
     """One row per date, in date order."""
     entries: pa.Table
-    """One row per feature."""
+    """One row per feature, in manifest order."""
     series: np.ndarray
     """One row per feature and one column per date."""
     labels: np.ndarray
@@ -42,6 +43,17 @@ class FeatureMatrix:
         """Which dates belong in the model table."""
         return self.rows["has_inputs"].to_numpy() & ~np.isnan(self.series).any(axis=0)
 
+    def ranking(self, dates: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The features' positions from best to worst, and their label correlations by position.
+
+        This is the order of :func:`closecast.operators.ranking.rank_features`. A task that holds
+        the matrix anyway finds it in a millisecond, which saves a second pass over the panel.
+        """
+        strength = np.abs(paired(self.series[:, dates], self.labels[dates]))
+        order = np.argsort(-strength, kind="stable")
+        tied = -np.diff(strength[order], prepend=np.inf) <= TIE_TOLERANCE
+        return order[np.lexsort((order, np.cumsum(~tied)))], strength
+
 
 def lag_series(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``scaled_lags`` of the rows, with one row per lag."""
@@ -77,15 +89,13 @@ def map_feature_matrices(
     scaled: DataFrame,
     entries: DataFrame,
     keys: list[str],
-    order: str,
     compute: Callable[[FeatureMatrix], Iterable[Block]],
     columns: str,
     row_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Call ``compute`` for each group of scaled rows, with the group's resolved manifest entries.
 
-    The matrix lists the features by the entries' column ``order``. Its rows also carry
-    ``row_columns``. ``compute`` yields blocks with the given columns.
+    The matrix's rows also carry ``row_columns``. ``compute`` yields blocks with the given columns.
     """
     schema = _result_schema(scaled, keys, columns)
     arrow_schema = to_arrow_schema(schema)
@@ -93,15 +103,16 @@ def map_feature_matrices(
     def blocks(group, rows: pa.Table, features: pa.Table) -> Iterable[Block]:
         if rows.num_rows:
             values = {name: value.as_py() for name, value in zip(keys, group)}
-            yield from compute(_matrix(values, rows.sort_by("trade_date"), features.sort_by(order)))
+            yield from compute(_matrix(values, rows.sort_by("trade_date"), features.sort_by("ordinal")))
 
     def run(group, rows, features):
         return _as_table(group, blocks(group, rows, features), arrow_schema)
 
     has_inputs = has_all_inputs().alias("has_inputs")
     needed = scaled.select(*keys, "trade_date", "target", has_inputs, "scaled_lags", *row_columns)
-    # Ranked entries derive from the same rows; fresh columns keep the two sides apart.
-    left, right = (side.toDF(*side.columns).groupBy(keys) for side in (needed, entries))
+    recipes = entries.select(*keys, "ordinal", "feature", *RECIPE_FIELDS)
+    # Both sides may derive from the same table; fresh columns keep them apart.
+    left, right = (side.toDF(*side.columns).groupBy(keys) for side in (needed, recipes))
     return left.cogroup(right).applyInArrow(run, schema)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.names import lag_names
 from closecast.functions.numeric import correlation_with_label, mean_and_deviation
-from closecast.operators.features import complete_dates, number_rows
+from closecast.operators.features import number_rows
 from closecast.operators.scaling import name_lags
 from closecast.operators.scoring import input_cells, is_intact, name_inputs
 from closecast.settings import LABEL_NAME, PORTFOLIO
@@ -87,16 +87,16 @@ def since_training(rows: DataFrame, models: DataFrame) -> DataFrame:
     return dated.where(F.col("trade_date") >= F.col("trained_on")).drop("trained_on")
 
 
-def input_stability(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
+def input_stability(complete: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
     """Each model input's signed label correlation on the training rows and on the later ones."""
     periods = (
-        number_rows(complete_dates(scaled, lists))
+        number_rows(complete)
         .join(models.select(PORTFOLIO, "train_rows"), PORTFOLIO)
-        .select(PORTFOLIO, "trade_date", (F.col("row_no") < F.col("train_rows")).alias("training"))
+        .withColumn("training", F.col("row_no") < F.col("train_rows"))
     )
     training, correlation = F.col("training"), F.col("correlation")
     per_input = (
-        input_cells(scaled.join(periods, [PORTFOLIO, "trade_date"]), lists, models)
+        input_cells(periods, lists, models)
         .groupBy(PORTFOLIO, "position", training)
         .agg(correlation_with_label(F.col("value"), F.col("target")).alias("correlation"))
         .groupBy(PORTFOLIO, "position")

@@ -1,6 +1,6 @@
 """Spreading work evenly where Spark's byte counts do not reveal its cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A shared value is split into one more piece for every so many rows that use it.
@@ -25,13 +25,9 @@ def spread(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
 
 
 def join_shared(
-    users: DataFrame,
-    shared: DataFrame,
-    on: list[str],
-    user_key: str,
-    users_per_salt: int = USERS_PER_SALT,
+    users: DataFrame, shared: DataFrame, on: list[str], user_key: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner join in which one value of ``on[0]`` may have most of the users.
+    """An inner or left join in which one value of ``on[0]`` may have most of the users.
 
     A popular index belongs to most portfolios, and a plain join would hand its history to all of
     them in one task. Here the users of a popular value are dealt out by ``user_key`` and its
@@ -42,20 +38,20 @@ def join_shared(
     """
     value = on[0]
     tasks = min(task_count(users.sparkSession), MAX_HOT_VALUES)
-    pieces = F.least(F.ceil(F.col("count") / users_per_salt), F.lit(4 * tasks))
+    pieces = F.least(F.ceil(F.col("count") / USERS_PER_SALT), F.lit(4 * tasks))
     hot = (
         users.groupBy(value)
         .count()
-        .where(F.col("count") > users_per_salt)
+        .where(F.col("count") > USERS_PER_SALT)
         .orderBy(F.desc("count"), value)
         .limit(tasks)
         .select(value, pieces.alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(hot), value, "left").withColumn("_salt", salt).drop("_salts")
 
     dealt = salted(users, F.pmod(F.xxhash64(user_key), salts))
     copied = salted(shared, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return copied.join(dealt, [*on, "_salt"]).drop("_salt")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

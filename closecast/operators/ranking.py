@@ -3,52 +3,47 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.functions.formulas import RECIPE_FIELDS
 from closecast.functions.numeric import correlation_with_label
 from closecast.operators.features import feature_cells
-from closecast.settings import PORTFOLIO
+from closecast.settings import PORTFOLIO, TIE_TOLERANCE
 
-# Features that are linear images of each other correlate equally, but for the last digits.
-TIE_TOLERANCE = 1e-12
 
-
-def label_correlations(scaled: DataFrame, lists: DataFrame, key: str = PORTFOLIO) -> DataFrame:
+def label_correlations(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     """Each manifest feature's signed ``correlation`` with the label, over its ``n_rows`` values."""
     value, position = F.col("value"), F.col("position")
     label = F.when(value.isNotNull(), F.col("target"))
     return (
-        feature_cells(scaled, lists, key)
+        feature_cells(scaled, lists)
         .where(position.isNotNull())
-        .groupBy(key, "position")
+        .groupBy(PORTFOLIO, "position")
         .agg(
             F.count(value).alias("n_rows"),
             correlation_with_label(value, label).alias("correlation"),
         )
-        .join(lists.hint("merge"), key)
+        .join(lists.hint("merge"), PORTFOLIO)
         .select(
-            key,
+            PORTFOLIO,
             F.col("ordinals")[position].alias("ordinal"),
             F.col("feature_names")[position].alias("feature"),
-            *(F.col("recipes")[position][field].alias(field) for field in RECIPE_FIELDS),
             "n_rows",
             "correlation",
         )
     )
 
 
-def rank_features(scaled: DataFrame, lists: DataFrame, key: str = PORTFOLIO) -> DataFrame:
+def rank_features(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     """Number all manifest features from 1 by falling ``abs_corr``, as ``feature_rank``.
 
     Ties go to the lower ordinal, and features without a correlation come last.
     """
-    portfolio = Window.partitionBy(key)
+    portfolio = Window.partitionBy(PORTFOLIO)
     strongest_first = portfolio.orderBy(F.desc_nulls_last("abs_corr"), "ordinal")
     tied = F.lag("abs_corr").over(strongest_first) - F.col("abs_corr") <= TIE_TOLERANCE
     return (
-        label_correlations(scaled, lists, key)
+        label_correlations(scaled, lists)
         .withColumn("abs_corr", F.abs("correlation"))
         .withColumn("opens_tier", F.when(tied, 0).otherwise(1))
         .withColumn("tier", F.sum("opens_tier").over(strongest_first))
         .withColumn("feature_rank", F.row_number().over(portfolio.orderBy("tier", "ordinal")))
-        .select(key, "feature_rank", "ordinal", "feature", "abs_corr", *RECIPE_FIELDS)
+        .select(PORTFOLIO, "feature_rank", "ordinal", "feature", "abs_corr")
     )

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.arrays import evaluated_once
-from closecast.functions.formulas import PLAIN_LAG
+from closecast.functions.formulas import PLAIN_LAG, feature_value
 from closecast.functions.logistic import forecast_columns
-from closecast.operators.features import complete_dates, feature_cells, null_feature_count
+from closecast.operators.features import feature_cells, null_feature_count
+from closecast.operators.scaling import has_all_inputs
 from closecast.settings import PORTFOLIO
 
 
@@ -46,7 +47,12 @@ def score(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
     terms = usable_models(models, lists).select(
         PORTFOLIO, F.concat(_weighted_recipes(), unweighted).alias("recipes")
     )
-    return _with_forecast(complete_dates(scaled, terms, _weighted_total()), models)
+    totals = (
+        feature_cells(scaled.where(has_all_inputs()), terms)
+        .groupBy(PORTFOLIO, "trade_date", "target")
+        .agg(_weighted_total())
+    )
+    return _with_forecast(totals.where(F.col("total").isNotNull()), models)
 
 
 def score_stored(model_table: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
@@ -62,16 +68,10 @@ def score_stored(model_table: DataFrame, lists: DataFrame, models: DataFrame) ->
     return _with_forecast(totals, models)
 
 
-def score_next_session(next_scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
-    """Score rows that are not observed yet. Only the model's own inputs need to be defined."""
-    totals = (
-        input_cells(next_scaled, lists, models)
-        .groupBy(PORTFOLIO, F.col("trade_date").alias("last_date"))
-        .agg(F.when(null_feature_count() == 0, _weighted_total()).alias("total"))
-    )
-    return _with_forecast(totals, models).select(
-        PORTFOLIO, "last_date", "margin", "probability", "predicted"
-    )
+def score_unchecked(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
+    """Score rows, complete or not. The scores are null if one of the model's own inputs is."""
+    cells = input_cells(scaled, lists, models)
+    return _with_forecast(cells.groupBy(PORTFOLIO, "trade_date").agg(_weighted_total()), models)
 
 
 def input_cells(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
@@ -80,6 +80,15 @@ def input_cells(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataF
     return feature_cells(scaled, terms)
 
 
+def input_rows(complete: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
+    """The label and the array ``inputs``, in the model's own order, of each complete row."""
+    terms = usable_models(models, lists).select(PORTFOLIO, _weighted_recipes().alias("recipes"))
+    inputs = F.transform("recipes", lambda recipe: feature_value(F.col("scaled_lags"), recipe))
+    return complete.join(terms.hint("merge"), PORTFOLIO).select(
+        PORTFOLIO, "trade_date", "target", inputs.alias("inputs")
+    )
+
+
 def name_inputs(per_input: DataFrame, models: DataFrame) -> DataFrame:
     """Turn the ``position`` in a model's list into ``input_no``, from 1, and ``feature``."""
     position = F.col("position")
@@ -91,10 +100,9 @@ def name_inputs(per_input: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def latest_contributions(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
-    """What each model input adds to the margin on the portfolio's last complete date."""
-    last = complete_dates(scaled, lists).groupBy(PORTFOLIO).agg(F.max("trade_date").alias("trade_date"))
-    cells = input_cells(scaled.join(last, [PORTFOLIO, "trade_date"], "left_semi"), lists, models)
+def contributions(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
+    """What each model input adds to the margin, given one scaled row per portfolio."""
+    cells = input_cells(scaled, lists, models)
     coefficient = F.col("recipe.coefficient")
     by_impact = Window.partitionBy(PORTFOLIO).orderBy(F.abs("contribution").desc(), "input_no")
     return (
@@ -122,7 +130,7 @@ def _weighted_recipes() -> Column:
 
 def _weighted_total() -> Column:
     total = F.sum(F.col("recipe.coefficient") * F.col("value"))
-    return F.coalesce(total, F.lit(0.0)).alias("total")
+    return F.when(null_feature_count() == 0, F.coalesce(total, F.lit(0.0))).alias("total")
 
 
 def _with_forecast(totals: DataFrame, models: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ from closecast.operators import features, manifests, scaling
 from closecast.operators.bars import current_bars
 from closecast.operators.lags import lag_panel
 from closecast.operators.panel import align, target_prices
-from closecast.operators.ranking import rank_features
 from closecast.operators.scoring import score
 from closecast.settings import HISTORY_START, PORTFOLIO
 from closecast.sources.inputs import Inputs
 
 
 class Market(Inputs):
-    """Lazy views of the input tables, from raw downloads to scored rows. No rows are cached."""
+    """Lazy views of the input tables, from raw downloads to scored rows. No rows are cached.
+
+    A DataFrame that is assigned to a view takes its place in all views that are used afterwards.
+    """
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -74,14 +76,14 @@ class Market(Inputs):
         return features.complete_rows(self.replayed)
 
     @cached_property
-    def model_dates(self) -> DataFrame:
-        """The model table's dates, row numbers and labels, without the cost of its arrays."""
-        return features.number_rows(features.complete_dates(self.scaled, self.lists))
+    def complete(self) -> DataFrame:
+        """The scaled rows that the model table has, without the cost of its feature arrays."""
+        return features.keep_complete(self.scaled, self.lists)
 
     @cached_property
-    def ranking(self) -> DataFrame:
-        """All manifest features, ranked by their correlation with the label."""
-        return rank_features(self.scaled, self.lists)
+    def model_dates(self) -> DataFrame:
+        """The model table's dates, row numbers and labels."""
+        return features.number_rows(self.complete.drop("scaled_lags"))
 
     @cached_property
     def scores(self) -> DataFrame:

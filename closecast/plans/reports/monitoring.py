@@ -29,7 +29,7 @@ def scaler_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def feature_stability(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each model input's correlation with the label held up after the training rows."""
     market = Market(spark, input_dir)
-    return monitoring.input_stability(market.scaled, market.lists, market.saved_models)
+    return monitoring.input_stability(market.complete, market.lists, market.saved_models)
 
 
 def forecast_revisions(

@@ -1,11 +1,12 @@
 """Reports on the price table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.operators import trailing
+from closecast.operators.bars import current_bars
 from closecast.operators.forecasts import latest_rows
 from closecast.plans.market import Market
 from closecast.settings import DEFAULT_AS_OF, TRAILING_DAYS
@@ -16,6 +17,15 @@ def latest_price_row(spark: SparkSession, input_dir: str) -> DataFrame:
     return latest_rows(Market(spark, input_dir).prices)
 
 
+def trailing_prices(
+    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, days: int = TRAILING_DAYS
+) -> DataFrame:
+    """The price rows behind the trailing statistics. Only the bars of that window are scanned."""
+    market = Market(spark, input_dir)
+    market.bars = current_bars(market.daily_bars, as_of - timedelta(days), as_of + timedelta(1))
+    return market.prices
+
+
 def trailing_statistics(
     spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, days: int = TRAILING_DAYS
 ) -> DataFrame:

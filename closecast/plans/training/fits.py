@@ -18,12 +18,12 @@ from closecast.sources.outputs import Outputs
 
 
 def _fit_on_training_rows(market: Market, settings: list[Setting], inputs: int) -> DataFrame:
-    fits = fitting.fit_models(market.manifested, market.ranking, settings, inputs=inputs)
+    fits = fitting.fit_models(market.manifested, market.entries, settings, inputs=inputs)
     return fits.where(F.col("status") == "ok")
 
 
 def _folds(market: Market, settings: list[Setting], inputs: int) -> DataFrame:
-    return fitting.cross_validate(market.manifested, market.ranking, settings, inputs)
+    return fitting.cross_validate(market.manifested, market.entries, settings, inputs)
 
 
 def fit_logistic_l2(
@@ -74,9 +74,13 @@ def final_model(
     output_dir: str | None = None,
     setting: Setting = PRODUCTION,
     inputs: int = MODEL_INPUTS,
+    keep: str = "last",
 ) -> DataFrame:
-    """Cross-validate one setting, save the last fold's model with its metrics, and read it back."""
-    models = fitting.last_fold_models(_folds(Market(spark, input_dir), [setting], inputs))
+    """Cross-validate one setting, save one fold's model with its metrics, and read it back.
+
+    ``keep`` is ``last`` for the last fold, whichever scored best, or ``best``.
+    """
+    models = fitting.kept_models(_folds(Market(spark, input_dir), [setting], inputs), keep=keep)
     return Outputs(spark, output_dir).replace(tables.FITTED_MODELS, models)
 
 
@@ -93,11 +97,11 @@ def tune_penalty_settings(spark: SparkSession, input_dir: str, inputs: int = MOD
 
 
 def walk_forward_validation(
-    spark: SparkSession, input_dir: str, setting: Setting = PRODUCTION
+    spark: SparkSession, input_dir: str, c: float = PRODUCTION_C
 ) -> DataFrame:
     """Measure monthly refitting: fit on all earlier dates and score the month that follows."""
     market = Market(spark, input_dir)
-    return fitting.walk_forward(market.manifested, market.entries, setting)
+    return fitting.walk_forward(market.manifested, market.entries, c)
 
 
 def pooled_direction_model(

@@ -40,6 +40,9 @@ PRODUCTION_C = 0.001
 GRID_INPUTS = 267
 GRID_C = (0.0001, 0.001, 0.01, 0.1, 1.0)
 
+# Correlations this close rank as equal: linear images of a feature differ in the last digits.
+TIE_TOLERANCE = 1e-12
+
 # Features that correlate above this carry nearly the same information.
 REDUNDANCY_THRESHOLD = 0.95
 

@@ -54,11 +54,18 @@ def staging_folder(spark: SparkSession) -> Iterator[Folder]:
         folder._files.delete(folder._path, True)
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a new path. Feature values never repeat, so no dictionary is attempted for them."""
+    arrays = [name for name, kind in rows.dtypes if kind == "array<double>"]
+    options = {f"parquet.enable.dictionary#{name}.list.element": False for name in arrays}
+    rows.write.options(**options).parquet(path)
+
+
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive the loss of any executor."""
     spark = rows.sparkSession
     path = f"{(folder or scratch_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.sources.folders import Folder, scratch_folder
+from closecast.sources.folders import Folder, scratch_folder, write_parquet
 
 # After this many upserts in a row the table is written whole again, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
@@ -90,7 +90,7 @@ class Outputs:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return it as read back."""
         with self.commit():
-            rows.select(_columns(table)).write.parquet(self.new_path(table.name))
+            write_parquet(rows.select(_columns(table)), self.new_path(table.name))
         return self.read(table)
 
     def upsert(
@@ -113,7 +113,7 @@ class Outputs:
                 *_columns(table), removed.alias("_removed"), number.alias("_commit")
             )
             if 0 < versions <= MAX_PENDING_UPSERTS:
-                changes.write.parquet(self.new_path(table.name, replaces=False))
+                write_parquet(changes, self.new_path(table.name, replaces=False))
             elif versions or initial is not None:
                 before = self.read(table) if versions else initial
                 self.replace(table, _apply_changes(before, changes, list(table.key)))

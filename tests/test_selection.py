@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closecast.numerics.correlation import absolute_matrix
+from closecast.numerics.correlation import absolute_rows
 from closecast.plans.training import selection
 from closecast.sources import tables
 from closecast.sources.outputs import Outputs
@@ -91,6 +91,6 @@ def test_pairs_stay_exact_when_an_outlier_or_all_variation_is_outside_their_date
     series[4] = np.nan
     series[5, 1:] = np.nan
     with np.errstate(all="ignore"):
-        actual = np.vstack([rows for _, rows in absolute_matrix(series, block=4)])
+        actual = np.vstack([absolute_rows(series, first, 4) for first in (0, 4)])
     np.testing.assert_allclose(actual, pd.DataFrame(series.T).corr().abs(), rtol=0, atol=1e-8)
     assert np.isnan(actual[1, 2])
