@@ -49,7 +49,12 @@ def pace(text: str) -> Pace:
     return Pace(int(files), float(seconds) if seconds else None)
 
 
-PARSERS = {datetime: instant, date: day, Setting: setting, Pace: pace}
+def switch(text: str) -> bool:
+    """yes or no"""
+    return bool(["no", "yes"].index(text))
+
+
+PARSERS = {bool: switch, datetime: instant, date: day, Setting: setting, Pace: pace}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -4,6 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closecast.sources.folders import Folder
+
 MEASURE_FIELDS = (
     "open_price double, high_price double, low_price double, close_price double, volume double"
 )
@@ -32,10 +34,23 @@ SCHEMAS = {
     ),
 }
 
+# How tables that landed as CSV are written: with a header, and timestamps with their offsets.
+CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+    "nanValue": "nan",
+    "timeZone": "UTC",
+    "mode": "FAILFAST",
+}
+
 
 class Inputs:
     """The tables of an input folder, each a Parquet file or folder called ``<table>.parquet``.
 
+    A table without arrays may instead be ``<table>.csv``, with its columns in the declared order.
     A table is opened on first use, so a job needs only those that it reads. A DataFrame passed
     under a table's name takes the place of that table.
     """
@@ -84,12 +99,21 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that it has now and gains later."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        file_format, options = self._format(table)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **options)
         # The file source accepts a single file only through a pattern, hence the braces.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.load(f"{self.folder}/{{{table}.{file_format}}}", file_format, SCHEMAS[table])
 
     def _read(self, table: str) -> DataFrame:
+        file_format, options = self._format(table)
+        path = f"{self.folder}/{table}.{file_format}"
+        return self.spark.read.load(path, file_format, SCHEMAS[table], **options)
+
+    def _format(self, table: str) -> tuple[str, dict]:
         if self.folder is None:
             raise ValueError(f"Neither a folder nor a DataFrame was given for {table}.")
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        folder = Folder(self.spark, self.folder)
+        for file_format, options in (("parquet", {}), ("csv", CSV_OPTIONS)):
+            if folder.contains(f"{table}.{file_format}"):
+                return file_format, options
+        raise FileNotFoundError(f"{self.folder} has neither {table}.parquet nor {table}.csv.")

@@ -55,11 +55,6 @@ PUBLICATIONS = Table("publications", "portfolio_id bigint, request_id bigint", (
 # Artifacts fitted per portfolio, or for all of them together.
 FITTED_SCALERS = Table("fitted_scalers", f"portfolio_id bigint, {_SCALER}", (PORTFOLIO,))
 FITTED_MODELS = Table("fitted_models", f"portfolio_id bigint, {_MODEL}", (PORTFOLIO,))
-CORRELATIONS = Table(
-    "correlations",
-    "portfolio_id bigint, position int, ordinal int, feature string, abs_corr array<double>",
-    (PORTFOLIO,),
-)
 POOLED_MODEL = Table(
     "pooled_model",
     f"train_rows bigint, test_rows bigint, {_WEIGHTS}, objective double, "

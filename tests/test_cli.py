@@ -21,6 +21,7 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, odd_market, tmp_pa
     ("job", "option", "text", "expected"),
     [
         ("final_model", "setting", "l1,0.1,free", Setting("l1", 0.1, False)),
+        ("refresh_market_tables", "staged", "no", False),
         ("stream_price_table", "pace", "5,0.5", Pace(5, 0.5)),
         ("upsert_daily_bars", "cutoff", "2024-01-02", datetime(2024, 1, 2, tzinfo=timezone.utc)),
     ],

@@ -97,6 +97,12 @@ def test_the_final_model_is_the_last_folds(spark, market):
         assert {name: row[name] for name in expected.metrics} == approx(expected.metrics)
 
 
+def test_the_best_folds_model_can_be_kept_instead(spark, odd_market):
+    for row in fits.final_model(spark, odd_market.folder, keep="best").collect():
+        expected = validations(odd_market)[row.portfolio_id]
+        assert weights_of(row) == approx(expected.models[np.argmax(expected.accuracies)], abs=1e-7)
+
+
 def test_the_earliest_best_fold_wins(spark, market):
     rows = rows_by(fits.best_fold_model(spark, market.folder), "portfolio_id")
     assert set(rows) == set(validations(market))

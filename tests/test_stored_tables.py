@@ -10,7 +10,9 @@ import pytest
 from closecast.plans.bars import ingest
 from closecast.plans.features import incremental, refresh
 from closecast.plans.reports.dashboard import dashboard_report
-from closecast.sources import folders, tables
+from closecast.plans.staged.loads import load_files
+from closecast.sources import csv_files, folders, tables
+from closecast.sources.inputs import Inputs
 from closecast.sources.outputs import Outputs
 from tests import made_up
 from tests.compare import assert_same_rows, rows_by
@@ -61,6 +63,17 @@ def test_exported_files_read_back_as_the_same_doubles(spark, odd_market, tmp_pat
         ]
 
 
+def test_an_export_loads_back_as_the_model_table(spark, odd_market, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    refresh.export_model_table_csv(spark, odd_market.folder, str(tmp_path))
+    files = csv_files.read_files(spark, outputs.current_paths(tables.MODEL_TABLE_FILES), "model")
+    load_files(outputs, files, "model", Inputs(spark, odd_market.folder).saved_manifests)
+    loaded = outputs.read(tables.LOADED_MODEL_TABLE).selectExpr(
+        "portfolio_id", "trade_date", "record_no - 1 AS row_no", "target", "features"
+    )
+    assert_same_rows(loaded, odd_market.table("model_table"), tolerance=0)
+
+
 def test_ingest_quarantines_each_undated_row_once(spark, odd_market, tmp_path):
     ingest.ingest_daily_bars(spark, odd_market.folder, str(tmp_path))
     quarantined = Outputs(spark, str(tmp_path)).read(tables.QUARANTINED_BARS).collect()
