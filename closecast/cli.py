@@ -75,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input-dir", required=True, help="the folder of the input tables")
-        command.add_argument("--result-dir", help="a new folder for the result, which is else shown")
+        command.add_argument("--result-dir", help="write the result to this new folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             parse = PARSERS.get(option.annotation)
             command.add_argument(

@@ -3,6 +3,8 @@
 A *recipe* says how to compute one feature: a formula and the numbers of its input lags.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,10 +34,11 @@ def feature_value(scaled_lags: Column, recipe: Column) -> Column:
     The result may overflow; callers decide where it is cheapest to test for that.
     """
     a, b, c = (scaled_lags[recipe[lag]] for lag in INPUT_LAGS)
-    value = F
-    for number, formula in FORMULAS.items():
-        value = value.when(recipe["formula"] == number, formula(a, b, c, F.try_divide))
-    return value
+    first, *others = (
+        (recipe.formula == number, formula(a, b, c, F.try_divide))
+        for number, formula in FORMULAS.items()
+    )
+    return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
 
 
 def divisors(recipes: Column) -> Column:

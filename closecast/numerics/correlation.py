@@ -19,7 +19,8 @@ def paired(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
     def standardised(series: np.ndarray) -> np.ndarray:
         series = np.where(shared, series, np.nan)
-        extent = np.fmax.reduce(series, 1, initial=np.nan) - np.fmin.reduce(series, 1, initial=np.nan)
+        low, high = (end.reduce(series, axis=1, initial=np.nan) for end in (np.fmin, np.fmax))
+        extent = high - low
         mean = np.nansum(series, axis=1) / shared.sum(axis=1)
         centred = (series - mean[:, None]) / extent[:, None]
         centred = np.where(shared & (extent > 0)[:, None], centred, 0.0)

@@ -1,6 +1,6 @@
 """Reports on the state of the quote feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.arrays import has_no_gaps
@@ -56,7 +56,9 @@ def restatements(downloads: DataFrame) -> DataFrame:
         .drop("time_zone")
         .distinct()
         .groupBy(*BAR_KEY, *MEASURE_COLUMNS)
-        .agg(F.count("*").alias("versions"), F.min(close).alias("first"), F.max(close).alias("last"))
+        .agg(
+            F.count("*").alias("versions"), F.min(close).alias("first"), F.max(close).alias("last")
+        )
     )
     return (
         variants.groupBy(BAR_KEY)
@@ -74,7 +76,7 @@ def restatements(downloads: DataFrame) -> DataFrame:
 def estimated_coverage(downloads: DataFrame) -> DataFrame:
     """Rows, distinct symbols and distinct bars per market and month, from mergeable sketches."""
 
-    def distinct(*columns: str):
+    def distinct(*columns: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS))
 
     return (

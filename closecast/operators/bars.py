@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.dates import local_date, utc_midnight
 from closecast.functions.numeric import finite
+from closecast.operators.partitioning import from_first_date_of
 from closecast.settings import MEASURE_COLUMNS
 
 BAR_KEY = ["symbol", "trade_date"]
@@ -28,7 +29,9 @@ def version() -> Column:
     return F.struct(*VERSION_ORDER, *MEASURE_COLUMNS)
 
 
-def dated_bars(downloads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def dated_bars(
+    downloads: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Every version with a trade date from ``start`` up to but excluding ``end``.
 
     NaN and infinite measures become null. Each bound is tested on the raw timestamp first: that
@@ -84,10 +87,9 @@ def newer_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     for a later download of the same measures. Older and repeated versions are left out.
     """
     order, measures = F.struct(*VERSION_ORDER), F.struct(*MEASURE_COLUMNS)
-    # The semi join lets Spark filter the stored table in its scan when few bars arrived.
-    before = stored.join(arrived, BAR_KEY, "left_semi").select(
-        *BAR_KEY, order.alias("stored_order"), measures.alias("stored_measures")
-    )
+    # When few bars arrived, the semi join thins out the stored table before any shuffle.
+    known = from_first_date_of(stored, arrived).join(arrived, BAR_KEY, "left_semi")
+    before = known.select(*BAR_KEY, order.alias("stored_order"), measures.alias("stored_measures"))
     is_new = F.col("stored_order").isNull()
     action = (
         F.when(is_new, "inserted")

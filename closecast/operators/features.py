@@ -13,6 +13,7 @@ from closecast.functions.dates import month_start
 from closecast.functions.formulas import PLAIN_LAG, all_defined, divisors, feature_value
 from closecast.functions.numeric import finite
 from closecast.operators.lags import by_date
+from closecast.operators.partitioning import attach
 from closecast.operators.scaling import has_all_inputs
 from closecast.settings import LAG_DEPTH, PORTFOLIO
 
@@ -33,7 +34,7 @@ def replay(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     """
     values = F.transform("recipes", lambda recipe: feature_value(F.col("scaled_lags"), recipe))
     return (
-        scaled.join(lists.hint("merge"), PORTFOLIO)
+        attach(scaled, lists)
         .select(*scaled.columns, evaluated_once(values).alias("features"))
         .withColumn("features", finite_entries(F.col("features")))
         .withColumn("complete", has_all_inputs() & has_no_gaps(F.col("features")))
@@ -57,7 +58,7 @@ def feature_cells(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     An empty list of recipes gives a single row with a null position.
     """
     return (
-        scaled.join(lists.select(PORTFOLIO, "recipes").hint("merge"), PORTFOLIO)
+        attach(scaled, lists)
         .select(*scaled.columns, F.posexplode_outer("recipes").alias("position", "recipe"))
         .withColumn("value", feature_value(F.col("scaled_lags"), F.col("recipe")))
         .withColumn("value", finite(F.col("value")))
@@ -74,8 +75,7 @@ def keep_complete(scaled: DataFrame, lists: DataFrame) -> DataFrame:
     recipes = F.col("recipes")
     checks = lists.select(PORTFOLIO, recipes, divisors(recipes).alias("divisors"))
     return (
-        scaled.where(has_all_inputs())
-        .join(checks.hint("merge"), PORTFOLIO)
+        attach(scaled.where(has_all_inputs()), checks)
         .where(all_defined(F.col("scaled_lags"), recipes, F.col("divisors")))
         .select(PORTFOLIO, "trade_date", "target", "scaled_lags")
     )

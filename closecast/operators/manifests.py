@@ -83,7 +83,9 @@ def dependencies(entries: DataFrame, portfolios: DataFrame) -> DataFrame:
         entries.select(PORTFOLIO, kind, F.explode(F.array_distinct(used)).alias("series"))
         .where(series.isNotNull())
         .groupBy(PORTFOLIO, "series")
-        .agg(F.count_if(kind == "lag").alias("lags"), F.count_if(kind == "derived").alias("derived"))
+        .agg(
+            F.count_if(kind == "lag").alias("lags"), F.count_if(kind == "derived").alias("derived")
+        )
     )
     symbol = slot_symbols()[F.floor(series / len(MEASURES)).cast("int")]
     measure = F.lit(list(MEASURES))[series % len(MEASURES)]

@@ -103,7 +103,7 @@ def map_feature_matrices(
     def blocks(group, rows: pa.Table, features: pa.Table) -> Iterable[Block]:
         if rows.num_rows:
             values = {name: value.as_py() for name, value in zip(keys, group)}
-            yield from compute(_matrix(values, rows.sort_by("trade_date"), features.sort_by("ordinal")))
+            yield from compute(_matrix(values, rows, features))
 
     def run(group, rows, features):
         return _as_table(group, blocks(group, rows, features), arrow_schema)
@@ -117,6 +117,7 @@ def map_feature_matrices(
 
 
 def _matrix(group: dict, rows: pa.Table, entries: pa.Table) -> FeatureMatrix:
+    rows, entries = rows.sort_by("trade_date"), entries.sort_by("ordinal")
     formulas = entries["formula"].fill_null(-1).to_numpy()
     triples = np.column_stack([entries[lag].fill_null(0).to_numpy() for lag in INPUT_LAGS])
     series = evaluate(lag_series(rows), formulas, triples)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closecast.functions.names import lag_names
 from closecast.functions.numeric import correlation_with_label, mean_and_deviation
 from closecast.operators.features import number_rows
+from closecast.operators.partitioning import attach
 from closecast.operators.scaling import name_lags
 from closecast.operators.scoring import input_cells, is_intact, name_inputs
 from closecast.settings import LABEL_NAME, PORTFOLIO
@@ -52,9 +53,9 @@ def artifact_problems(
         F.lit(list(features_by_problem)), F.array(*features_by_problem.values())
     )
     return (
-        portfolios.join(scaled, PORTFOLIO, "left")
-        .join(listed, PORTFOLIO, "left")
-        .join(inputs.hint("merge"), PORTFOLIO, "left")
+        attach(portfolios, scaled, how="left")
+        .transform(attach, listed, how="left")
+        .transform(attach, inputs, how="left")
         .select(PORTFOLIO, F.explode(problems).alias("problem", "features"))
         .select(PORTFOLIO, "problem", F.explode("features").alias("feature"))
     )
@@ -115,7 +116,8 @@ def score_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two scorings of the same models date by date, for portfolios that had old scores."""
 
     def side(scores: DataFrame, name: str) -> DataFrame:
-        return scores.select(PORTFOLIO, "trade_date", F.struct("probability", "predicted").alias(name))
+        forecast = F.struct("probability", "predicted").alias(name)
+        return scores.select(PORTFOLIO, "trade_date", forecast)
 
     before, after = F.col("before"), F.col("after")
     change = F.abs(before.probability - after.probability)

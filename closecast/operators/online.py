@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closecast.functions.arrays import collect_ordered
 from closecast.functions.logistic import predicted_class, probability, weighted_sum
 from closecast.functions.numeric import share
+from closecast.operators.partitioning import attach
 from closecast.operators.scoring import usable_models
 from closecast.settings import PORTFOLIO, PRODUCTION_C
 
@@ -31,7 +32,7 @@ def adjust_models(
     start = F.struct("weights", F.lit(0).cast("long").alias("right_rows"))
     saved = models.select(PORTFOLIO, "features", "coefficients", "intercept")
     return (
-        live_rows.join(usable, PORTFOLIO)
+        attach(live_rows, usable)
         .withColumn("inputs", inputs)
         .groupBy(PORTFOLIO)
         .agg(
@@ -40,7 +41,7 @@ def adjust_models(
             share(predicted_class(weighted_sum(F.col("weights"), x)) == label).alias("frozen"),
             collect_ordered(lesson, "trade_date").alias("lessons"),
         )
-        .join(saved.hint("merge"), PORTFOLIO)
+        .transform(attach, saved)
         .withColumn("weights", F.array_prepend("coefficients", F.col("intercept")))
         .withColumn("learnt", F.aggregate("lessons", start, _learn))
         .select(

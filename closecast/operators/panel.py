@@ -4,7 +4,7 @@ A *panel* has one row for each date on which all five symbols have a bar. The ca
 length, so later steps may sort it, or hold it in one task, whatever the size of the market.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.names import slot_symbols
@@ -111,5 +111,5 @@ def _attendance(bars: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def _absent_symbols():
+def _absent_symbols() -> Column:
     return F.filter(slot_symbols(), lambda _, slot: F.bit_get("present", slot) == 0)

@@ -1,8 +1,10 @@
-"""Spreading work evenly where Spark's byte counts do not reveal its cost."""
+"""Placing rows and work where Spark's size estimates would mislead it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closecast.settings import PORTFOLIO
+
 # A shared value is split into one more piece for every so many rows that use it.
 USERS_PER_SALT = 500
 
@@ -24,6 +26,20 @@ def spread(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, per_core), *keys)
 
 
+def attach(rows: DataFrame, side: DataFrame, key: str = PORTFOLIO, how: str = "inner") -> DataFrame:
+    """Join per-portfolio arrays to rows by merging, never by broadcast.
+
+    Such arrays are far larger than the files that Spark estimates them from. And panel rows are
+    partitioned and sorted by the key already, so the merge does not move them.
+    """
+    return rows.join(side.hint("merge"), key, how)
+
+
+def from_first_date_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that are not older than all wanted ones. The bound reaches the scan."""
+    return stored.where(F.col("trade_date") >= wanted.agg(F.min("trade_date")).scalar())
+
+
 def join_shared(
     users: DataFrame, shared: DataFrame, on: list[str], user_key: str, how: str = "inner"
 ) -> DataFrame:

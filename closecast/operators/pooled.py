@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.logistic import predicted_class, weighted_sum
@@ -34,8 +34,9 @@ MAX_PASSES = 100
 
 
 def pooled_rows(scaled: DataFrame) -> DataFrame:
-    """The rows that have all measures and lags, with each portfolio's earliest ones ``training``."""
-    return scaled.where(has_all_inputs()).select(is_early().alias("training"), "target", "scaled_lags")
+    """The rows with all measures and lags, each portfolio's earliest ones as ``training``."""
+    usable = scaled.where(has_all_inputs())
+    return usable.select(is_early().alias("training"), "target", "scaled_lags")
 
 
 def fit_pooled(rows: DataFrame, c: float = PRODUCTION_C) -> DataFrame:
@@ -68,7 +69,7 @@ def fit_pooled(rows: DataFrame, c: float = PRODUCTION_C) -> DataFrame:
     )
 
 
-def _rows(condition):
+def _rows(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 

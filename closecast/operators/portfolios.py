@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.names import cleaned, column_name, lag_names, slot_symbols
+from closecast.operators.partitioning import attach
 from closecast.settings import MEASURES, PORTFOLIO, SLOT_COLUMNS
 
 
 def rejection_reason() -> Column:
     """Why a portfolio's columns cannot be told apart by name; null if they can."""
-    return F.when(_has_repeats(slot_symbols()), "repeated_symbol").when(_names_clash(), "name_clash")
+    repeated = _has_repeats(slot_symbols())
+    return F.when(repeated, "repeated_symbol").when(_names_clash(), "name_clash")
 
 
 def _names_clash() -> Column:
@@ -45,12 +47,8 @@ def symbol_usage(portfolios: DataFrame) -> DataFrame:
 
 
 def with_lag_names(rows: DataFrame, portfolios: DataFrame, key: str = PORTFOLIO) -> DataFrame:
-    """Add the array ``lag_names`` to rows, leaving out those of unknown portfolios.
-
-    The names are far larger than the file that Spark estimates them from, so they are never
-    broadcast.
-    """
-    return rows.join(portfolios.select(key, lag_names()).hint("merge"), key)
+    """Add the array ``lag_names`` to rows, leaving out those of unknown portfolios."""
+    return attach(rows, portfolios.select(key, lag_names()), key)
 
 
 def column_names(portfolios: DataFrame) -> DataFrame:

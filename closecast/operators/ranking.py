@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.numeric import correlation_with_label
 from closecast.operators.features import feature_cells
+from closecast.operators.partitioning import attach
 from closecast.settings import PORTFOLIO, TIE_TOLERANCE
 
 
@@ -20,7 +21,7 @@ def label_correlations(scaled: DataFrame, lists: DataFrame) -> DataFrame:
             F.count(value).alias("n_rows"),
             correlation_with_label(value, label).alias("correlation"),
         )
-        .join(lists.hint("merge"), PORTFOLIO)
+        .transform(attach, lists)
         .select(
             PORTFOLIO,
             F.col("ordinals")[position].alias("ordinal"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closecast.functions.arrays import evaluated_once, finite_entries, has_no_gaps
 from closecast.functions.names import lag_number
 from closecast.functions.numeric import mean_and_deviation
+from closecast.operators.partitioning import attach
 from closecast.operators.portfolios import with_lag_names
 from closecast.settings import LAG_COUNT, PORTFOLIO
 
@@ -53,7 +54,7 @@ def scale_lags(
     means, scales = F.col("means"), F.col("scales")
     scaled = F.transform("lags", lambda lag, n: F.try_divide(lag - means[n], scales[n]))
     return (
-        lagged.join(_as_vectors(scalers, key).hint("merge"), key, how)
+        attach(lagged, _as_vectors(scalers, key), key, how)
         .select(*lagged.columns, evaluated_once(scaled).alias("scaled_lags"))
         .withColumn("scaled_lags", finite_entries(F.col("scaled_lags")))
     )

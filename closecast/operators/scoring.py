@@ -7,14 +7,16 @@ from closecast.functions.arrays import evaluated_once
 from closecast.functions.formulas import PLAIN_LAG, feature_value
 from closecast.functions.logistic import forecast_columns
 from closecast.operators.features import feature_cells, null_feature_count
+from closecast.operators.partitioning import attach
 from closecast.operators.scaling import has_all_inputs
 from closecast.settings import PORTFOLIO
 
 
 def is_intact() -> Column:
     """Whether a model's features and coefficients are equally long and hold no null."""
-    has_null = [F.exists(name, lambda entry: entry.isNull()) for name in ("features", "coefficients")]
-    return (F.size("features") == F.size("coefficients")) & ~has_null[0] & ~has_null[1]
+    # The shorter array is padded with nulls.
+    pairs = F.zip_with("features", "coefficients", lambda f, c: f.isNotNull() & c.isNotNull())
+    return ~F.array_contains(pairs, False)
 
 
 def usable_models(models: DataFrame, lists: DataFrame) -> DataFrame:
@@ -24,8 +26,7 @@ def usable_models(models: DataFrame, lists: DataFrame) -> DataFrame:
     """
     positions = F.transform("features", lambda name: F.array_position("feature_names", name) - 1)
     return (
-        models.where(is_intact())
-        .join(lists.hint("merge"), PORTFOLIO, "left")
+        attach(models.where(is_intact()), lists, how="left")
         .withColumn("positions", evaluated_once(positions.cast("array<int>")))
         .where(F.forall("positions", lambda position: position >= 0))
     )
@@ -84,17 +85,14 @@ def input_rows(complete: DataFrame, lists: DataFrame, models: DataFrame) -> Data
     """The label and the array ``inputs``, in the model's own order, of each complete row."""
     terms = usable_models(models, lists).select(PORTFOLIO, _weighted_recipes().alias("recipes"))
     inputs = F.transform("recipes", lambda recipe: feature_value(F.col("scaled_lags"), recipe))
-    return complete.join(terms.hint("merge"), PORTFOLIO).select(
-        PORTFOLIO, "trade_date", "target", inputs.alias("inputs")
-    )
+    return attach(complete, terms).select(PORTFOLIO, "trade_date", "target", inputs.alias("inputs"))
 
 
 def name_inputs(per_input: DataFrame, models: DataFrame) -> DataFrame:
     """Turn the ``position`` in a model's list into ``input_no``, from 1, and ``feature``."""
     position = F.col("position")
     return (
-        per_input.where(position.isNotNull())
-        .join(models.select(PORTFOLIO, "features").hint("merge"), PORTFOLIO)
+        attach(per_input.where(position.isNotNull()), models.select(PORTFOLIO, "features"))
         .withColumns({"input_no": position + 1, "feature": F.col("features")[position]})
         .drop("position", "features")
     )

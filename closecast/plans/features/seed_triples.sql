@@ -42,4 +42,5 @@ WITH RECURSIVE fixed(i, word) AS (
     WHERE h.i & 1 = 0
     GROUP BY ALL
 )
-SELECT seed, list(lag_no ORDER BY first_draw)[1:3] AS lags FROM drawn WHERE seed < 50000 GROUP BY seed
+SELECT seed, list(lag_no ORDER BY first_draw)[1:3] AS lags
+FROM drawn WHERE seed < 50000 GROUP BY seed

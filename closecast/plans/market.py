@@ -8,6 +8,7 @@ from closecast.operators import features, manifests, scaling
 from closecast.operators.bars import current_bars
 from closecast.operators.lags import lag_panel
 from closecast.operators.panel import align, target_prices
+from closecast.operators.partitioning import attach
 from closecast.operators.scoring import score
 from closecast.settings import HISTORY_START, PORTFOLIO
 from closecast.sources.inputs import Inputs
@@ -52,8 +53,7 @@ class Market(Inputs):
     @cached_property
     def manifested(self) -> DataFrame:
         """The scaled rows of the portfolios that have a manifest."""
-        listed = self.saved_manifests.select(PORTFOLIO).distinct()
-        return self.scaled.join(listed.hint("merge"), PORTFOLIO)
+        return attach(self.scaled, self.saved_manifests.select(PORTFOLIO).distinct())
 
     @cached_property
     def entries(self) -> DataFrame:

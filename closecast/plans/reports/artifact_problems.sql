@@ -1,6 +1,7 @@
 -- Where saved scalers, manifests and models do not fit.
 WITH problems(portfolio_id, problem, feature) AS (
-    SELECT portfolio_id, 'no_scaler', '' FROM portfolios ANTI JOIN saved_scalers USING (portfolio_id)
+    SELECT portfolio_id, 'no_scaler', ''
+    FROM portfolios ANTI JOIN saved_scalers USING (portfolio_id)
     UNION
     SELECT portfolio_id, 'no_manifest', ''
     FROM portfolios ANTI JOIN saved_manifests USING (portfolio_id)

@@ -29,7 +29,7 @@ def trailing_prices(
 def trailing_statistics(
     spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, days: int = TRAILING_DAYS
 ) -> DataFrame:
-    """Mean and population deviation of each target's measures from ``days`` before ``as_of`` to it."""
+    """Mean and population deviation of each target's measures in the ``days`` up to ``as_of``."""
     return trailing.as_of_date(Market(spark, input_dir).prices, F.lit(as_of), days)
 
 

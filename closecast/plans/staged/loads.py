@@ -32,7 +32,8 @@ def load_files(
     with staging_folder(outputs.spark) as staging, outputs.commit():
         checked = materialize(staged.check_files(files, manifests), staging)
         outputs.upsert(tables.QUARANTINED_FILES, staged.rejected_files(files, checked))
-        newer = staged.newer_than_loaded(staged.winning_files(checked), outputs.read(tables.LOADED_FILES))
+        loaded = outputs.read(tables.LOADED_FILES)
+        newer = staged.newer_than_loaded(staged.winning_files(checked), loaded)
         records = staged.typed_records(files.join(newer, "file_id", "left_semi"), kind)
         outputs.upsert(LOADED_TABLES[kind], records, remove=F.col("record_no") == 0)
         outputs.upsert(tables.LOADED_FILES, newer)

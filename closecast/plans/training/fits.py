@@ -29,7 +29,7 @@ def _folds(market: Market, settings: list[Setting], inputs: int) -> DataFrame:
 def fit_logistic_l2(
     spark: SparkSession, input_dir: str, c: float = PRODUCTION_C, inputs: int = MODEL_INPUTS
 ) -> DataFrame:
-    """Fit an L2 model on all training rows, once with a penalised and once with a free intercept."""
+    """Fit an L2 model on all training rows, with a penalised and with a free intercept."""
     settings = [Setting("l2", c, penalized) for penalized in (True, False)]
     return _fit_on_training_rows(Market(spark, input_dir), settings, inputs).select(
         PORTFOLIO,
@@ -42,7 +42,9 @@ def fit_logistic_l2(
     )
 
 
-def fit_logistic_l1_path(spark: SparkSession, input_dir: str, inputs: int = MODEL_INPUTS) -> DataFrame:
+def fit_logistic_l1_path(
+    spark: SparkSession, input_dir: str, inputs: int = MODEL_INPUTS
+) -> DataFrame:
     """Fit sparse L1 models at each penalty strength, and list the inputs that survive."""
     settings = [setting for setting in ALL_SETTINGS if setting.penalty == "l1"]
     return _fit_on_training_rows(Market(spark, input_dir), settings, inputs).select(
@@ -87,11 +89,13 @@ def final_model(
 def best_fold_model(
     spark: SparkSession, input_dir: str, setting: Setting = PRODUCTION, inputs: int = MODEL_INPUTS
 ) -> DataFrame:
-    """Find the fold that scored best and compare its model with the last fold's on the test rows."""
+    """Compare the model of the fold that scored best with the last fold's on the test rows."""
     return fitting.compare_best_fold(_folds(Market(spark, input_dir), [setting], inputs))
 
 
-def tune_penalty_settings(spark: SparkSession, input_dir: str, inputs: int = MODEL_INPUTS) -> DataFrame:
+def tune_penalty_settings(
+    spark: SparkSession, input_dir: str, inputs: int = MODEL_INPUTS
+) -> DataFrame:
     """Choose each portfolio's penalty, strength and intercept rule by cross-validation."""
     return fitting.choose_settings(_folds(Market(spark, input_dir), list(ALL_SETTINGS), inputs))
 

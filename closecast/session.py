@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job compiles more classes than the default cache of 100 holds, so its later steps would
     # compile the shared ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -12,7 +13,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or get a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("closecast").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

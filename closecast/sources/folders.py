@@ -70,7 +70,7 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows so wide that a Parquet batch of them may not fit in memory."""
+    """Like :func:`materialize`, for rows too wide for Parquet's batches of thousands."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_root(rows.sparkSession))

@@ -29,11 +29,15 @@ _WHOLE, _CHANGES = "all", "changes"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. An upsert replaces all rows that share a value of ``key``."""
+    """A stored table. An upsert replaces all rows that share a value of ``key``.
+
+    Files are sorted by the column ``order``, if any, so that filters on it can skip most of them.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    order: str | None = None
 
 
 class Outputs:
@@ -89,8 +93,11 @@ class Outputs:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return it as read back."""
+        rows = rows.select(_columns(table))
+        if table.order:
+            rows = rows.sortWithinPartitions(table.order)
         with self.commit():
-            write_parquet(rows.select(_columns(table)), self.new_path(table.name))
+            write_parquet(rows, self.new_path(table.name))
         return self.read(table)
 
     def upsert(

@@ -18,8 +18,8 @@ _MODEL = (
 )
 
 # Bars. The counted table is the same one: a full ingest adds a column that merges do not read.
-CURRENT_BARS = Table("current_bars", _BAR, _BAR_KEY)
-COUNTED_BARS = Table(CURRENT_BARS.name, f"{_BAR}, versions bigint", _BAR_KEY)
+CURRENT_BARS = Table("current_bars", _BAR, _BAR_KEY, order="trade_date")
+COUNTED_BARS = Table(CURRENT_BARS.name, f"{_BAR}, versions bigint", _BAR_KEY, order="trade_date")
 BAR_CHANGES = Table("last_bar_changes", f"{_BAR}, action string", _BAR_KEY)
 QUARANTINED_BARS = Table("quarantined_bars", f"{SCHEMAS['daily_bars']}, reason string", ("bar_id",))
 
@@ -65,7 +65,8 @@ POOLED_MODEL = Table(
 # Artifacts per training request.
 REQUEST_ROWS = Table(
     "request_rows",
-    "request_id bigint, trade_date date, measured boolean, target bigint, scaled_lags array<double>",
+    "request_id bigint, trade_date date, measured boolean, target bigint, "
+    "scaled_lags array<double>",
     (REQUEST,),
 )
 REQUEST_SCALERS = Table("request_scalers", f"request_id bigint, {_SCALER}", (REQUEST,))
@@ -90,7 +91,9 @@ GRID_METRICS = Table(
 
 # What streams keep current, besides the bars, the price table and the model table.
 SCORES = Table(
-    "scores", f"{_ROW}, trained_on date, target bigint, probability double, predicted bigint", _ROW_KEY
+    "scores",
+    f"{_ROW}, trained_on date, target bigint, probability double, predicted bigint",
+    _ROW_KEY,
 )
 LIVE_MODEL_ROWS = Table("live_model_rows", MODEL_TABLE.schema, _ROW_KEY)
 TRAILING_STATISTICS = Table(

@@ -13,7 +13,7 @@ from closecast.streaming.runner import Pace, follow
 def stream_staged_price_loads(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load price files as they are staged, each accepted newer one replacing its portfolio's rows."""
+    """Load price files as they are staged; an accepted newer one replaces a portfolio's rows."""
     outputs = Outputs(spark, output_dir)
 
     def on_batch(files: DataFrame) -> None:

@@ -79,7 +79,9 @@ def label_correlations(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarr
     with np.errstate(all="ignore"):
         for side in (values, np.where(present, labels[:, None], np.nan)):
             varies = np.fmax.reduce(side) > np.fmin.reduce(side)
-            deviations.append(np.where(present & varies, side - np.nansum(side, axis=0) / counts, 0))
+            deviations.append(
+                np.where(present & varies, side - np.nansum(side, axis=0) / counts, 0)
+            )
         x, y = deviations
         return counts, abs((x * y).sum(axis=0) / np.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0)))
 
@@ -105,7 +107,9 @@ def search(scaled: History) -> Search:
         if score > 0.11:
             first_with.setdefault(score, f"feature_{number % 3 + 1}_{number // 3}")
     names = [*first_with.values(), *scaled.lags]
-    strength = np.nan_to_num(label_correlations(scaled.features(names).to_numpy(), labels)[1], nan=-1)
+    strength = np.nan_to_num(
+        label_correlations(scaled.features(names).to_numpy(), labels)[1], nan=-1
+    )
 
     def order(i: int, j: int) -> float:
         return i - j if abs(strength[i] - strength[j]) <= 1e-12 else strength[j] - strength[i]

@@ -148,7 +148,9 @@ def _odd_bars(rng: random.Random) -> list[dict]:
     around_start = [date(2021, 12, 30) + timedelta(n) for n in range(5)]
     recent = [date(2024, 3, 1) - timedelta(n) for n in range(125, -1, -1)]
     days = around_start + [day for day in recent if day.weekday() < 5]
-    stocks = ["AAA.MX", "aaa.mx", "AAA.MX ", "ÑB-1", "FLAT", "SHORT", "TINY", "TK40", "HOLLOW", "600"]
+    stocks = [
+        "AAA.MX", "aaa.mx", "AAA.MX ", "ÑB-1", "FLAT", "SHORT", "TINY", "TK40", "HOLLOW", "600"
+    ]
     bars: list[dict] = []
 
     def add(symbol, day, fetched_at, **measures):

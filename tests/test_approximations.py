@@ -37,7 +37,9 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, market):
     for key, values in groups:
         row, n = rows[key], len(values)
         assert (row.n_values, row.min_value, row.max_value) == (n, values.min(), values.max())
-        assert (np.diff([row.min_value, *(row[name] for name in QUANTILES), row.max_value]) >= 0).all()
+        assert (
+            np.diff([row.min_value, *(row[name] for name in QUANTILES), row.max_value]) >= 0
+        ).all()
         for name, q in QUANTILES.items():
             assert (values < row[name]).sum() <= (q + 0.001) * n + 1
             assert (values <= row[name]).sum() >= (q - 0.001) * n - 1

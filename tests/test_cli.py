@@ -33,7 +33,9 @@ def test_options_are_parsed_by_their_type(job, option, text, expected):
 
 def test_a_malformed_option_is_refused():
     with pytest.raises(SystemExit):
-        cli.build_parser().parse_args(["final_model", "--input-dir", "in", "--setting", "l3,1,free"])
+        cli.build_parser().parse_args(
+            ["final_model", "--input-dir", "in", "--setting", "l3,1,free"]
+        )
 
 
 @pytest.fixture(scope="module")

@@ -37,7 +37,9 @@ def by_hand(spark) -> Market:
     quotes = [("AAA.MX", day, close) for day, close in closes.items()]
     quotes += [(index, day, 0.0) for index in made_up.INDICES for day in (2, 3, 4, 8, 9, 10, 11)]
     tables = {
-        "daily_bars": [made_up.bar(n, s, date(2024, 1, d), c) for n, (s, d, c) in enumerate(quotes)],
+        "daily_bars": [
+            made_up.bar(n, s, date(2024, 1, d), c) for n, (s, d, c) in enumerate(quotes)
+        ],
         "portfolios": [made_up.portfolio(1, "AAA.MX")],
     }
     frames = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()}

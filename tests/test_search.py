@@ -14,7 +14,9 @@ from tests.made_up import lag_names
 
 
 @pytest.mark.parametrize(
-    ("seed", "lags"), [(0, [63, 56, 31]), (1, [10, 63, 57]), (42, [47, 1, 20]), (49999, [64, 38, 44])]
+    ("seed", "lags"), [
+        (0, [63, 56, 31]), (1, [10, 63, 57]), (42, [47, 1, 20]), (49999, [64, 38, 44])
+    ]
 )
 def test_known_triples(seed, lags):
     assert draw_triple(seed) == lags
@@ -22,7 +24,8 @@ def test_known_triples(seed, lags):
 
 def test_every_request_of_a_known_portfolio_gets_every_seed(spark, odd_market):
     triples = search.candidate_triples(spark, odd_market.folder).toArrow().to_pandas()
-    assert triples.groupby("request_id").seed.nunique().to_dict() == dict.fromkeys(range(1, 8), 50000)
+    seeds = triples.groupby("request_id").seed.nunique()
+    assert seeds.to_dict() == dict.fromkeys(range(1, 8), 50000)
     first = triples[(triples.request_id == 1) & (triples.seed == 0)].iloc[0]
     assert [first.a_lag, first.b_lag, first.c_lag] == [63, 56, 31]
     assert first.inputs == "High_IN_L1 + Close_SY_L3 + Open_TK_L2"
@@ -66,4 +69,5 @@ def test_the_threshold_is_strict_and_the_first_of_equal_scores_stays(spark):
     scores = [(0, 1, 0.11), (0, 2, None), (0, 3, 0.2), (1, 1, 0.2), (1, 2, 0.1101)]
     schema = "request_id long, seed int, formula int, score double"
     kept = keep_distinct_scores(spark.createDataFrame([(1, *row) for row in scores], schema))
-    assert [row.feature for row in kept.orderBy("ordinal").collect()] == ["feature_3_0", "feature_2_1"]
+    names = [row.feature for row in kept.orderBy("ordinal").collect()]
+    assert names == ["feature_3_0", "feature_2_1"]

@@ -58,7 +58,8 @@ def test_redundant_groups_are_connected_components(spark, odd_market, threshold)
     names, expected = manifest_names(odd_market), {}
     for number, matrix in matrices(odd_market).items():
         ordinals = np.array([o for o in matrix.index if names[number, o] != "Target"], dtype=int)
-        reach = (matrix.loc[ordinals, ordinals].to_numpy() > threshold) | np.eye(len(ordinals), dtype=bool)
+        reach = matrix.loc[ordinals, ordinals].to_numpy() > threshold
+        np.fill_diagonal(reach, True)
         while not np.array_equal(wider := reach @ reach, reach):
             reach = wider
         for ordinal, members in zip(ordinals, reach):
@@ -69,7 +70,9 @@ def test_redundant_groups_are_connected_components(spark, odd_market, threshold)
 
 def test_uncorrelated_picks_follow_the_ranking(spark, market):
     picks = selection.select_uncorrelated_features(spark, market.folder)
-    candidates = [row for row in market.rows("label_correlations") if row["correlation"] is not None]
+    candidates = [
+        row for row in market.rows("label_correlations") if row["correlation"] is not None
+    ]
     candidates.sort(key=lambda row: (-round(abs(row["correlation"]), 11), row["ordinal"]))
     expected = {}
     for number, matrix in matrices(market).items():

@@ -14,7 +14,7 @@ from tests.brute_force import objective, optimum
 
 
 def awkward_problem(rows: int, inputs: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Heavy tails, a constant, a copy, a mirror image, a sum, and an input that nearly separates."""
+    """Heavy tails, a constant, a copy, a mirror image, a sum, and a near-perfect input."""
     rng = np.random.default_rng(seed)
     x = rng.standard_cauchy((rows, inputs))
     y = (np.arange(rows) % 3 == 0).astype(float)

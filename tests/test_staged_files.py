@@ -41,7 +41,9 @@ PRICE_FILES = {
     },
     **{
         f"h\n2021-03-04,1,2,3,4,{value}": ("bad_value", None)
-        for value in (" 5", "5\r", '"5\n"', '"1,5"', '"5"0', "NaN", "Infinity", "5d", "0x1p3", "1e", "٥")
+        for value in (
+            " 5", "5\r", '"5\n"', '"1,5"', '"5"0', "NaN", "Infinity", "5d", "0x1p3", "1e", "٥"
+        )
     },
 }
 
@@ -66,7 +68,9 @@ def parse(text: str | None, kind: str, width: int) -> list[tuple] | None:
             raise ValueError(fields)
         day = value(fields[0], date.fromisoformat, "[0-9]{4}-[0-9]{2}-[0-9]{2}")
         numbers = [value(field, float, "[0-9eE.+-]+|-?inf") for field in fields[1:]]
-        return (day, *numbers) if kind == "price" else (day, value(fields[1], int, ".+"), numbers[1:])
+        return (day, *numbers) if kind == "price" else (
+            day, value(fields[1], int, ".+"), numbers[1:]
+        )
 
     try:
         _, *data = filter(None, csv.reader(io.StringIO(text or "", newline=""), strict=True))
@@ -84,10 +88,15 @@ def test_each_file_gets_the_first_reason_that_applies(spark, tmp_path):
         ('"h"\n' + f"{ROW}\n" * 50_000, "price", 3, ("ok", 50_000)),
     ]
     files = [staged_file(n, owner, text, kind) for n, (text, kind, owner, _) in enumerate(cases)]
-    manifest = [{"portfolio_id": 1, "ordinal": n, "feature": f} for n, f in enumerate(["a", "Target", "b"])]
-    folder = made_up.write_tables(tmp_path, {"staged_files": files * 2, "saved_manifests": manifest})
+    manifest = [
+        {"portfolio_id": 1, "ordinal": n, "feature": f} for n, f in enumerate(["a", "Target", "b"])
+    ]
+    folder = made_up.write_tables(
+        tmp_path, {"staged_files": files * 2, "saved_manifests": manifest}
+    )
     rows = rows_by(loads.validate_staged_files(spark, folder), "file_id")
-    assert [(rows[n].status, rows[n].data_rows) for n in range(len(cases))] == [c[-1] for c in cases]
+    verdicts = [(rows[n].status, rows[n].data_rows) for n in range(len(cases))]
+    assert verdicts == [case[-1] for case in cases]
     assert sorted(n for n, row in rows.items() if row.wins) == [6, len(PRICE_FILES), len(cases) - 1]
 
 
@@ -97,9 +106,13 @@ def test_randomly_damaged_files_are_read_as_python_reads_them(spark, tmp_path):
         pieces = ['h,"a', "\n", 'b"', "\r\n", *'2021-03-04,"1",2.5,,4e2,"-5"', "\n", *ROW, "\n"]
         for _ in range(rng.randrange(3)):
             place = rng.randrange(len(pieces))
-            pieces[place : place + rng.randrange(2)] = [rng.choice(['"', '""', ",", "\n", "\r\n", "", "7"])]
+            pieces[place : place + rng.randrange(2)] = [
+                rng.choice(['"', '""', ",", "\n", "\r\n", "", "7"])
+            ]
         texts.append("".join(pieces))
-    folder = made_up.write_tables(tmp_path, {"staged_files": [staged_file(n, n, t) for n, t in enumerate(texts)]})
+    folder = made_up.write_tables(
+        tmp_path, {"staged_files": [staged_file(n, n, t) for n, t in enumerate(texts)]}
+    )
     loaded = rows_by(loads.load_staged_price_files(spark, folder), "portfolio_id", "record_no")
     for number, text in enumerate(texts):
         # A header is not checked here, while Python refuses text after one of its closing quotes.
@@ -122,7 +135,9 @@ def test_the_last_accepted_file_is_loaded_once(spark, sample_market, tmp_path, k
     names = sample_market.table("saved_manifests").to_pandas().query("feature != 'Target'")
     widths = (names.groupby("portfolio_id").size() + 2).to_dict()
     winners, rejected = {}, set()
-    for file in sorted(sample_market.rows("staged_files"), key=lambda f: (f["staged_at"], f["file_id"])):
+    for file in sorted(
+        sample_market.rows("staged_files"), key=lambda f: (f["staged_at"], f["file_id"])
+    ):
         if file["file_kind"] == kind:
             width = 6 if kind == "price" else widths.get(file["portfolio_id"])
             records = parse(file["csv_text"], kind, width) if width else None
@@ -133,7 +148,9 @@ def test_the_last_accepted_file_is_loaded_once(spark, sample_market, tmp_path, k
     expected = {(owner, n): row for owner, rows in winners.items() for n, row in enumerate(rows, 1)}
 
     for _ in range(2):
-        loaded = rows_by(job(spark, sample_market.folder, str(tmp_path)), "portfolio_id", "record_no")
+        loaded = rows_by(
+            job(spark, sample_market.folder, str(tmp_path)), "portfolio_id", "record_no"
+        )
         assert {key: tuple(row)[2:] for key, row in loaded.items()} == expected
         quarantine = Outputs(spark, str(tmp_path)).read(tables.QUARANTINED_FILES)
         assert set(rows_by(quarantine, "file_id")) == rejected
@@ -141,15 +158,25 @@ def test_the_last_accepted_file_is_loaded_once(spark, sample_market, tmp_path, k
 
 def test_the_stream_keeps_the_newest_file_through_late_arrivals_and_a_stop(spark, tmp_path):
     def land(name: str, *files):
-        made_up.write_rows(tmp_path / "in" / "staged_files.parquet" / name, "staged_files", list(files))
+        made_up.write_rows(
+            tmp_path / "in" / "staged_files.parquet" / name, "staged_files", list(files)
+        )
 
     def run() -> list[tuple]:
-        table = stream_staged_price_loads(spark, str(tmp_path / "in"), str(tmp_path / "out"), Pace(1))
+        table = stream_staged_price_loads(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), Pace(1)
+        )
         return sorted((row.portfolio_id, row.file_id, row.volume) for row in table.collect())
 
-    land("a", staged_file(1, 1, f"h\n{ROW}\n{ROW}", minute=5), staged_file(2, 2, f"h\n{ROW}", minute=5))
+    land(
+        "a",
+        staged_file(1, 1, f"h\n{ROW}\n{ROW}", minute=5),
+        staged_file(2, 2, f"h\n{ROW}", minute=5),
+    )
     assert run() == [(1, 1, 5), (1, 1, 5), (2, 2, 5)]
-    land("b", staged_file(3, 1, "h\n,,,,,inf", minute=5), staged_file(4, 2, "header only", minute=9))
+    land(
+        "b", staged_file(3, 1, "h\n,,,,,inf", minute=5), staged_file(4, 2, "header only", minute=9)
+    )
     with stop_before_writing(tables.LOADED_FILES), pytest.raises(Exception, match="Stopped"):
         run()
     land("c", staged_file(5, 1, "h\nbroken", minute=99), staged_file(6, 2, f"h\n{ROW}", minute=7))

@@ -24,7 +24,9 @@ def test_a_refresh_replaces_both_tables_together(spark, odd_market, tmp_path):
     output_dir, shared = str(tmp_path / "out"), tmp_path / "shared"
     outputs = Outputs(spark, output_dir)
     with mock.patch.object(folders, "_shared_root", return_value=str(shared)):
-        refresh.refresh_market_tables(spark, made_up.write_tables(tmp_path / "in", other), output_dir)
+        refresh.refresh_market_tables(
+            spark, made_up.write_tables(tmp_path / "in", other), output_dir
+        )
         with stop_before_writing(tables.MODEL_TABLE), pytest.raises(Stopped):
             refresh.refresh_market_tables(spark, odd_market.folder, output_dir)
         assert {row.portfolio_id for row in outputs.read(tables.PRICE_TABLE).collect()} == {77}
@@ -34,9 +36,13 @@ def test_a_refresh_replaces_both_tables_together(spark, odd_market, tmp_path):
     assert_same_rows(outputs.read(tables.PRICE_TABLE), odd_market.table("price_rows"), tolerance=0)
     assert_same_rows(outputs.read(tables.MODEL_TABLE), odd_market.table("model_rows"), tolerance=0)
     rejected = rows_by(outputs.read(tables.REJECTED_PORTFOLIOS), "portfolio_id")
-    assert {n: row.reason for n, row in rejected.items()} == {20: "repeated_symbol", 21: "name_clash"}
+    assert {n: row.reason for n, row in rejected.items()} == {
+        20: "repeated_symbol", 21: "name_clash"
+    }
 
-    long_after = rows_by(dashboard_report(spark, odd_market.folder, output_dir, date(2030, 1, 1)), "portfolio_id")
+    long_after = rows_by(
+        dashboard_report(spark, odd_market.folder, output_dir, date(2030, 1, 1)), "portfolio_id"
+    )
     assert (long_after[1].avg_close, long_after[1].forecast_date) == (None, date(2024, 3, 1))
 
 
@@ -91,7 +97,9 @@ def test_a_stopped_merge_of_bars_can_be_run_again(spark, odd_market, tmp_path):
         merge()
     assert_same_rows(merge(), odd_market.table("merged_bars"))
     again = merge()
-    assert_same_rows(again.where("action = 'unchanged'").drop("action"), odd_market.table("current_bars"))
+    assert_same_rows(
+        again.where("action = 'unchanged'").drop("action"), odd_market.table("current_bars")
+    )
 
 
 def test_incremental_changes_turn_the_stored_table_into_the_full_one(spark, odd_market, tmp_path):
