@@ -9,7 +9,7 @@ from closecast.settings import LAG_DEPTH, MEASURES, SEED_COUNT, SLOT_COLUMNS
 NOT_IN_NAMES = "[^a-zA-Z_]"
 
 # A derived feature is called feature_<formula>_<seed>.
-DERIVED_NAME = r"\Afeature_([123])_(0|[1-9][0-9]*)\z"
+DERIVED_NAME = r"\Afeature_[123]_(0|[1-9][0-9]{0,8})\z"
 
 
 def slot_symbols() -> Column:
@@ -49,6 +49,7 @@ def derived_name(formula: Column, seed: Column) -> Column:
 
 def parse_derived_name(feature: Column) -> tuple[Column, Column]:
     """The formula and the seed of a derived feature; both are null for any other name."""
-    formula, seed = (F.regexp_extract(feature, DERIVED_NAME, n).try_cast("int") for n in (1, 2))
-    drawn = seed < SEED_COUNT
+    formula = F.substring(feature, len("feature_") + 1, 1).try_cast("int")
+    seed = F.substring_index(feature, "_", -1).try_cast("int")
+    drawn = F.when(feature.rlike(DERIVED_NAME), seed) < SEED_COUNT
     return F.when(drawn, formula), F.when(drawn, seed)

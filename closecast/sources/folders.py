@@ -16,7 +16,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -29,11 +30,11 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def contains(self, name: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{name}"))
+        return self._files.exists(self._new_path(self._path, name))
 
     def create_marker(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
-        if not self._files.createNewFile(self._path.suffix(f"/{name}")):
+        if not self._files.createNewFile(self._new_path(self._path, name)):
             raise FileExistsError(f"{self.path}/{name}")
 
 

@@ -24,10 +24,7 @@ class Database:
                 if step not in self._built:
                     self._connection.execute(f"CREATE TABLE {step} AS {text}")
                     self._built.add(step)
-        return self.query(f"FROM {name}")
+        return self._connection.sql(f"FROM {name}").to_arrow_table()
 
     def rows(self, name: str) -> list[dict]:
         return self.table(name).to_pylist()
-
-    def query(self, text: str) -> pa.Table:
-        return self._connection.sql(text).to_arrow_table()

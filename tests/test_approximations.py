@@ -9,12 +9,7 @@ from tests.compare import rows_by
 
 
 def test_coverage_is_within_five_percent(spark, market):
-    exact = market.query(
-        "SELECT time_zone, date_trunc('month', day)::DATE AS month_start, count(*) AS raw_rows, "
-        "count(DISTINCT symbol) AS symbols, count(DISTINCT (symbol, day)) AS bars "
-        "FROM (SELECT *, timezone(time_zone, bar_ts)::DATE AS day FROM daily_bars) "
-        "WHERE day IS NOT NULL GROUP BY ALL"
-    ).to_pylist()
+    exact = market.rows("exact_bar_coverage")
     rows = rows_by(approx_bar_coverage(spark, market.folder), "time_zone", "month_start")
     assert len(rows) == len(exact)
     for truth in exact:
@@ -25,13 +20,7 @@ def test_coverage_is_within_five_percent(spark, market):
 
 
 def test_quantiles_are_within_a_thousandth_in_rank(spark, market):
-    market.table("model_table")
-    cells = market.query(
-        "SELECT coalesce('formula_' || formula, 'lag') AS family, value, "
-        "date_trunc('month', trade_date)::DATE AS month_start FROM feature_values "
-        "SEMI JOIN model_table USING (portfolio_id, trade_date) WHERE kind <> 'label'"
-    ).to_pandas()
-    groups = cells.groupby(["family", "month_start"]).value
+    groups = market.table("model_table_values").to_pandas().groupby(["family", "month_start"]).value
     rows = rows_by(approx_feature_quantiles(spark, market.folder), "family", "month_start")
     assert set(rows) == set(groups.groups)
     for key, values in groups:

@@ -18,11 +18,7 @@ from tests.compare import rows_by
 @cache
 def matrices(market) -> dict[int, pd.DataFrame]:
     """Each portfolio's absolute correlations, with ordinals as labels."""
-    market.table("feature_values"), market.table("direction_labels")
-    cells = market.query(
-        "SELECT portfolio_id, trade_date, ordinal, if(kind = 'label', target, value) AS value "
-        "FROM feature_values JOIN direction_labels USING (portfolio_id, trade_date)"
-    ).to_pandas()
+    cells = market.table("manifest_values").to_pandas()
     return {
         number: own.pivot(index="trade_date", columns="ordinal", values="value").corr().abs()
         for number, own in cells.groupby("portfolio_id")
