@@ -27,7 +27,17 @@ class Folder:
         """The sorted names of the folder's entries."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        if not paths:
+            return []
+        # One text of the form {path,path} crosses from the JVM much faster than thousands of paths.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))

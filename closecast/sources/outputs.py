@@ -5,10 +5,11 @@ new numbered subfolder of its table, and counts only once the marker of its comm
 
     <output>/price_table/00000001-all/        the whole table
     <output>/price_table/00000002-changes/    new contents for the keys that it names
-    <output>/_commits/00000002.done
+    <output>/price_table/00000018-merged/     all changes since the whole table, in one folder
+    <output>/_commits/00000018.done
 
-A stopped job leaves folders without a marker, which readers ignore. Nothing is ever deleted, and
-an upsert writes only the rows that changed. One job writes to an output folder at a time.
+A stopped job leaves folders without a marker, which readers ignore. Nothing is ever deleted. One
+job writes to an output folder at a time.
 """
 
 from collections.abc import Iterator
@@ -21,10 +22,12 @@ from pyspark.sql.types import StructType
 
 from closecast.sources.folders import Folder, scratch_folder, write_parquet
 
-# After this many upserts in a row the table is written whole again, which keeps reads cheap.
+# To keep reads cheap, this many folders of changes are merged into one. The whole table is written
+# again only once the changes have grown to a share of it, so upserts cost what they change.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.25
 
-_WHOLE, _CHANGES = "all", "changes"
+_WHOLE, _MERGED, _CHANGES = "all", "merged", "changes"
 
 
 @dataclass(frozen=True)
@@ -84,12 +87,9 @@ class Outputs:
         """The table as it is now, unaffected by later writes. It is empty if never written."""
         paths = self.current_paths(table.name)
         if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.createDataFrame([], table.schema).where(F.lit(False))
         rows = self.spark.read.schema(table.schema).parquet(paths[0])
-        if len(paths) == 1:
-            return rows
-        reader = self.spark.read.schema(f"{table.schema}, _removed boolean, _commit bigint")
-        return _apply_changes(rows, reader.parquet(*paths[1:]), list(table.key))
+        return _apply(table, rows, self._read_changes(table, paths[1:])) if paths[1:] else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return it as read back."""
@@ -112,46 +112,71 @@ class Outputs:
         A row that meets ``remove`` only clears its key. A table that does not exist yet starts
         from ``initial``, or empty.
         """
-        removed = F.lit(False) if remove is None else remove
-        versions = len(self.current_paths(table.name))
+        paths = self.current_paths(table.name)
         with self.commit():
-            number = F.lit(int(self._open_commit)).cast("long")
             changes = rows.select(
-                *_columns(table), removed.alias("_removed"), number.alias("_commit")
+                *_columns(table),
+                (F.lit(False) if remove is None else remove).alias("_removed"),
+                F.lit(int(self._open_commit)).cast("long").alias("_commit"),
             )
-            if 0 < versions <= MAX_PENDING_UPSERTS:
+            if len(paths) > MAX_PENDING_UPSERTS:
+                self._merge(table, paths, changes)
+            elif paths:
                 write_parquet(changes, self.new_path(table.name, replaces=False))
-            elif versions or initial is not None:
-                before = self.read(table) if versions else initial
-                self.replace(table, _apply_changes(before, changes, list(table.key)))
-            else:
+            elif initial is None:
                 self.replace(table, changes.where(~F.col("_removed")))
+            else:
+                self.replace(table, _apply(table, initial, changes))
 
     def new_path(self, name: str, replaces: bool = True) -> str:
         """Where the open commit puts files that replace, or add to, those stored as ``name``."""
-        if not self._open_commit:
-            raise RuntimeError("Files can be written only inside a commit.")
-        return f"{self.folder.path}/{name}/{self._open_commit}-{_WHOLE if replaces else _CHANGES}"
+        return self._path(name, _WHOLE if replaces else _CHANGES)
 
     def current_paths(self, name: str) -> list[str]:
         """The folders that make up ``name`` now, oldest first. All others may be archived."""
         parent = self.folder / name
-        paths = []
+        paths, merged = [], False
         for version in reversed(parent.names()):
             number, _, extent = version.partition("-")
-            if number == self._open_commit or self._commits.contains(f"{number}.done"):
+            if (extent == _WHOLE or not merged) and self._counts(number):
                 paths.insert(0, f"{parent.path}/{version}")
+                merged = extent == _MERGED
                 if extent == _WHOLE:
                     break
         return paths
 
+    def _counts(self, number: str) -> bool:
+        return number == self._open_commit or self._commits.contains(f"{number}.done")
+
+    def _path(self, name: str, extent: str) -> str:
+        if not self._open_commit:
+            raise RuntimeError("Files can be written only inside a commit.")
+        return f"{self.folder.path}/{name}/{self._open_commit}-{extent}"
+
+    def _read_changes(self, table: Table, paths: list[str]) -> DataFrame:
+        schema = f"{table.schema}, _removed boolean, _commit bigint"
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _merge(self, table: Table, paths: list[str], changes: DataFrame) -> None:
+        whole_size, *change_sizes = (Folder(self.spark, path).size() for path in paths)
+        if sum(change_sizes) > MAX_PENDING_SHARE * whole_size:
+            self.replace(table, _apply(table, self.read(table), changes))
+        else:
+            pending = self._read_changes(table, paths[1:]).union(changes)
+            write_parquet(_newest(table, pending), self._path(table.name, _MERGED))
+
 
 def _columns(table: Table) -> list[Column]:
     return [F.col(f.name).cast(f.dataType.simpleString()) for f in StructType.fromDDL(table.schema)]
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    newest = changes.groupBy(key).agg(F.max("_commit").alias("_commit"))
-    changed = changes.where(~F.col("_removed")).join(newest, [*key, "_commit"], "left_semi")
-    untouched = rows.join(newest, key, "left_anti")
+def _newest(table: Table, changes: DataFrame) -> DataFrame:
+    """Of the changes to each key, those of the last commit."""
+    last = changes.groupBy(*table.key).agg(F.max("_commit").alias("_commit"))
+    return changes.join(last, [*table.key, "_commit"], "left_semi")
+
+
+def _apply(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    untouched = rows.join(changes.select(*table.key).distinct(), list(table.key), "left_anti")
+    changed = _newest(table, changes).where(~F.col("_removed"))
     return untouched.select(rows.columns).union(changed.select(rows.columns))

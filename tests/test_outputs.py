@@ -36,18 +36,21 @@ def test_replacing_leaves_nothing_of_the_earlier_rows(outputs):
     assert earlier.count() == 2
 
 
-def test_an_upsert_replaces_and_removes_whole_keys(outputs, monkeypatch):
+@pytest.mark.parametrize(("share", "folders_left"), [(0.25, 2), (100, 3)])
+def test_an_upsert_replaces_and_removes_whole_keys(outputs, monkeypatch, share, folders_left):
+    monkeypatch.setattr(outputs_module, "MAX_PENDING_SHARE", share)
     monkeypatch.setattr(outputs_module, "MAX_PENDING_UPSERTS", 2)
     steps = [
         ([(1, "a"), (1, "b"), (2, "c"), (9, None)], [(1, "a"), (1, "b"), (2, "c")]),
         ([(1, "d"), (2, None)], [(1, "d")]),
         ([(2, "e"), (1, None), (1, "f")], [(1, "f"), (2, "e")]),
         ([(1, None), (3, "g")], [(2, "e"), (3, "g")]),
+        ([(3, "h")], [(2, "e"), (3, "h")]),
     ]
     for rows, expected in steps:
         outputs.upsert(LEFT, frame(outputs, *rows), remove=F.col("v").isNull())
         assert contents(outputs) == expected
-    assert len(outputs.current_paths(LEFT.name)) == 1
+    assert len(outputs.current_paths(LEFT.name)) == folders_left
 
 
 def test_a_stopped_commit_changes_no_table(outputs):
@@ -68,6 +71,14 @@ def test_a_folder_belongs_to_the_job_that_claimed_it(outputs):
         outputs.claim("forecasts")
 
 
+def test_folders_with_unusual_names_are_listed(spark, tmp_path):
+    folder = folders.Folder(spark, f"file://{tmp_path}/a, ñ")
+    assert folder.names() == []
+    for name in ("z", "b,c"):
+        folder.create_marker(name)
+    assert folder.names() == ["b,c", "z"]
+
+
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark, tmp_path):
     (tmp_path / "unrelated").touch()
     with mock.patch.object(folders, "_shared_root", return_value=str(tmp_path)):

@@ -89,6 +89,14 @@ def test_ingest_quarantines_each_undated_row_once(spark, odd_market, tmp_path):
     ]
 
 
+def test_an_upsert_builds_on_an_ingest(spark, odd_market, tmp_path):
+    ingest.ingest_daily_bars(spark, odd_market.folder, str(tmp_path))
+    merged = ingest.upsert_daily_bars(spark, odd_market.folder, str(tmp_path))
+    assert {row.action for row in merged.collect()} == {"unchanged"}
+    with pytest.raises(ValueError, match="another job"):
+        incremental.incremental_model_table_refresh(spark, odd_market.folder, str(tmp_path))
+
+
 def test_a_stopped_merge_of_bars_can_be_run_again(spark, odd_market, tmp_path):
     def merge():
         return ingest.upsert_daily_bars(spark, odd_market.folder, str(tmp_path))
