@@ -56,9 +56,9 @@ def score(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
     return _with_forecast(totals.where(F.col("total").isNotNull()), models)
 
 
-def score_stored(model_table: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
-    """The same scores as :func:`score`, from the stored feature arrays of the model table."""
-    terms = usable_models(models, lists).select(PORTFOLIO, "positions", "coefficients")
+def score_stored(model_table: DataFrame, usable: DataFrame) -> DataFrame:
+    """The same scores as :func:`score`, from stored feature arrays and :func:`usable_models`."""
+    terms = usable.select(PORTFOLIO, "positions", "coefficients")
     term = F.col("coefficients")[F.col("place")] * F.col("features")[F.col("position")]
     totals = (
         model_table.join(terms, PORTFOLIO)
@@ -66,7 +66,7 @@ def score_stored(model_table: DataFrame, lists: DataFrame, models: DataFrame) ->
         .groupBy(PORTFOLIO, "trade_date", "target")
         .agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("total"))
     )
-    return _with_forecast(totals, models)
+    return _with_forecast(totals, usable)
 
 
 def score_unchecked(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:

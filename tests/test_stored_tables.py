@@ -7,12 +7,13 @@ from unittest import mock
 
 import pytest
 
+from closecast.operators.csv_tables import describe_model_files, misfit_portfolios
 from closecast.plans.bars import ingest
 from closecast.plans.features import incremental, refresh
 from closecast.plans.reports.dashboard import dashboard_report
 from closecast.plans.staged.loads import load_files
 from closecast.sources import csv_files, folders, tables
-from closecast.sources.inputs import Inputs
+from closecast.sources.inputs import SCHEMAS, Inputs
 from closecast.sources.outputs import Outputs
 from tests import made_up
 from tests.compare import assert_same_rows, rows_by
@@ -46,6 +47,19 @@ def test_a_refresh_replaces_both_tables_together(spark, odd_market, tmp_path):
     assert (long_after[1].avg_close, long_after[1].forecast_date) == (None, date(2024, 3, 1))
 
 
+def test_rows_and_files_that_do_not_fit_their_manifest_are_noticed(spark):
+    names = [(number, n, name) for number in (1, 2, 3) for n, name in enumerate(["Target", "a"])]
+    manifests, day = spark.createDataFrame(names, SCHEMAS["saved_manifests"]), date(2024, 1, 2)
+    rows = [(1, day, 0, [1.0]), (2, day, 0, [1.0, 2.0]), (3, day, 0, [None]), (4, day, 0, [1.0])]
+    misfits = misfit_portfolios(spark.createDataFrame(rows, tables.MODEL_TABLE.schema), manifests)
+    assert sorted(row.portfolio_id for row in misfits.collect()) == [2, 3, 4]
+
+    # This file is cut off on purpose, for the test.
+    cut_off = spark.createDataFrame([(1, "FECHA,Target,a\n2024-01")], ["portfolio_id", "csv_text"])
+    with pytest.raises(Exception, match="does not fit"):
+        describe_model_files(cut_off, manifests).collect()
+
+
 def test_the_dashboard_refuses_a_folder_without_tables(spark, odd_market, tmp_path):
     with pytest.raises(FileNotFoundError):
         dashboard_report(spark, odd_market.folder, str(tmp_path))
