@@ -70,4 +70,5 @@ def join_shared(
 
     dealt = salted(users, F.pmod(F.xxhash64(user_key), salts))
     copied = salted(shared, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    # If Spark broadcasts the shared rows, the few bytes of users decide how many tasks do the work.
+    return spread(dealt, *on, "_salt").join(copied, [*on, "_salt"], how).drop("_salt")
