@@ -7,7 +7,20 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm import corpus, exact_dedup, mixing
+from closecast.llm import (
+    corpus,
+    exact_dedup,
+    jaccard,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    suffix_dedup,
+)
+from closecast.llm.shingles import Similarity
+from closecast.llm.tokens import ByteLevelTokenizer
+
+CLOSE_COPIES = Similarity(words=4, percent=85)
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the first kind of
 # source fades, the second stays level and the third grows.
@@ -44,3 +57,42 @@ def curriculum_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the member of that group that stays."""
     return exact_dedup.find_copies(read_table(spark, input_dir)).drop(*corpus.KEY)
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each text without its long runs of lines that stood somewhere earlier, and where they were."""
+    return line_dedup.remove_repeats(read_table(spark, input_dir))
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's quality figures, its boilerplate lines, and whether it is worth keeping."""
+    return quality.judge(read_table(spark, input_dir)).drop(*corpus.KEY, "host")
+
+
+def repeated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each text lies in 50-byte strings of earlier documents, and what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, input_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by 85 percent of their four-word shingles."""
+    classes = jaccard.near_duplicate_classes(read_table(spark, input_dir), CLOSE_COPIES)
+    return classes.drop(*corpus.KEY)
+
+
+def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    return with_checksums(packing.pack(read_table(spark, input_dir), ByteLevelTokenizer())).drop("ids")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add the CRC-32 of each packed piece's ids, by which a loader can verify them."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
