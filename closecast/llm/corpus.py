@@ -1,6 +1,9 @@
 """What all operators need of a table of documents: keys, text expressions and stored steps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import cached_property
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.operators.partitioning import task_count
@@ -20,6 +23,17 @@ MAX_BROADCAST_ROWS = 500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Shared:
+    """Broadcasts a model of fixed size together with its code, which executors need not have."""
+
+    def __init__(self, spark: SparkSession, model: object):
+        self.pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self):
+        return cloudpickle.loads(self.pickled.value)
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -60,7 +60,7 @@ def pack(docs: DataFrame, tokenizer: ByteLevelTokenizer, layout: Layout = Layout
     without gaps. An empty or null text is the end token alone. A repeated row is packed as often as
     it occurs. Sequence ids rise with the input's order but are not consecutive across tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = corpus.Shared(docs.sparkSession, tokenizer)
 
     def pack_task(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << SEQUENCE_BITS

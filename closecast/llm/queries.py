@@ -11,17 +11,25 @@ from closecast.llm import (
     corpus,
     exact_dedup,
     jaccard,
+    language_model,
     line_dedup,
     mixing,
     packing,
     quality,
     suffix_dedup,
+    toxicity,
+    warc,
 )
 from closecast.llm.shingles import Similarity
 from closecast.llm.tokens import ByteLevelTokenizer
+from closecast.sources.folders import staging_folder
 
 CLOSE_COPIES = Similarity(words=4, percent=85)
 
+# One document in so many is held out of training, to measure the model by.
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
+
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the first kind of
 # source fades, the second stays level and the third grows.
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0.5, 0.75, 2))
@@ -39,6 +47,19 @@ FROM texts
 WINDOW equal AS (PARTITION BY lowered)
 """
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           CASE WHEN payload_bytes >= 100
+                THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, input_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{table}.parquet")
@@ -89,10 +110,45 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
-    return with_checksums(packing.pack(read_table(spark, input_dir), ByteLevelTokenizer())).drop("ids")
+    pieces = packing.pack(read_table(spark, input_dir), ByteLevelTokenizer())
+    return with_checksums(pieces).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Add the CRC-32 of each packed piece's ids, by which a loader can verify them."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each text's log10 probability by word counts and by a model trained on nine tenths of all."""
+    docs, held_out = read_table(spark, input_dir), corpus.in_fold(LANGUAGE_MODEL_FOLDS)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write all pages to WARC files, equal payloads only once, and list what reads back."""
+    with staging_folder(spark) as folder:
+        warc.write_pages(read_table(spark, input_dir, "pages"), f"{folder.path}/archives")
+        pages, gaps = warc.index_pages(warc.read_archives(spark, f"{folder.path}/archives"))
+    if gap := gaps.first():
+        raise OSError(f"An archive that was just written is damaged: {gap}")
+    return pages
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each text's toxicity by a network that learns from the labels of four fifths of the ids."""
+    docs, held_out = read_table(spark, input_dir), corpus.in_fold(TOXICITY_FOLDS)
+    classifier = toxicity.train(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = toxicity.score(docs, classifier)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
