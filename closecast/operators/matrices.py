@@ -103,7 +103,10 @@ def map_feature_matrices(
     def blocks(group, rows: pa.Table, features: pa.Table) -> Iterable[Block]:
         if rows.num_rows:
             values = {name: value.as_py() for name, value in zip(keys, group)}
-            yield from compute(_matrix(values, rows, features))
+            try:
+                yield from compute(_matrix(values, rows, features))
+            except np.linalg.LinAlgError as problem:
+                raise ArithmeticError(f"The fit for {values} broke down: {problem}") from problem
 
     def run(group, rows, features):
         return _as_table(group, blocks(group, rows, features), arrow_schema)

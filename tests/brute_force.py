@@ -1,6 +1,7 @@
 """Slow and obvious versions of the training steps, for one portfolio at a time."""
 
 from dataclasses import dataclass
+from decimal import Context, Decimal, localcontext
 from functools import cache, cmp_to_key
 
 import numpy as np
@@ -184,6 +185,45 @@ def optimum(x, y, penalty="l2", c=0.001, intercept_penalized=True) -> np.ndarray
     return np.where(abs(w) < 1e-9, 0, w) if penalty == "l1" else w
 
 
+def exact_minimum(x, y, penalty, c, intercept_penalized) -> float:
+    """The least objective by such steps in decimal arithmetic, for small but extreme problems."""
+    exact, log, exp, root = map(np.vectorize, (Decimal, Decimal.ln, Decimal.exp, Decimal.sqrt))
+    signed = exact(np.column_stack([np.ones(len(x)), x]) * (2 * y - 1)[:, None])
+    counted, c = exact(np.r_[intercept_penalized, np.ones(x.shape[1])]), Decimal(c)
+
+    def penalty_terms(w, width):
+        if penalty == "l2":
+            return w * w / 2, w, 1
+        bound = width + root(w * w + width * width)
+        return bound - width * log(bound), w / bound, width / ((bound - width) * bound)
+
+    def value(w, width):
+        z = signed @ w
+        loss = log(1 + exp(-abs(z))) + (abs(z) - z) / 2
+        return counted @ penalty_terms(w, width)[0] + c * loss.sum()
+
+    with localcontext(Context(prec=80)):
+        w = 0 * counted
+        for width in exact([1.0] if penalty == "l2" else 10.0 ** -np.arange(2, 14)):
+            while True:
+                miss = 1 / (1 + exp(np.minimum(signed @ w, Decimal(1000))))
+                _, slope, bend = penalty_terms(w, width)
+                gradient = counted * slope - c * (miss @ signed)
+                hessian = np.diag(counted * bend) + c * (signed.T * miss * (1 - miss)) @ signed
+                system = np.column_stack([hessian, -gradient])
+                for row in range(len(w)):
+                    pivot = system[row] / system[row, row]
+                    system -= np.outer(system[:, row], pivot)
+                    system[row] = pivot
+                step, before = system[:, -1], value(w, width)
+                if -gradient @ step < Decimal("1e-45"):
+                    break
+                while value(w + step, width) > before + gradient @ step / 4:
+                    step = step / 2
+                w = w + step
+        return float(before)
+
+
 def accuracy(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
     return float(((margins(x, weights) >= 1e-9) == y).mean())
 

@@ -1,16 +1,23 @@
 """The in-task solver on problems that are hard for it."""
 
 from dataclasses import asdict
+from datetime import date
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from closecast.numerics import logistic
 from closecast.numerics.logistic import Setting
+from closecast.operators.bars import trade_date
 from closecast.operators.fitting import ALL_SETTINGS
-from tests.brute_force import objective, optimum
+from closecast.plans.training import fits
+from closecast.sources.inputs import Inputs
+from tests import made_up
+from tests.brute_force import exact_minimum, objective, optimum
 
 
 def awkward_problem(rows: int, inputs: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,18 +51,53 @@ def test_a_path_equals_separate_fits(setting):
         assert objective(x, y, weights, **asdict(setting)) == pytest.approx(lowest, rel=1e-6)
 
 
-def test_a_failed_fit_does_not_stop_the_path(monkeypatch):
+@pytest.mark.parametrize("outlier", [1e9, 1e12, 1e15])
+@pytest.mark.parametrize("setting", [ALL_SETTINGS[n] for n in (3, 6, 14, 19)], ids=str)
+def test_extreme_inputs_reach_the_minimum_found_with_eighty_digits(setting, outlier):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(40, 5))
+    y = (x.sum(axis=1) + rng.normal(size=40) > 0).astype(float)
+    # One date opposes all ordinary ones, one agrees with them, and two contradict each other.
+    x[0, :3], x[1, 2:4], x[2:4, 4] = outlier * np.array([1, 0.3, 2]), outlier, outlier
+    y[:4] = 0, 1, 0, 1
+    design = logistic.with_intercept(x.T)
+    lowest = exact_minimum(x, y, **asdict(setting))
+    for weights in logistic.fit(design, y, setting), logistic.fit_prefixes(design, y, setting)[-1]:
+        assert objective(x, y, weights, **asdict(setting)) == pytest.approx(lowest, rel=1e-8)
+
+
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_a_path_that_breaks_down_is_fitted_again_by_stable_steps(monkeypatch, penalty):
     x, y = awkward_problem(90, 20, seed=5)
-    solve = logistic._fit_l1
+    design, setting = logistic.with_intercept(x.T), Setting(penalty, 1.0, True)
+    undisturbed = logistic.fit_prefixes(design, y, setting)
+    monkeypatch.setattr(logistic, "loss_hessian", mock.Mock(side_effect=np.linalg.LinAlgError))
+    for weights, expected in zip(logistic.fit_prefixes(design, y, setting), undisturbed):
+        lowest = objective(x, y, expected, **asdict(setting))
+        assert objective(x, y, weights, **asdict(setting)) == pytest.approx(lowest, rel=1e-9)
+
+
+def test_a_fit_that_cannot_converge_is_reported(spark, odd_market, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    with pytest.raises(Exception, match="portfolio_id.*broke down.*l2.*more than 1 steps"):
+        fits.fit_logistic_l2(spark, odd_market.folder).collect()
 
-    def failing_once(design, *others):
-        if len(design) == 7:
-            raise logistic.NotConverged
-        return solve(design, *others)
 
-    monkeypatch.setattr(logistic, "_fit_l1", failing_once)
-    path = logistic.fit_prefixes(logistic.with_intercept(x.T), y, Setting("l1", 1.0, True))
-    assert np.flatnonzero(np.isnan(path[:, 0])).tolist() == [6]
+@pytest.mark.parametrize("outlier", [1e9, 1e12, 1e15])
+def test_an_absurd_price_costs_no_fit(spark, sample_market, tmp_path, outlier):
+    inputs = Inputs(spark, sample_market.folder)
+    targets = [row["target_symbol"] for row in sample_market.rows("portfolios")]
+    hit = F.col("symbol").isin(targets) & (trade_date() == date(2022, 6, 15))
+    high = F.when(hit, outlier).otherwise(F.col("high_price"))
+    inputs.daily_bars.withColumn("high_price", high).write.parquet(f"{tmp_path}/daily_bars.parquet")
+    for table in ("portfolios", "saved_scalers", "saved_manifests"):
+        made_up.copy_table(sample_market.folder, str(tmp_path), table)
+    fitted = fits.fit_logistic_l2(spark, sample_market.folder).count() // 2
+    assert fits.fit_logistic_l1_path(spark, str(tmp_path)).count() == 10 * fitted
+    if outlier == 1e15:
+        assert fits.tune_penalty_settings(spark, str(tmp_path)).count() == 20 * fitted
+        months = fits.walk_forward_validation(spark, sample_market.folder).count()
+        assert fits.walk_forward_validation(spark, str(tmp_path)).count() == months
 
 
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
