@@ -42,7 +42,7 @@ def label_components(
 
 
 def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their stored labels. A node without one stands for itself."""
+    """Replace the nodes in a column by their stored labels, where they have one."""
     renamed = labels.select(F.col("node").alias(name), F.col("label").alias("new_label"))
     joined = rows.join(corpus.broadcast_if_small(renamed), name, "left")
     return joined.withColumn(name, F.coalesce("new_label", name)).select(rows.columns)

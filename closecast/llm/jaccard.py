@@ -2,10 +2,11 @@
 
 1. Documents with equal sets become one *node*.
 2. With all shingles in one order, rare ones first, two linked sets share one among the first few of
-   each (prefix filtering). Nodes of one size band that have such a shingle in common form a *group*,
-   named after the *leader* that has it earliest. Groups with one leader are merged.
+   each (prefix filtering). Nodes of one size band that have such a shingle in common form a
+   *group*, named after the *leader* that has it earliest. Groups with one leader are merged.
 3. Groups are cut into *tiles* of bounded size. There bit counts of bitmaps bound each overlap from
-   above, and only nodes with a surviving partner have their sorted shingles fetched and intersected.
+   above, and only nodes with a surviving partner have their sorted shingles fetched and
+   intersected.
 
 Near copies can make a group as large as a third of the corpus. So classes are found in two sweeps.
 The first compares every member with its leader. The second compares only those members that this
@@ -197,7 +198,7 @@ class _Join:
         return led.where(F.col("node") != F.col("leader")).select(*_GROUP, "node").distinct()
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal probes and other members into blocks. A tile pairs a block of probes with any block."""
+        """Deal probes and others into blocks. A tile pairs a block of probes with any block."""
         side = F.least(F.lit(self.tile_nodes), F.ceil(TILE_SHINGLES / F.pow(2, "band")))
         probes, others = F.count_if("probe"), F.count_if(~F.col("probe"))
         groups = members.groupBy(*_GROUP).agg(
@@ -244,7 +245,8 @@ def _signatures(
     for key, found in zip(keys, similarity.sets(rows)):
         size = len(found)
         level = batches.look_up(frequent, levels, found, 0)
-        prefix = found[np.argsort(level, kind="stable")[: size - similarity.least_overlap(size) + 1]]
+        prefix_length = size - similarity.least_overlap(size) + 1
+        prefix = found[np.argsort(level, kind="stable")[:prefix_length]]
         rare_count = np.count_nonzero(level == 0)
         # Empty sets link with nothing, so each is a node of its own.
         digests.append(xxhash.xxh3_128_digest(found.tobytes()) if size else b"-" + key.tobytes())

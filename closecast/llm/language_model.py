@@ -124,9 +124,9 @@ class _Tokens:
         self.hashes, self.place = batches.factorize(hashes)
         self.bounds = words.bounds + np.arange(len(words.bounds))
 
-        second = spelling[np.minimum(words.starts + 1, words.ends - 1)]
+        second = spelling[np.minimum(words.starts + 1, words.ends - 1)].astype(int)
         first_two = np.zeros(len(self.hashes), np.uint64)
-        first_two[self.place] = np.insert(spelling[words.starts] + 256 * second.astype(int), ends, 0)
+        first_two[self.place] = np.insert(spelling[words.starts] + 256 * second, ends, 0)
         self.beginnings = (batches.mix(first_two) % BEGINNINGS).astype(np.int64)
 
     def outputs(self, lexicon: Lexicon) -> np.ndarray:
@@ -151,7 +151,8 @@ def _count_tokens(texts: DataFrame, size: int) -> DataFrame:
         for pool in batches.pools(parts, 2 * exchange.CHUNK_BYTES):
             counts = np.concatenate([_Tokens(part).counts() for part in batches.slices([pool])])
             counts = np.rec.fromarrays(_added_up(counts), dtype=_COUNT)
-            yield from exchange.pack(counts, exchange.bucket_of(counts["hash"], buckets)).to_batches()
+            addresses = exchange.bucket_of(counts["hash"], buckets)
+            yield from exchange.pack(counts, addresses).to_batches()
 
     def add(parcels: pa.Table) -> pa.Table:
         return pa.table(_added_up(exchange.unpack(parcels, _COUNT)[0]), list(_COUNT.names))
@@ -164,7 +165,7 @@ def _lexicon(counts: DataFrame, outputs: int) -> Lexicon:
     """Half the outputs go to single tokens. The others share the mass of the unseen token."""
     top = counts.orderBy(F.desc("count"), "hash").limit(outputs // 2).toArrow()
     hashes, shared = top["hash"].to_numpy(), outputs - top.num_rows
-    masses = np.concatenate([top["count"].to_numpy() + SMOOTHING, np.full(shared, SMOOTHING / shared)])
+    masses = np.append(top["count"].to_numpy() + SMOOTHING, np.full(shared, SMOOTHING / shared))
     others = counts.where(~F.col("hash").isin(hashes.tolist())).groupBy(F.col("beginning") % shared)
     for output, total, distinct in others.agg(F.sum("count"), F.count("*")).collect():
         masses[top.num_rows + output] += total + SMOOTHING * distinct

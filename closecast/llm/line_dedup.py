@@ -5,8 +5,8 @@ units' 64-bit digests are grouped over the whole corpus. Of equal units the earl
 in the document with the smallest id, and there the first. The others are repeats.
 
 Copied passages often sit in the middle of a long line. So long units are wrapped into shorter ones,
-at words chosen by their content (winnowing; Schleimer, Wilkerson and Aiken, 2003). A passage is then
-cut alike wherever it stands, apart from fewer than ``wrap_words`` words at each end.
+at words chosen by their content (winnowing; Schleimer, Wilkerson and Aiken, 2003). A passage is
+then cut alike wherever it stands, apart from fewer than ``wrap_words`` words at each end.
 """
 
 from dataclasses import dataclass

@@ -2,8 +2,8 @@
 
 Every token is one of ``width * width`` *outputs*, and ``width`` outputs form a *class*. The model
 predicts the class and then the output within it (Goodman, 2001). Both softmaxes start from the log
-frequencies of the training text and add one row of weights for each feature of the history. Rows are
-found by hashing, so the model's size is fixed (Mikolov and others, 2011).
+frequencies of the training text and add one row of weights for each feature of the history. Rows
+are found by hashing, so the model's size is fixed (Mikolov and others, 2011).
 """
 
 from dataclasses import dataclass

@@ -2,8 +2,8 @@
 
 Each task packs its own documents, a pool at a time, so no token is ever shuffled and documents stay
 near their place in the training order. Whole windows are cut off long documents first. The rest is
-divided into near-equal windows by the method of Karmarkar and Karp (1982), and the number of windows
-rises until the fullest fits.
+divided into near-equal windows by the method of Karmarkar and Karp (1982), and the number of
+windows rises until the fullest fits.
 """
 
 import heapq
@@ -39,8 +39,8 @@ PIECE_FIELDS = (
 class Layout:
     """Sequences hold at most ``capacity`` tokens, and every document ends with ``end_id``.
 
-    A document that fits a sequence is cut only if a pool would else have more than ``padding_share``
-    of padding. With a share of 1 none is ever cut.
+    A document that fits a sequence is cut only if a pool would else have more than
+    ``padding_share`` of padding. With a share of 1 none is ever cut.
     """
 
     capacity: int = 2048
@@ -53,8 +53,9 @@ class Layout:
 
 
 def pack(docs: DataFrame, tokenizer: ByteLevelTokenizer, layout: Layout = Layout()) -> DataFrame:
-    """One row per piece of a document: ``doc_id``, its ``start`` and ``length`` among the document's
-    ``doc_tokens``, its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian uint32.
+    """One row per piece of a document: ``doc_id``, its ``start`` and ``length`` among the
+    document's ``doc_tokens``, its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian
+    uint32.
 
     Every token of every row is in exactly one piece, and a sequence's pieces are consecutive rows
     without gaps. An empty or null text is the end token alone. A repeated row is packed as often as
@@ -125,8 +126,9 @@ def arrange(lengths: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray
         if windows < allowed or attempts == CUTTING_ATTEMPTS:
             windows += 1
         else:
-            # Differencing levels the windows only if it has small pieces. So the longest piece of an
-            # overfull window loses what that has above the average, and more in each new attempt.
+            # Differencing levels the windows only if it has small pieces. So the longest piece of
+            # an overfull window loses what that has above the average, and more in each new
+            # attempt.
             by_window = short[np.lexsort((sizes[short], placed))]
             longest = by_window[np.cumsum(np.bincount(placed)) - 1][excess > 0]
             surplus = excess[excess > 0] - int(excess.mean())

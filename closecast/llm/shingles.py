@@ -44,8 +44,8 @@ class Similarity:
         return -(-size * self.percent // 100)
 
     def bands(self, size: int) -> range:
-        """Band ``k`` holds the sizes up to ``2^k``. A set lies in its own and in each lower one that
-        has possible partners, so two linked sets always meet in the band of the smaller.
+        """Band ``k`` holds the sizes up to ``2^k``. A set lies in its own and in each lower one
+        that has possible partners, so two linked sets always meet in the band of the smaller.
         """
         return range((self.least_overlap(size) - 1).bit_length(), (size - 1).bit_length() + 1)
 

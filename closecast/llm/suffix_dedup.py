@@ -3,8 +3,8 @@
 A *window* is a string of the minimum length. No suffix array of the whole corpus is needed as long
 as equal windows meet in one shard:
 
-1. A window's *anchor* is the least hash among its substrings of about half its length. Equal windows
-   have equal anchors, so a window whose anchor is in no other document cannot be a repeat.
+1. A window's *anchor* is the least hash among its substrings of about half its length. Equal
+   windows have equal anchors, so a window whose anchor is in no other document cannot be a repeat.
 2. Each shared anchor gets an *owner*, a label of one of the texts that hold it. Consecutive windows
    with one owner form a *passage*. A copied paragraph thus travels once, whole, to where its
    original goes.

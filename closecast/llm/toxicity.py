@@ -2,8 +2,8 @@
 
 A word enters the network as its own hashed embedding beside the sum of those of its character
 n-grams, so misspelt and inflected words are still recognised. The network reads overlapping windows
-of words, and a text is as toxic as its worst window. One bad passage thus shows at the end of a long
-text just as it would alone. Labels are per document, so training too goes by the worst window.
+of words, and a text is as toxic as its worst window. One bad passage thus shows at the end of a
+long text just as it would alone. Labels are per document, so training too goes by the worst window.
 
 The network is fitted on a bounded sample of the labelled documents. Scoring is one pass over all
 documents, without a shuffle.
@@ -216,7 +216,7 @@ def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
         encoded, label = _Encoded(part["body"]), part["label"].to_numpy().astype(int)
         text = batches.owners(encoded.bounds) << TABLE_BITS
         grams, counts = encoded.grams_of(encoded.word)
-        pairs = np.concatenate([text + encoded.word_rows[encoded.word], text.repeat(counts) + grams])
+        pairs = np.append(text + encoded.word_rows[encoded.word], text.repeat(counts) + grams)
         text, row = np.divmod(batches.distinct(pairs), 1 << TABLE_BITS)
         np.add.at(uses.ravel(), (label[text] << TABLE_BITS) + row, np.float32(1))
 

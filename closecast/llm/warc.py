@@ -49,8 +49,8 @@ def write_pages(pages: DataFrame, path: str, captured: datetime | None = None) -
     writer, so they survive lost executors on any file system, but their names end in ``.txt``.
     """
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("body"))
+    body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("body")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body)
     rows = rows.withColumn("digest", F.unhex(F.sha2("body", 256)))
 
     def encode(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +92,9 @@ def read_archives(
 def index_pages(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pages among what :func:`read_archives` found, and the log of gaps.
 
-    A page has ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and the id that it
-    ``refers_to``. Size and digest are those of the payload as it was read back, so a revisit whose
-    response is lost has nulls.
+    A page has ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and the id that
+    it ``refers_to``. Size and digest are those of the payload as it was read back, so a revisit
+    whose response is lost has nulls.
     """
     headers = F.col("headers")
     index = corpus.store(

@@ -37,7 +37,7 @@ class Stretch:
 
 
 def member(headers: dict[str, object], block: bytes, level: int = 4) -> bytes:
-    """A record as one gzip member, with its length and digest. Headers that are None are omitted."""
+    """A record as one gzip member, with its length and digest. Null headers are omitted."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
     headers = headers | {"WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = "\r\n".join(f"{name}: {value}" for name, value in headers.items() if value is not None)
@@ -129,9 +129,10 @@ def _read_plain(file: BinaryIO, at: int, size: int) -> tuple[list, int]:
 
 
 def _has_digest(block: bytes, stated: str) -> bool:
-    """Digests may be in hex or Base32. One by an unknown algorithm cannot be held against a block."""
+    """Digests may be in hex or Base32. One by an unknown algorithm is not checked."""
     algorithm, _, value = stated.lower().partition(":")
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (digest.hex(), in_base32)

@@ -80,13 +80,14 @@ def test_pairs_are_every_link_between_different_sets(spark):
     rows, similarity = crowded_rows(), Similarity(3, 80)
     links, members = jaccard.similar_pairs(made_up.table(spark, rows), similarity, tile_nodes=16)
     node_of = dict(members.select("doc_id", "node").collect())
-    pairs = {frozenset(node_of[rows[end][0]] for end in link) for link in all_links(rows, similarity)}
+    nodes = [node_of[doc_id] for doc_id, _, _ in rows]
+    pairs = {frozenset([nodes[a], nodes[b]]) for a, b in all_links(rows, similarity)}
     assert Counter(map(frozenset, links.collect())) == Counter(p for p in pairs if len(p) == 2)
 
 
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(20)]
-    rows = [(3, " ".join(words), "s"), (2, " ".join(words[:17]), "s"), (1, " ".join(words[4:]), "s")]
+    rows = [(n, " ".join(own), "s") for n, own in [(3, words), (2, words[:17]), (1, words[4:])]]
     docs = made_up.table(spark, [*rows, rows[1], (7, "", "s"), (8, None, "s")])
     left = jaccard.drop_near_duplicates(docs, Similarity(1, 85))
     assert left.dtypes == docs.dtypes
@@ -108,7 +109,8 @@ def test_bitmaps_never_understate_an_overlap(left, right):
 
 @pytest.mark.parametrize("links_per_task", [40, 10_000])
 def test_chains_and_stars_contract_to_their_components(spark, links_per_task):
-    links = [(n, n + 1) for n in range(150)] + [(n, 500) for n in range(400, 500)] + [(900, 901)] * 2
+    links = [(n, n + 1) for n in range(150)] + [(n, 500) for n in range(400, 500)]
+    links += [(900, 901), (901, 900)]
     labels = label_components(spark.createDataFrame(links, "a long, b long"), None, links_per_task)
     found = defaultdict(set)
     for node, label in labels.collect():

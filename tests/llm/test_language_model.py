@@ -50,7 +50,8 @@ def test_held_out_text_is_likelier_than_by_counts_and_than_its_shuffled_words(sp
     training = [(n, " ".join(patterned(n)), "s") for n in range(400)]
     model = language_model.train(made_up.table(spark, training), SMALL)
     words = patterned(1000)
-    rows = [(1, " ".join(words), "s"), (2, " ".join(random.Random(0).sample(words, len(words))), "s")]
+    jumbled = random.Random(0).sample(words, len(words))
+    rows = [(1, " ".join(words), "s"), (2, " ".join(jumbled), "s")]
     fluent, shuffled = sorted(language_model.score(made_up.table(spark, rows), model).collect())
     assert fluent.base_score == pytest.approx(shuffled.base_score)
     assert fluent.score > 0.6 * fluent.base_score and shuffled.score < shuffled.base_score

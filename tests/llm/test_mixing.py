@@ -54,7 +54,8 @@ def test_sources_of_odd_rows_come_within_half_a_document_of_their_targets(spark,
 def test_the_mix_follows_the_schedules_through_time(spark):
     sources = ["fading", "late", "level", "unscheduled"]
     docs = made_up.table(spark, [(n, "a b", sources[n % 4]) for n in range(2400)])
-    curves = [("fading", [2.0, 0.0]), ("late", [0.0, 0.0, 4.0]), ("level", [1.0]), ("absent", [9.0])]
+    curves = [("fading", [2.0, 0.0]), ("late", [0.0, 0.0, 4.0]), ("level", [1.0])]
+    curves += [("absent", [9.0])]
     mixed = mixing.mix(docs, size(), spark.createDataFrame(curves, SCHEDULES), Budget(1, 2))
     assert mixed.dtypes == docs.dtypes
     order = [row.source for row in mixed.collect()]
@@ -78,4 +79,4 @@ def test_the_plan_is_the_same_for_any_row_order_and_number_of_tasks(spark, monke
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     docs = made_up.table(spark, rows)
-    assert not mixing.mix(docs, size(), mixing.cycle_schedules(docs, CURRICULUM), Budget()).collect()
+    assert not mixing.mix(docs, size(), mixing.cycle_schedules(docs, CURRICULUM), Budget()).count()

@@ -47,7 +47,7 @@ def test_figures_and_verdicts_match_a_plain_count(spark):
     rows = rows_with_boilerplate()
     verdicts = quality.judge(made_up.table(spark, rows), rules=RULES)
     assert made_up.bag(verdicts, "doc_id", *FIGURES) == Counter(v for v, _ in brute_force(rows))
-    assert made_up.bag(verdicts.where("depleted"), "doc_id").keys() == {(200,), (201,), (202,), (203,)}
+    assert made_up.bag(verdicts.where("depleted"), "doc_id").keys() == {*zip(range(200, 204))}
 
 
 def test_cleaning_removes_lines_and_documents_and_passes_other_columns(spark):
