@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from closecast.numerics.logistic import Setting
 from closecast.plans.bars import audits, ingest
 from closecast.plans.features import incremental, refresh, replay
 from closecast.plans.panels import alignment, lags
-from closecast.plans.reports import accuracy, dashboard, forecasts, monitoring, prices
+from closecast.plans.reports import accuracy, dashboard, forecasts, history, monitoring, prices
 from closecast.plans.staged import loads
 from closecast.plans.training import fits, publish, search, selection, train
 from closecast.session import build_session
@@ -21,7 +22,7 @@ from closecast.streaming.runner import Pace
 JOB_MODULES = (
     *(ingest, audits, alignment, lags, replay, refresh, incremental, loads),
     *(search, selection, fits, train, publish),
-    *(prices, forecasts, accuracy, monitoring, dashboard),
+    *(prices, forecasts, accuracy, monitoring, dashboard, history),
     *(bars, staged),
 )
 
@@ -77,11 +78,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input-dir", required=True, help="the folder of the input tables")
         command.add_argument("--result-dir", help="write the result to this new folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            parse = PARSERS.get(option.annotation)
+            kind = (*get_args(option.annotation), option.annotation)[0]
+            parse = PARSERS.get(kind)
+            # The functions' fixed dates make results repeatable, but no real run should assume
+            # them.
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
-                type=parse or (str if option.default is None else option.annotation),
-                default=option.default,
+                type=parse or kind,
+                default={"as_of": date.today(), "cutoff": None}.get(option.name, option.default),
+                required=option.name == "cutoff",
                 help=f"{parse.__doc__ if parse else ''} (default: %(default)s)",
             )
     return parser

@@ -69,7 +69,10 @@ def current_bars(
     Versions collapse before the shuffle, so a symbol that is downloaded all day costs no more to
     move than any other.
     """
-    versions = dated_bars(downloads, start, end)
+    return latest_versions(dated_bars(downloads, start, end))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(BAR_KEY).agg(F.max(version()).alias("bar")).select(*BAR_KEY, "bar.*")
 
 

@@ -15,7 +15,7 @@ from closecast.functions.numeric import finite
 from closecast.operators.lags import by_date
 from closecast.operators.partitioning import attach
 from closecast.operators.scaling import has_all_inputs
-from closecast.settings import LAG_DEPTH, PORTFOLIO
+from closecast.settings import LAG_DEPTH, MEASURE_COLUMNS, PORTFOLIO
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -46,6 +46,24 @@ def complete_rows(replayed: DataFrame) -> DataFrame:
     return replayed.where("complete").select(PORTFOLIO, "trade_date", "target", "features")
 
 
+def with_prices(model_rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every price row with the label and features of its date, or with nulls for those.
+
+    A portfolio's prices come to its model rows as one map, which the calendar bounds. So the join
+    is by portfolio alone, and a stored model table stays where it is.
+    """
+    keys = [PORTFOLIO, "trade_date"]
+    entries = F.collect_list(F.struct("trade_date", F.struct(*MEASURE_COLUMNS)))
+    histories = prices.groupBy(PORTFOLIO).agg(F.map_from_entries(entries).alias("history"))
+    modelled = (
+        model_rows.join(histories.hint("shuffle_hash"), PORTFOLIO)
+        .withColumn("measures", F.col("history")[F.col("trade_date")])
+        .select(*keys, "measures.*", "target", "features")
+    )
+    others = prices.join(model_rows.select(keys), keys, "left_anti")
+    return modelled.unionByName(others, allowMissingColumns=True)
+
+
 def number_rows(rows: DataFrame) -> DataFrame:
     """Insert ``row_no``, which counts each portfolio's rows from 0 in date order."""
     row_no = (F.row_number().over(by_date()) - 1).cast("long").alias("row_no")

@@ -30,26 +30,35 @@ def slot_columns(slot: int) -> list[str]:
 PANEL_COLUMNS = [name for slot in range(len(SLOT_COLUMNS)) for name in slot_columns(slot)]
 
 
-def align(bars: DataFrame, portfolios: DataFrame, key: str = PORTFOLIO) -> DataFrame:
+def align(
+    bars: DataFrame, portfolios: DataFrame, key: str = PORTFOLIO, target_only: bool = False
+) -> DataFrame:
     """The panels of all accepted portfolios, from current bars, partitioned by ``key``.
 
     A bar counts even if its measures are null. If ``portfolios`` has a ``trade_date`` column, each
-    of its rows asks for that date only.
+    of its rows asks for that date only; with an ``as_of`` column, for the dates before that. With
+    ``target_only`` the indices decide on the dates, but their measures are left behind.
 
     The shuffle by ``key`` is the last one that panel rows need: the pivot, the lag windows and the
     joins with saved artifacts all reuse it.
     """
     dates = ["trade_date"] if "trade_date" in portfolios.columns else []
-    wanted = slots(accepted(portfolios), key, *dates)
+    bound = ["as_of"] if "as_of" in portfolios.columns else []
+    wanted = slots(accepted(portfolios), key, *dates, *bound)
     offered = bars.select("symbol", "trade_date", *MEASURE_COLUMNS)
+    rows = join_shared(wanted, offered, ["symbol", *dates], key)
+    if bound:
+        rows = rows.where(F.col("trade_date") < F.col("as_of"))
+    if target_only:
+        is_target = F.col("slot") == TARGET_SLOT
+        rows = rows.withColumns({name: F.when(is_target, F.col(name)) for name in MEASURE_COLUMNS})
     cells = [
         F.expr(f"max({measure}) FILTER (WHERE slot = {slot}) AS {name}")
-        for slot in range(len(SLOT_COLUMNS))
+        for slot in ([TARGET_SLOT] if target_only else range(len(SLOT_COLUMNS)))
         for measure, name in zip(MEASURE_COLUMNS, slot_columns(slot))
     ]
     return (
-        join_shared(wanted, offered, ["symbol", *dates], key)
-        .repartition(key)
+        rows.repartition(key)
         .groupBy(key, "trade_date")
         .agg(F.count("*").alias("bars"), *cells)
         .where(F.col("bars") == len(SLOT_COLUMNS))
@@ -63,6 +72,12 @@ def target_prices(panel: DataFrame) -> DataFrame:
     return panel.select(PORTFOLIO, "trade_date", *measures)
 
 
+def panel_dates(bars: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The keys of the panel rows, found without reading a measure."""
+    attendance = _attendance(bars, accepted(portfolios))
+    return attendance.where(F.col("present") == ALL_SLOTS).drop("present")
+
+
 def lost_dates(bars: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The dates on which some but not all symbols have a bar, with the symbols that lack one."""
     usable = accepted(portfolios)

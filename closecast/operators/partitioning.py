@@ -11,6 +11,9 @@ USERS_PER_SALT = 500
 # Bounds the list of shared values that is broadcast, on a cluster of any size.
 MAX_HOT_VALUES = 100_000
 
+# Bounds a list of values that is written into a filter.
+MAX_LISTED_VALUES = 500
+
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """The configured number of shuffle partitions, but enough to keep every core busy."""
@@ -40,6 +43,18 @@ def from_first_date_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored.where(F.col("trade_date") >= wanted.agg(F.min("trade_date")).scalar())
 
 
+def among(stored: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows whose value in one column is among those of the wanted rows.
+
+    A short list of values becomes a filter, which lets the scan skip files. A longer one is joined.
+    """
+    values = wanted.select(name).distinct()
+    few = [value for (value,) in values.limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(few) > MAX_LISTED_VALUES:
+        return stored.join(values, name, "left_semi")
+    return stored.where(F.col(name).isin(few))
+
+
 def join_shared(
     users: DataFrame, shared: DataFrame, on: list[str], user_key: str, how: str = "inner"
 ) -> DataFrame:

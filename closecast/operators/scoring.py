@@ -58,7 +58,7 @@ def score(scaled: DataFrame, lists: DataFrame, models: DataFrame) -> DataFrame:
 
 def score_stored(model_table: DataFrame, usable: DataFrame) -> DataFrame:
     """The same scores as :func:`score`, from stored feature arrays and :func:`usable_models`."""
-    terms = usable.select(PORTFOLIO, "positions", "coefficients")
+    terms = usable.select(PORTFOLIO, "positions", "coefficients").hint("shuffle_hash")
     term = F.col("coefficients")[F.col("place")] * F.col("features")[F.col("position")]
     totals = (
         model_table.join(terms, PORTFOLIO)

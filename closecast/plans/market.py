@@ -12,6 +12,8 @@ from closecast.operators.partitioning import attach
 from closecast.operators.scoring import score
 from closecast.settings import HISTORY_START, PORTFOLIO
 from closecast.sources.inputs import Inputs
+from closecast.sources.outputs import Outputs
+from closecast.sources.tables import ARTIFACTS
 
 
 class Market(Inputs):
@@ -20,6 +22,12 @@ class Market(Inputs):
     A DataFrame that is assigned to a view takes its place in all views that are used afterwards.
     """
 
+    @classmethod
+    def in_service(cls, input_dir: str | None, outputs: Outputs) -> "Market":
+        """The market with the artifacts published in an output folder, or else with the input's."""
+        published = {table.name: outputs.read(table) for table in ARTIFACTS if outputs.has(table)}
+        return cls(outputs.spark, input_dir, **published)
+
     @cached_property
     def bars(self) -> DataFrame:
         """The current bars from the start of the history on."""
@@ -33,7 +41,7 @@ class Market(Inputs):
     @cached_property
     def prices(self) -> DataFrame:
         """The price table."""
-        return target_prices(self.panel)
+        return target_prices(align(self.bars, self.portfolios, target_only=True))
 
     @cached_property
     def lagged(self) -> DataFrame:

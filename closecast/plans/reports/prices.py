@@ -6,31 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.operators import trailing
-from closecast.operators.bars import current_bars
-from closecast.operators.forecasts import latest_rows
+from closecast.operators.bars import BAR_KEY, current_bars, dated_bars, latest_versions
+from closecast.operators.panel import panel_dates
+from closecast.operators.partitioning import join_shared
+from closecast.operators.portfolios import accepted, slots
 from closecast.plans.market import Market
-from closecast.settings import DEFAULT_AS_OF, TRAILING_DAYS
+from closecast.settings import (
+    DEFAULT_AS_OF,
+    HISTORY_START,
+    MEASURE_COLUMNS,
+    PORTFOLIO,
+    TRAILING_DAYS,
+)
+from closecast.sources.folders import materialize
 
 
 def latest_price_row(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each target's measures on its portfolio's last aligned date, even if they are null."""
-    return latest_rows(Market(spark, input_dir).prices)
+    market = Market(spark, input_dir)
+    dates = panel_dates(market.bars, market.portfolios)
+    targets = market.portfolios.select(PORTFOLIO, F.col("target_symbol").alias("symbol"))
+    last = dates.groupBy(PORTFOLIO).agg(F.max("trade_date").alias("trade_date"))
+    wanted = materialize(last.join(targets, PORTFOLIO))
+    versions = dated_bars(market.daily_bars, HISTORY_START).join(wanted, BAR_KEY, "left_semi")
+    found = join_shared(wanted, latest_versions(versions), BAR_KEY, PORTFOLIO)
+    return found.select(PORTFOLIO, "trade_date", *MEASURE_COLUMNS)
 
 
 def trailing_prices(
     spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, days: int = TRAILING_DAYS
 ) -> DataFrame:
     """The price rows behind the trailing statistics. Only the bars of that window are scanned."""
-    market = Market(spark, input_dir)
-    market.bars = current_bars(market.daily_bars, as_of - timedelta(days), as_of + timedelta(1))
+    market, start = Market(spark, input_dir), max(HISTORY_START, as_of - timedelta(days))
+    market.bars = current_bars(market.daily_bars, start, as_of + timedelta(1))
     return market.prices
 
 
 def trailing_statistics(
     spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, days: int = TRAILING_DAYS
 ) -> DataFrame:
-    """Mean and population deviation of each target's measures in the ``days`` up to ``as_of``."""
-    return trailing.as_of_date(Market(spark, input_dir).prices, F.lit(as_of), days)
+    """Mean and population deviation of each target's measures in the ``days`` up to ``as_of``.
+
+    Measures are read for that window only. A portfolio whose prices all lie outside it has
+    ``n_rows`` 0, which the dates of just the portfolios without a row in the window settle.
+    """
+    market, window = Market(spark, input_dir), trailing_prices(spark, input_dir, as_of, days)
+    active = materialize(window.groupBy(PORTFOLIO).agg(*trailing.figures()))
+    idle = accepted(market.portfolios).join(active, PORTFOLIO, "left_anti")
+    bars = market.bars.join(slots(idle).select("symbol").distinct(), "symbol", "left_semi")
+    empty = panel_dates(bars, idle).groupBy(PORTFOLIO).agg(F.lit(0).alias("n_rows"))
+    return active.unionByName(empty, allowMissingColumns=True)
 
 
 def summary_report(

@@ -1,14 +1,15 @@
 """Folders on any file system that Spark can write to, and the shared scratch space."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BUCKETS_MARKER = "_buckets."
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
@@ -23,6 +24,9 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._files.exists(self._path):
@@ -47,6 +51,10 @@ class Folder:
         if not self._files.createNewFile(self._new_path(self._path, name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def discard(self) -> None:
+        """Remove a folder or marker. Only for those that this very run has made."""
+        self._files.delete(self._path, True)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that every executor can reach. It is removed when the application ends."""
@@ -62,14 +70,49 @@ def staging_folder(spark: SparkSession) -> Iterator[Folder]:
     try:
         yield folder
     finally:
-        folder._files.delete(folder._path, True)
+        folder.discard()
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write to a new path. Feature values never repeat, so no dictionary is attempted for them."""
+    """Write to a new path."""
+    _writer(rows).save(path)
+
+
+def write_bucketed(rows: DataFrame, folder: Folder, key: str) -> None:
+    """Write to a new folder by hash of the key, so that joins on it will not move the rows."""
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with _passing_table_name(rows.sparkSession) as name:
+        _writer(rows).bucketBy(buckets, key).saveAsTable(name, path=folder.absolute_path())
+    folder.create_marker(f"{_BUCKETS_MARKER}{buckets}")
+
+
+def read_bucketed(folder: Folder, schema: str, key: str) -> DataFrame:
+    """Read a Parquet folder, with its partitioning if :func:`write_bucketed` wrote it."""
+    spark, markers = folder.spark, [n for n in folder.names() if n.startswith(_BUCKETS_MARKER)]
+    if not markers:
+        return spark.read.schema(schema).parquet(folder.path)
+    layout = f"CLUSTERED BY ({key}) INTO {int(markers[0].removeprefix(_BUCKETS_MARKER))} BUCKETS"
+    location = folder.absolute_path().replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only from its catalog. A dropped external table keeps its files."""
+    name = f"closecast_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Feature values never repeat, so no dictionary is attempted for them."""
     arrays = [name for name, kind in rows.dtypes if kind == "array<double>"]
     options = {f"parquet.enable.dictionary#{name}.list.element": False for name in arrays}
-    rows.write.options(**options).parquet(path)
+    return rows.write.format("parquet").options(**options)
 
 
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
@@ -95,11 +138,11 @@ def _new_folder(spark: SparkSession) -> Folder:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints, or else one in its warehouse."""
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closecast-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/scratch"

@@ -8,10 +8,13 @@ new numbered subfolder of its table, and counts only once the marker of its comm
     <output>/price_table/00000018-merged/     all changes since the whole table, in one folder
     <output>/_commits/00000018.done
 
-A stopped job leaves folders without a marker, which readers ignore. Nothing is ever deleted. One
-job writes to an output folder at a time.
+A stopped job leaves folders without a marker, which readers ignore. One job writes to an output
+folder at a time. It removes the versions and markers that it wrote itself once it has superseded
+them, so a stream's folder does not grow with its batches. It never removes what another run wrote:
+:meth:`Outputs.superseded_paths` lists that for the owner of the folder.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closecast.sources import folders
 from closecast.sources.folders import Folder, scratch_folder, write_parquet
 
 # To keep reads cheap, this many folders of changes are merged into one. The whole table is written
@@ -27,20 +31,27 @@ from closecast.sources.folders import Folder, scratch_folder, write_parquet
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_SHARE = 0.25
 
+# A superseded version stays for this many further commits, for readers that still have it open.
+READER_ALLOWANCE = 8
+
 _WHOLE, _MERGED, _CHANGES = "all", "merged", "changes"
+_VERSION = re.compile(f"[0-9]{{8}}-({_WHOLE}|{_MERGED}|{_CHANGES})")
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. An upsert replaces all rows that share a value of ``key``.
 
-    Files are sorted by the column ``order``, if any, so that filters on it can skip most of them.
+    Files hold ranges of the expressions in ``order``, so that filters can skip most of them. A
+    ``bucketed`` table is laid out by its first key column instead, and joins on that leave it in
+    place.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    order: str | None = None
+    order: tuple[str, ...] = ()
+    bucketed: bool = False
 
 
 class Outputs:
@@ -51,6 +62,9 @@ class Outputs:
         self.folder = scratch_folder(spark) if folder is None else Folder(spark, folder)
         self._commits = self.folder / "_commits"
         self._open_commit: str | None = None
+        # What this run wrote: each commit's folders, and the commit that superseded each of those.
+        self._written: dict[str, list[str]] = {}
+        self._superseded_by: dict[str, int] = {}
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -61,12 +75,13 @@ class Outputs:
         taken = [int(name.partition(".")[0]) for name in self._commits.names()]
         number = f"{max(taken, default=0) + 1:08d}"
         self._commits.create_marker(f"{number}.started")
-        self._open_commit = number
+        self._open_commit, self._written[number] = number, []
         try:
             yield
             self._commits.create_marker(f"{number}.done")
         finally:
             self._open_commit = None
+        self._expire(number)
 
     def claim(self, job: str) -> None:
         """Reserve the folder for a job that builds on its own earlier runs.
@@ -88,16 +103,23 @@ class Outputs:
         paths = self.current_paths(table.name)
         if not paths:
             return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-        rows = self.spark.read.schema(table.schema).parquet(paths[0])
+        if table.bucketed:
+            rows = folders.read_bucketed(Folder(self.spark, paths[0]), table.schema, table.key[0])
+        else:
+            rows = self.spark.read.schema(table.schema).parquet(paths[0])
         return _apply(table, rows, self._read_changes(table, paths[1:])) if paths[1:] else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return it as read back."""
         rows = rows.select(_columns(table))
         if table.order:
-            rows = rows.sortWithinPartitions(table.order)
+            rows = rows.orderBy(*map(F.expr, table.order))
         with self.commit():
-            write_parquet(rows, self.new_path(table.name))
+            path = self.new_path(table.name)
+            if table.bucketed:
+                folders.write_bucketed(rows, Folder(self.spark, path), table.key[0])
+            else:
+                write_parquet(rows, path)
         return self.read(table)
 
     def upsert(
@@ -122,6 +144,8 @@ class Outputs:
             if len(paths) > MAX_PENDING_UPSERTS:
                 self._merge(table, paths, changes)
             elif paths:
+                if table.order:
+                    changes = changes.sortWithinPartitions(*map(F.expr, table.order))
                 write_parquet(changes, self.new_path(table.name, replaces=False))
             elif initial is None:
                 self.replace(table, changes.where(~F.col("_removed")))
@@ -133,7 +157,7 @@ class Outputs:
         return self._path(name, _WHOLE if replaces else _CHANGES)
 
     def current_paths(self, name: str) -> list[str]:
-        """The folders that make up ``name`` now, oldest first. All others may be archived."""
+        """The folders that make up ``name`` now, oldest first."""
         parent = self.folder / name
         paths, merged = [], False
         for version in reversed(parent.names()):
@@ -145,13 +169,41 @@ class Outputs:
                     break
         return paths
 
+    def superseded_paths(self, name: str) -> list[str]:
+        """The other numbered folders of ``name``. They may be expired while no job is writing."""
+        parent, current = self.folder / name, self.current_paths(name)
+        versions = [f"{parent.path}/{v}" for v in parent.names() if _VERSION.fullmatch(v)]
+        return [path for path in versions if path not in current]
+
+    def _expire(self, newest: str) -> None:
+        own = {path for paths in self._written.values() for path in paths}
+        if len(self._written) > 1:
+            for name in {path.split("/")[-2] for path in self._written[newest]}:
+                for path in own.intersection(self.superseded_paths(name)):
+                    self._superseded_by.setdefault(path, int(newest))
+        horizon = int(newest) - READER_ALLOWANCE
+        expired = {path for path, commit in self._superseded_by.items() if commit <= horizon}
+        for number, paths in list(self._written.items()):
+            for path in expired.intersection(paths):
+                Folder(self.spark, path).discard()
+                paths.remove(path)
+                del self._superseded_by[path]
+            if not paths and number != newest:
+                for marker in ("started", "done"):
+                    (self._commits / f"{number}.{marker}").discard()
+                del self._written[number]
+
     def _counts(self, number: str) -> bool:
         return number == self._open_commit or self._commits.contains(f"{number}.done")
 
     def _path(self, name: str, extent: str) -> str:
         if not self._open_commit:
             raise RuntimeError("Files can be written only inside a commit.")
-        return f"{self.folder.path}/{name}/{self._open_commit}-{extent}"
+        parent, version = self.folder / name, f"{self._open_commit}-{extent}"
+        if parent.contains(version):
+            raise FileExistsError(f"{parent.path}/{version}")
+        self._written[self._open_commit].append(f"{parent.path}/{version}")
+        return f"{parent.path}/{version}"
 
     def _read_changes(self, table: Table, paths: list[str]) -> DataFrame:
         schema = f"{table.schema}, _removed boolean, _commit bigint"

@@ -1,11 +1,14 @@
 """The tables and file sets that jobs keep in their output folders."""
 
+from dataclasses import replace
+
 from closecast.settings import PORTFOLIO, REQUEST
 from closecast.sources.inputs import MEASURE_FIELDS, SCHEMAS
 from closecast.sources.outputs import Table
 
 _BAR = f"symbol string, trade_date date, fetched_at timestamp, bar_id bigint, {MEASURE_FIELDS}"
 _BAR_KEY = ("symbol", "trade_date")
+_BAR_ORDER = ("year(trade_date)", *_BAR_KEY)
 _ROW = "portfolio_id bigint, trade_date date"
 _ROW_KEY = (PORTFOLIO, "trade_date")
 _MODEL_VALUES = "target bigint, features array<double>"
@@ -18,8 +21,8 @@ _MODEL = (
 )
 
 # Bars. The counted table is the same one: a full ingest adds a column that merges do not read.
-CURRENT_BARS = Table("current_bars", _BAR, _BAR_KEY, order="trade_date")
-COUNTED_BARS = Table(CURRENT_BARS.name, f"{_BAR}, versions bigint", _BAR_KEY, order="trade_date")
+CURRENT_BARS = Table("current_bars", _BAR, _BAR_KEY, _BAR_ORDER)
+COUNTED_BARS = Table(CURRENT_BARS.name, f"{_BAR}, versions bigint", _BAR_KEY, _BAR_ORDER)
 BAR_CHANGES = Table("last_bar_changes", f"{_BAR}, action string", _BAR_KEY)
 QUARANTINED_BARS = Table("quarantined_bars", f"{SCHEMAS['daily_bars']}, reason string", ("bar_id",))
 
@@ -28,8 +31,11 @@ REJECTED_PORTFOLIOS = Table(
     "rejected_portfolios", "portfolio_id bigint, symbols array<string>, reason string", (PORTFOLIO,)
 )
 PRICE_TABLE = Table("price_table", f"{_ROW}, {MEASURE_FIELDS}", _ROW_KEY)
-MODEL_TABLE = Table("model_table", f"{_ROW}, {_MODEL_VALUES}", _ROW_KEY)
-NUMBERED_MODEL_TABLE = Table(MODEL_TABLE.name, f"{_ROW}, row_no bigint, {_MODEL_VALUES}", _ROW_KEY)
+MODEL_TABLE = Table("model_table", f"{_ROW}, {_MODEL_VALUES}", _ROW_KEY, bucketed=True)
+NUMBERED_MODEL_TABLE = replace(MODEL_TABLE, schema=f"{_ROW}, row_no bigint, {_MODEL_VALUES}")
+MODEL_COLUMNS = Table(
+    "model_table_columns", "portfolio_id bigint, feature_names array<string>", (PORTFOLIO,)
+)
 MODEL_TABLE_CHANGES = Table(
     "last_model_table_changes", f"{_ROW}, action string, {_MODEL_VALUES}", _ROW_KEY
 )
@@ -50,7 +56,10 @@ QUARANTINED_FILES = Table(
 SERVING_SCALERS = Table("saved_scalers", SCHEMAS["saved_scalers"], (PORTFOLIO,))
 SERVING_MANIFESTS = Table("saved_manifests", SCHEMAS["saved_manifests"], (PORTFOLIO,))
 SERVING_MODELS = Table("saved_models", SCHEMAS["saved_models"], (PORTFOLIO,))
-PUBLICATIONS = Table("publications", "portfolio_id bigint, request_id bigint", (PORTFOLIO,))
+ARTIFACTS = (SERVING_SCALERS, SERVING_MANIFESTS, SERVING_MODELS)
+PUBLICATIONS = Table(
+    "publications", "portfolio_id bigint, request_id bigint, configuration string", (PORTFOLIO,)
+)
 
 # Artifacts fitted per portfolio, or for all of them together.
 FITTED_SCALERS = Table("fitted_scalers", f"portfolio_id bigint, {_SCALER}", (PORTFOLIO,))
@@ -68,6 +77,7 @@ REQUEST_ROWS = Table(
     "request_id bigint, trade_date date, measured boolean, target bigint, "
     "scaled_lags array<double>",
     (REQUEST,),
+    order=(REQUEST,),
 )
 REQUEST_SCALERS = Table("request_scalers", f"request_id bigint, {_SCALER}", (REQUEST,))
 REQUEST_FEATURES = Table(
@@ -77,7 +87,7 @@ REQUEST_FEATURES = Table(
     (REQUEST,),
 )
 REQUEST_MANIFESTS = Table(
-    "request_manifests", "request_id bigint, ordinal int, feature string", (REQUEST,)
+    "request_manifests", "request_id bigint, ordinal int, feature string", (REQUEST,), (REQUEST,)
 )
 REQUEST_MODELS = Table(
     "request_models", f"request_id bigint, status string, kept_features int, {_MODEL}", (REQUEST,)

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -31,6 +31,13 @@ def test_options_are_parsed_by_their_type(job, option, text, expected):
     assert getattr(parsed, option) == expected
 
 
+def test_no_fixed_date_is_assumed():
+    parser = cli.build_parser()
+    assert parser.parse_args(["dashboard_report", "--input-dir", "in"]).as_of == date.today()
+    with pytest.raises(SystemExit):
+        parser.parse_args(["upsert_daily_bars", "--input-dir", "in"])
+
+
 def test_a_malformed_option_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(

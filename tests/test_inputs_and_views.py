@@ -71,7 +71,7 @@ def test_a_portfolios_prices_can_be_queried_by_name(spark, by_hand):
 
 def test_features_can_be_selected_by_name(spark, odd_market):
     market, wanted = Market(spark, odd_market.folder), ["Low_IN_L3", "Open_NY_L1"]
-    table = named.named_model_table(market.model_rows, market.saved_manifests, 1, wanted)
+    table = named.named_model_table(market.model_rows, market.lists, 1, wanted)
     last = table.orderBy("FECHA", ascending=False).first()
     values = {
         row["feature"]: row["value"]

@@ -1,5 +1,6 @@
 """Output folders: commits, upserts and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -64,6 +65,33 @@ def test_a_stopped_commit_changes_no_table(outputs):
     assert (contents(outputs), contents(outputs, RIGHT)) == ([(1, "old"), (2, "later")], [])
 
 
+def test_a_long_run_expires_what_it_superseded_and_nothing_else(outputs, monkeypatch, tmp_path):
+    monkeypatch.setattr(outputs_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(outputs_module, "READER_ALLOWANCE", 2)
+    Outputs(outputs.spark, str(tmp_path)).replace(LEFT, frame(outputs, (0, "earlier run")))
+    outputs.replace(RIGHT, frame(outputs, (0, "written once")))
+    (tmp_path / "left" / "notes.txt").touch()
+    for batch in range(14):
+        still_open = outputs.read(LEFT)
+        outputs.upsert(LEFT, frame(outputs, (batch % 3, str(batch))))
+        assert still_open.count() == min(max(batch, 1), 3)
+        assert len(list(tmp_path.glob("left/0*"))) <= 6
+        assert len(list(tmp_path.glob("_commits/0*"))) <= 14
+
+    assert contents(outputs) == [(0, "12"), (1, "13"), (2, "11")]
+    assert contents(outputs, RIGHT) == [(0, "written once")]
+    assert (tmp_path / "left" / "notes.txt").exists()
+    assert outputs.superseded_paths(LEFT.name)[0] == f"{tmp_path}/left/00000001-all"
+
+
+def test_a_bucketed_table_needs_no_lasting_catalog_entry(spark, tmp_path):
+    outputs, table = Outputs(spark, f"{tmp_path}/it's 100% ñ"), replace(LEFT, bucketed=True)
+    outputs.replace(table, frame(outputs, (1, "a"), (2, "b")))
+    outputs.upsert(table, frame(outputs, (2, "c")))
+    assert contents(outputs, table) == contents(outputs) == [(1, "a"), (2, "c")]
+    assert not spark.catalog.listTables(pattern="closecast*")
+
+
 def test_a_folder_belongs_to_the_job_that_claimed_it(outputs):
     outputs.claim("prices")
     outputs.claim("prices")
@@ -94,6 +122,9 @@ def test_a_cluster_has_to_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     cluster.conf.get.return_value = "hdfs:///shared"
     assert folders._shared_root(cluster) == "hdfs:///shared"
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.conf.get = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}.get
+    assert folders._shared_root(cluster) == "hdfs:///warehouse/scratch"
+    cluster.conf.get = {"spark.sql.warehouse.dir": "file:/home/warehouse"}.get
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders._shared_root(cluster)

@@ -55,9 +55,11 @@ def test_rows_and_files_that_do_not_fit_their_manifest_are_noticed(spark):
     assert sorted(row.portfolio_id for row in misfits.collect()) == [2, 3, 4]
 
     # This file is cut off on purpose, for the test.
-    cut_off = spark.createDataFrame([(1, "FECHA,Target,a\n2024-01")], ["portfolio_id", "csv_text"])
-    with pytest.raises(Exception, match="does not fit"):
-        describe_model_files(cut_off, manifests).collect()
+    for rest in ("2024-01", "2024-01-02,1"):
+        lines = [(1, 0, "FECHA,Target,a"), (1, 1, rest)]
+        cut_off = spark.createDataFrame(lines, ["portfolio_id", "place", "line"])
+        with pytest.raises(Exception, match="does not fit"):
+            describe_model_files(cut_off, manifests).collect()
 
 
 def test_the_dashboard_refuses_a_folder_without_tables(spark, odd_market, tmp_path):
