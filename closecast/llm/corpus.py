@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,17 @@ def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """Rows read from Parquet, in the order in which they were written. Spark reads large files
+    first. Rows that come from anywhere else stay as they are.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        return rows.orderBy(origin["file_path"], origin["row_index"])
+    except AnalysisException:
+        return rows
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Spare the other side of a join its shuffle if this narrow, stored table is short enough."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -67,6 +67,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert results[-2].where("n_chars IS DISTINCT FROM length(text)").isEmpty()
 
 
+def test_sequences_follow_the_order_of_the_stored_mix(spark):
+    ordered = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "repeat('a ', 3000 + id) AS text")
+    for docs in (ordered, corpus.store(ordered.withColumn("_metadata", F.lit(0)))):
+        pieces = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0")
+        assert [row.doc_id for row in pieces.orderBy("sequence_id").collect()] == [*range(40)]
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     made_up.table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
