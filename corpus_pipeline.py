@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and give its pieces with their ids and their places in the sequences."""
-    return queries.with_checksums(packing.pack(docs, ByteLevelTokenizer()))
+    """Tokenise every row and place its pieces in sequences, whose ids follow the training order."""
+    pieces = packing.pack(corpus.in_stored_order(docs), ByteLevelTokenizer())
+    return queries.with_checksums(pieces)
 
 
 STAGES = [
