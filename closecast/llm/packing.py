@@ -24,7 +24,7 @@ TOKENIZING_BYTES = 6 << 20
 POOL_BYTES = 2 << 20
 
 # After so many attempts to level a pool by further cuts, only its number of windows rises.
-CUTTING_ATTEMPTS = 6
+CUTTING_ATTEMPTS = 12
 
 # A sequence's id is its task's number followed by this many bits of its number within the task.
 SEQUENCE_BITS = 32
@@ -127,12 +127,10 @@ def arrange(lengths: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray
             windows += 1
         else:
             # Differencing levels the windows only if it has small pieces. So the longest piece of
-            # an overfull window loses what that has above the average, and more in each new
-            # attempt.
+            # an overfull window loses what that window has above the average.
             by_window = short[np.lexsort((sizes[short], placed))]
             longest = by_window[np.cumsum(np.bincount(placed)) - 1][excess > 0]
             surplus = excess[excess > 0] - int(excess.mean())
-            surplus = np.clip(sizes[longest] // 4, surplus, surplus * (attempts + 1))
             cuts = bounds[longest + 1] - np.minimum(surplus, sizes[longest] - 1)
             bounds, attempts = np.union1d(bounds, cuts), attempts + 1
 
