@@ -2,7 +2,8 @@
 
 Every task merges the nodes that its own links connect, and the links are rewritten in terms of what
 is left. Links are dealt out by both their ends, so a node with very many of them burdens no task.
-Even a long chain shrinks by a constant factor in every pass.
+Even a long chain shrinks by a constant factor in every pass. The last pass is the one whose
+remaining links fit the bound of a single task.
 """
 
 from itertools import count

@@ -59,8 +59,9 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
     * ``base_failed``, ``depleted``: the two reasons for a rejection.
     * ``removed_lines``, ``n_removed_words``: the boilerplate lines, from 0, and their words.
 
-    A text without words fails the base rules. Rows without a host form one host. A document counts
-    once towards a line, however often it repeats the line or is itself repeated.
+    A text without words fails the base rules. Rows without a host form one host. A text counts
+    once towards a line, however often it has the line or is copied. So exact copies do not deplete
+    each other, and deduplication can keep one of them.
     """
     rows = docs.select(*_hosted(host), corpus.doc_id(), corpus.text_bytes())
     with staging_folder(docs.sparkSession) as steps:
@@ -100,11 +101,12 @@ def _hosted(host: str) -> list:
 def _removals(profiles: DataFrame, rules: Rules, steps: Folder) -> DataFrame:
     """The boilerplate of each document that has any."""
     documents = profiles.select(*_HOSTED, "lines").dropDuplicates(_HOSTED)
-    digests = documents.select("host", F.explode(F.array_distinct("lines.digest")).alias("digest"))
+    texts = profiles.dropDuplicates(["text_key", "host"])
+    digests = texts.select("host", F.explode(F.array_distinct("lines.digest")).alias("digest"))
     counts = digests.groupBy("digest", "host").agg(F.count("*").alias("line_docs"))
     repeated = corpus.store(counts.where(F.col("line_docs") > rules.max_line_docs), steps)
 
-    hosts = documents.groupBy("host").agg(F.count("*").alias("host_docs"))
+    hosts = texts.groupBy("host").agg(F.count("*").alias("host_docs"))
     shares = join_shared(repeated, hosts, ["host"], "digest")
     frequent = shares.where(F.col("line_docs") > rules.max_line_share * F.col("host_docs"))
     boilerplate = corpus.store(frequent.select("digest", "host"), steps)

@@ -15,6 +15,7 @@ def rows_with_boilerplate():
         footer = f"Page {n} of the  SITE" if n % 2 else f"page {n} of the site\r"
         rows.append((200 + n, f"{menu}\n\n{made_up.prose(200 + n, 20 + 9 * n)}\n{footer}", "shop"))
         rows.append((300 + n, f"{made_up.prose(300 + n, 60)}\n# <a> | 5% & $*\n \n ", None))
+    rows += [(500 + n, made_up.prose(500, 60), "blog") for n in range(6)]
     return rows + [(400, f"{menu}\n{made_up.prose(400, 10)}\nx\nx\nx ", "blog")] * 5
 
 
@@ -22,9 +23,9 @@ def brute_force(rows):
     def normal(line):
         return re.sub("[0-9]", "0", " ".join(made_up.words(made_up.lower(line))))
 
-    documents = {(doc_id, text or "", host) for doc_id, text, host in rows}
-    hosts, holders = Counter(host for _, _, host in documents), defaultdict(int)
-    for _, text, host in documents:
+    documents = {(text or "", host) for _, text, host in rows}
+    hosts, holders = Counter(host for _, host in documents), defaultdict(int)
+    for text, host in documents:
         for line in set(map(normal, text.split("\n"))) - {""}:
             holders[host, line] += 1
 
