@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm import corpus, exact_dedup, jaccard, mixing, packing, quality, queries
 from closecast.llm.tokens import ByteLevelTokenizer
+from closecast.sources.folders import staging_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
     docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = corpus.store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with staging_folder(spark) as steps:
+        for _, stage in earlier:
+            docs = corpus.store(stage(spark, docs, sf_dir), steps)
+        return corpus.store(last(spark, docs, sf_dir))
