@@ -22,8 +22,8 @@ BLOCK_BYTES = 4096
 # Symbols are sorted in this many independent runs. A name is a run and a rank within it.
 SORT_RUNS = 2**24
 
-# Symbols frequent enough to overload a task are named from a broadcast list of bounded length.
-# A sample finds them. It decides only where a symbol is named, never which symbols are equal.
+# A symbol that is one in so many or more could overload a task, and is named from a broadcast list.
+# A sample finds those. It decides only where a symbol is named, never which symbols are equal.
 MAX_HOT_SYMBOLS = 2048
 HOT_SAMPLE_SHARE = 0.01
 HOT_SAMPLE_COUNT = 3
@@ -118,13 +118,10 @@ def _pairs(names: DataFrame) -> DataFrame:
 
 def _name(symbols: DataFrame, sample: DataFrame) -> DataFrame:
     """Replace ``symbol`` by a positive ``name`` that equal symbols share and no others do."""
-    hot = (
-        sample.groupBy("symbol")
-        .count()
-        .where(F.col("count") >= HOT_SAMPLE_COUNT)
-        .orderBy(F.desc("count"), "symbol")
-        .limit(MAX_HOT_SYMBOLS)
-        .select("symbol", F.row_number().over(Window.orderBy("symbol")).alias("hot_name"))
+    counts = sample.groupBy("symbol").count()
+    fair_share = counts.agg(F.sum("count") / MAX_HOT_SYMBOLS).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(HOT_SAMPLE_COUNT))).select(
+        "symbol", F.row_number().over(Window.orderBy("symbol")).alias("hot_name")
     )
     # A hot symbol has its name already, so its rows travel without it and to any run.
     is_cold = F.col("hot_name").isNull()

@@ -153,17 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sizes = texts.select(*KEY, "doc_id", F.length("body").alias("bytes")).distinct()
     labelled = corpus.store(sizes.join(marked, "doc_id"))
 
-    order = [F.xxhash64(F.lit(training.seed), *KEY), *KEY]
-    before = F.sum("bytes").over(Window.orderBy(*order)) - F.col("bytes")
-    toxic, harmless = (
-        labelled.where(F.col("label") == label)
-        .orderBy(*order)
-        .limit(training.docs_per_label)
-        .withColumn("before", before)
-        .where(F.col("before") < training.bytes_per_label)
-        .select(*KEY, "label")
-        for label in (True, False)
-    )
+    toxic, harmless = (_draw(labelled.where(F.col("label") == v), training) for v in (True, False))
     sample = texts.join(F.broadcast(toxic.union(harmless)), KEY).dropDuplicates(KEY).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in KEY])
     return fit(sample["body"].combine_chunks(), sample["label"].to_numpy(), training)
@@ -201,6 +191,21 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     return classifier
 
 
+def _draw(labelled: DataFrame, training: Training) -> DataFrame:
+    """The documents with the lowest lots. Those that stand no chance are not even sorted."""
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), *KEY), 1) / 2.0**63
+    chance = (2 * training.docs_per_label + 100) / max(labelled.count(), 1)
+    before = F.sum("bytes").over(Window.orderBy(lot, *KEY)) - F.col("bytes")
+    return (
+        labelled.where(lot <= chance)
+        .orderBy(lot, *KEY)
+        .limit(training.docs_per_label)
+        .withColumn("before", before)
+        .where(F.col("before") < training.bytes_per_label)
+        .select(*KEY, "label")
+    )
+
+
 def _table_rows(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - TABLE_BITS).view(np.int64)
 

@@ -40,7 +40,12 @@ _STRETCHES = pa.schema(
 )
 
 
-def write_pages(pages: DataFrame, path: str, captured: datetime | None = None) -> None:
+def write_pages(
+    pages: DataFrame,
+    path: str,
+    captured: datetime | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Of equal payloads of ``MIN_REVISIT_BYTES`` or more, the rows with the smallest id are responses
@@ -64,7 +69,7 @@ def write_pages(pages: DataFrame, path: str, captured: datetime | None = None) -
         shared = corpus.store(firsts.where(F.col("pages") > 1).drop("pages"), steps)
         planned = rows.join(corpus.broadcast_if_small(shared), "digest", "left")
         members = planned.mapInArrow(encode, "member binary").select(F.col("member").cast("string"))
-        members.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, "none", lineSep="\0")
+        members.write.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
 
 
 def read_archives(

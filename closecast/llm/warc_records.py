@@ -54,7 +54,8 @@ def salvage(file: BinaryIO, size: int) -> Iterator[Stretch]:
 
     After a failed check the search goes on from the next byte, for the next gzip member or version
     line that passes all checks. So a wrong length cannot swallow the records after it. Records may
-    be plain or compressed; those that share a member share its extent.
+    be plain or compressed; those that share a member share its extent. Only one member or record
+    is in memory at a time.
     """
     at, gap = 0, None
     while at < size:
