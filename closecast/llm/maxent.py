@@ -76,16 +76,15 @@ class Predictor:
 
         A row's step shrinks with its uses, so frequent features settle while rare ones still move.
         """
-        rows = self.shape.rows(outputs, bounds)
+        rows, scratch = self.shape.rows(outputs, bounds), np.empty(len(uses), np.int32)
         for start in range(0, len(outputs), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
             odds, totals, observed = self._odds(rows[..., batch], outputs[batch])
             ascent = odds / -totals[:, None]
             ascent.ravel()[observed] += 1
             for used in rows[..., batch].reshape(len(rows), -1):
-                touched, place = batches.factorize(used)
-                steps = _row_sums(ascent, place, len(touched))
-                uses[touched] += np.bincount(place)
+                touched, counts, steps = _sums_by_row(ascent, used, scratch)
+                uses[touched] += counts
                 steps *= (rate / (1 + rate * uses[touched] / 8))[:, None]
                 self.weights[touched] = steps + self.weights.take(touched, axis=0)
 
@@ -101,10 +100,16 @@ class Predictor:
         return odds, odds @ np.ones(width, np.float32), observed
 
 
-def _row_sums(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    """Add up the rows of each group. As complex numbers, two columns are added in one step."""
-    pairs = rows.view(np.complex64)
-    sums = np.zeros((count, pairs.shape[1]), np.complex64)
-    cells = np.arange(sums.size).reshape(sums.shape).take(groups, axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
-    return sums.view(np.float32)
+def _sums_by_row(ascent: np.ndarray, used: np.ndarray, scratch: np.ndarray) -> tuple:
+    """The distinct rows that were used, how often each was, and the sum of its gradients."""
+    places = np.arange(len(used))
+    scratch[used] = places
+    is_chosen = scratch[used] == places
+    touched, others = used[is_chosen], np.flatnonzero(~is_chosen)
+    scratch[touched] = places[: len(touched)]
+    sums, groups = ascent.compress(is_chosen, axis=0), scratch[used[others]]
+    # As complex numbers, two columns are added in one step.
+    pairs, added = sums.view(np.complex64), ascent.take(others, axis=0).view(np.complex64)
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(groups, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), added.ravel())
+    return touched, np.bincount(groups, minlength=len(touched)) + 1, sums
