@@ -3,8 +3,9 @@
 A text's tokens are its words, with A to Z in lower case, and one end token. All tokens are counted
 exactly, by their 64-bit hashes, in a table that stays distributed. The most frequent ones are
 outputs of the model by themselves. Any other shares an output with the tokens that begin like it,
-and gets its part of that output's probability by its count. So every text has a true probability,
-although the model's size is fixed.
+and gets its part of that output's probability by its count. Tokens that training never saw count as
+one, whose probability is its smoothed frequency after any history. So every text has a probability
+that can be compared with that by counts alone, although the model's size is fixed.
 
 Training passes over all texts in a few steps. In each, the tasks run gradient descent on their own
 share from the same broadcast weights, and Spark averages what they changed.
@@ -71,7 +72,7 @@ def train(
 ) -> LanguageModel:
     """Learn from every row's whole text. A repeated row counts as often as it occurs.
 
-    Without rows, the model finds all outputs equally likely. The counts are exact; the weights vary
+    Without rows, every token is unseen and every score is 0. The counts are exact; the weights vary
     a little with the order and the partitioning of the rows.
     """
     texts = docs.select(corpus.doc_id(), corpus.text_bytes())
@@ -162,7 +163,7 @@ def _count_tokens(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _lexicon(counts: DataFrame, outputs: int) -> Lexicon:
-    """Half the outputs go to single tokens. The others share the mass of the unseen token."""
+    """Half the outputs go to single tokens. The others have some mass even if unused."""
     top = counts.orderBy(F.desc("count"), "hash").limit(outputs // 2).toArrow()
     hashes, shared = top["hash"].to_numpy(), outputs - top.num_rows
     masses = np.append(top["count"].to_numpy() + SMOOTHING, np.full(shared, SMOOTHING / shared))
@@ -227,21 +228,22 @@ def _scores(
 ) -> pa.Table:
     order = np.argsort(known["hash"])
     hashes, totals, results = known["hash"][order], known["count"][order], []
+    log_known = np.log10(1 - SMOOTHING / total_mass) if len(known) else 0.0
     for part in batches.slices([rows]):
         tokens = _Tokens(part)
         counts = batches.look_up(hashes, totals, tokens.hashes, 0)
         log_masses, outputs = np.log10(counts + SMOOTHING), tokens.outputs(lexicon)
         base = log_masses[tokens.place] - np.log10(total_mass)
 
-        log_masses[counts == 0] -= np.log10(len(lexicon.masses) - len(lexicon.frequent))
-        within = log_masses[tokens.place] - np.log10(lexicon.masses)[outputs]
+        is_known = (counts > 0)[tokens.place]
+        within = log_masses[tokens.place] - np.log10(lexicon.masses)[outputs] + log_known
         modelled = within + predictor.log_probabilities(outputs, tokens.bounds) / np.log(10)
         columns = {
             **{name: part[name] for name in (*KEY, "doc_id")},
             "n_tokens": np.diff(tokens.bounds),
-            "n_known": batches.sums((counts > 0)[tokens.place], tokens.bounds),
+            "n_known": batches.sums(is_known, tokens.bounds),
             "base_score": batches.sums(base, tokens.bounds),
-            "score": batches.sums(modelled, tokens.bounds),
+            "score": batches.sums(np.where(is_known, modelled, base), tokens.bounds),
         }
         results.append(pa.table(columns))
     return pa.concat_tables(results)

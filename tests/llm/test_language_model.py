@@ -71,5 +71,4 @@ def test_empty_tables(spark):
     model = language_model.train(made_up.table(spark, []), SMALL, steps=1)
     assert not language_model.score(made_up.table(spark, []), model).collect()
     (row,) = language_model.score(made_up.table(spark, [(1, None, "s")]), model).collect()
-    assert (row.n_tokens, row.n_known, row.base_score) == (1, 0, 0)
-    assert row.score == pytest.approx(math.log10(1 / 64))
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (1, 0, 0, 0)
