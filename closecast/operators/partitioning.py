@@ -56,24 +56,29 @@ def among(stored: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
 
 
 def join_shared(
-    users: DataFrame, shared: DataFrame, on: list[str], user_key: str, how: str = "inner"
+    users: DataFrame,
+    shared: DataFrame,
+    on: list[str],
+    user_key: str,
+    how: str = "inner",
+    users_per_salt: int = USERS_PER_SALT,
 ) -> DataFrame:
     """An inner or left join in which one value of ``on[0]`` may have most of the users.
 
     A popular index belongs to most portfolios, and a plain join would hand its history to all of
     them in one task. Here the users of a popular value are dealt out by ``user_key`` and its
-    shared rows are copied to each share.
+    shared rows are copied to each share. The fewer those are, the lower ``users_per_salt`` can be.
 
     Only the most used values are split, as many as there are tasks. Any other value has at most
     one task's fair share of the users and is joined whole.
     """
     value = on[0]
     tasks = min(task_count(users.sparkSession), MAX_HOT_VALUES)
-    pieces = F.least(F.ceil(F.col("count") / USERS_PER_SALT), F.lit(4 * tasks))
+    pieces = F.least(F.ceil(F.col("count") / users_per_salt), F.lit(4 * tasks))
     hot = (
         users.groupBy(value)
         .count()
-        .where(F.col("count") > USERS_PER_SALT)
+        .where(F.col("count") > users_per_salt)
         .orderBy(F.desc("count"), value)
         .limit(tasks)
         .select(value, pieces.alias("_salts"))
