@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm import batches, corpus
+from closecast.numerics.components import least_connected
 from closecast.sources.folders import Folder
 
 LINKS_PER_TASK = 500_000
@@ -61,18 +62,9 @@ def _merge(links: DataFrame, tasks: int, turn: int) -> DataFrame:
         ends = np.concatenate([share["a"].to_numpy(), share["b"].to_numpy()])
         drawn = batches.mix(batches.mix(ends.view(np.uint64)) + np.uint64(turn)).view(np.int64)
         draws, first, places = np.unique(drawn, return_index=True, return_inverse=True)
-        roots = _least_connected(len(draws), *places.reshape(2, -1))
+        roots = least_connected(len(draws), *places.reshape(2, -1))
         return pa.table({"node": ends[first], "label": ends[first][roots], "draw": draws[roots]})
 
     shares = links.withColumn("share", F.pmod(F.xxhash64("a", "b", F.lit(turn)), F.lit(tasks)))
     offers = shares.groupBy("share").applyInArrow(merge, "node long, label long, draw long")
     return offers.groupBy("node").agg(F.min_by("label", "draw").alias("label"))
-
-
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    roots = np.arange(size)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
