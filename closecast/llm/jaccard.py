@@ -27,7 +27,7 @@ from closecast.llm import batches, corpus, shingles
 from closecast.llm.components import label_components, relabel
 from closecast.llm.corpus import KEY, KEY_FIELDS
 from closecast.llm.shingles import Similarity
-from closecast.operators.partitioning import join_shared, spread
+from closecast.operators.partitioning import join_shared, spread, task_count
 from closecast.sources.folders import Folder, scratch_folder, staging_folder
 
 # The most frequent shingles go last in the order. Their list is broadcast, so it is bounded. Any
@@ -39,6 +39,9 @@ COUNTING_BYTES = 8 << 20
 TILE_NODES = 1024
 TILE_SHINGLES = 1 << 20
 
+# A group is spread over all tasks as far as each gets this many of its members.
+MIN_SHARE_NODES = 32
+
 _GROUP = ["leader", "band"]
 _TILE = [*_GROUP, "low", "high"]
 _TILE_FIELDS = (
@@ -80,7 +83,7 @@ def near_duplicate_classes(
             F.min(candidate).alias("first"), F.count("*").alias("component_size")
         )
         return corpus.store(
-            join_shared(rows, classes, ["label"], "doc_rank").select(
+            _look_up(rows, classes, ["label"], "doc_rank").select(
                 *KEY,
                 "doc_id",
                 "n_shingles",
@@ -127,7 +130,7 @@ class _Join:
         node = F.monotonically_increasing_id().alias("node")
         self.nodes = corpus.store(firsts.select("digest", "first.*", node), steps)
         rows = signatures.select("digest", *KEY, "doc_id", F.col("size").alias("n_shingles"))
-        self.rows = join_shared(rows, self.nodes.drop(*KEY), ["digest"], "doc_rank").drop("digest")
+        self.rows = _look_up(rows, self.nodes.drop(*KEY), ["digest"], "doc_rank").drop("digest")
         self.signatures = signatures.join(self.nodes.drop("digest"), KEY)
         self.members = corpus.store(self._members(), steps)
 
@@ -194,17 +197,23 @@ class _Join:
         leaders = frequent.groupBy("shingle", "band").agg(
             F.min(F.struct("place", "node"))["node"].alias("leader")
         )
-        led = rare.unionByName(join_shared(frequent, leaders, ["shingle", "band"], "node"))
+        led = rare.unionByName(_look_up(frequent, leaders, ["shingle", "band"], "node"))
         return led.where(F.col("node") != F.col("leader")).select(*_GROUP, "node").distinct()
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal probes and others into blocks. A tile pairs a block of probes with any block."""
+        """Deal probes and others into blocks. A tile pairs a block of probes with any block.
+
+        Every further block of others costs a copy of the probes. So a group with few probes is cut
+        finer than the size of a tile demands, until it has a block for every task.
+        """
         side = F.least(F.lit(self.tile_nodes), F.ceil(TILE_SHINGLES / F.pow(2, "band")))
         probes, others = F.count_if("probe"), F.count_if(~F.col("probe"))
+        affordable = F.floor(others / F.greatest(probes, F.lit(MIN_SHARE_NODES)))
+        shares = F.least(affordable, F.lit(task_count(members.sparkSession)))
         groups = members.groupBy(*_GROUP).agg(
             probes.alias("probes"),
             F.ceil(probes / side).alias("probe_blocks"),
-            F.ceil(others / side).alias("other_blocks"),
+            F.greatest(F.ceil(others / side), shares).alias("other_blocks"),
             (F.min("label") < F.max("label")).alias("mixed"),
         )
         unsettled = groups.where(F.col("mixed") & (F.col("probes") > 0))
@@ -214,7 +223,7 @@ class _Join:
         )
         partners = probe_blocks + F.when(probe, F.col("other_blocks")).otherwise(0)
         return (
-            join_shared(members, unsettled, _GROUP, "node")
+            _look_up(members, unsettled, _GROUP, "node")
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .where((F.col("block") != F.col("partner")) | (F.col("probes") > 1))
@@ -236,6 +245,11 @@ class _Join:
         return texts.dropDuplicates(["node"]).mapInArrow(load, "node long, shingles binary")
 
 
+def _look_up(rows: DataFrame, table: DataFrame, on: list[str], row_key: str) -> DataFrame:
+    """Join a table with one row per key. Its copies are cheap, so popular keys are split finely."""
+    return join_shared(rows, table, on, row_key, users_per_salt=MIN_SHARE_NODES)
+
+
 def _signatures(
     rows: pa.RecordBatch, similarity: Similarity, frequent: np.ndarray, levels: np.ndarray
 ) -> pa.RecordBatch:
