@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from closecast.llm import batches, corpus
 from closecast.numerics.components import least_connected
+from closecast.operators.partitioning import task_count
 from closecast.sources.folders import Folder
 
 LINKS_PER_TASK = 500_000
 
+# The first pass uses all tasks as far as each gets this many links. Fewer are not worth a pass.
+MIN_SHARE_LINKS = 10_000
+
 
 def label_components(
     links: DataFrame, folder: Folder | None = None, links_per_task: int = LINKS_PER_TASK
@@ -32,13 +36,13 @@ def label_components(
         remaining = links.count()
         tasks = max(-(-remaining // links_per_task), 1)
         if labels is None:
-            tasks = corpus.group_count(links, remaining, links_per_task)
+            tasks = max(tasks, min(remaining // MIN_SHARE_LINKS, task_count(links.sparkSession)))
         merged = corpus.store(_merge(links, tasks, turn), folder)
         if labels is not None:
             labels = corpus.store(relabel(labels, "label", merged), folder)
         else:
             labels = merged
-        if tasks == 1 or not remaining:
+        if tasks == 1:
             return labels
         links = corpus.store(_simple(relabel(relabel(links, "a", merged), "b", merged)), folder)
 
@@ -67,4 +71,6 @@ def _merge(links: DataFrame, tasks: int, turn: int) -> DataFrame:
 
     shares = links.withColumn("share", F.pmod(F.xxhash64("a", "b", F.lit(turn)), F.lit(tasks)))
     offers = shares.groupBy("share").applyInArrow(merge, "node long, label long, draw long")
+    if tasks == 1:
+        return offers.drop("draw")
     return offers.groupBy("node").agg(F.min_by("label", "draw").alias("label"))
