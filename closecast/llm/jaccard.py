@@ -151,7 +151,8 @@ class _Join:
         def verify(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_verify(rows, similarity, exhaustive) for rows in _whole_tiles(parts))
 
-        bitmaps = self.signatures.select("node", "size", F.inline("bands")).distinct()
+        banded = self.signatures.select("node", "size", F.inline("bands"))
+        bitmaps = banded.dropDuplicates(["node", "band"])
         tiles = self._tiles(corpus.store(members, self.steps)).join(bitmaps, ["node", "band"])
         tiles = tiles.select(*_TILE, "block", "node", "label", "size", "bitmap")
         survivors = corpus.store(_by_tile(tiles).mapInArrow(screen, _TILE_FIELDS), self.steps)
