@@ -153,7 +153,8 @@ class _Join:
 
         banded = self.signatures.select("node", "size", F.inline("bands"))
         bitmaps = banded.dropDuplicates(["node", "band"])
-        tiles = self._tiles(corpus.store(members, self.steps)).join(bitmaps, ["node", "band"])
+        dealt = deal_tiles(corpus.store(members, self.steps), self.tile_nodes)
+        tiles = dealt.join(bitmaps, ["node", "band"])
         tiles = tiles.select(*_TILE, "block", "node", "label", "size", "bitmap")
         survivors = corpus.store(_by_tile(tiles).mapInArrow(screen, _TILE_FIELDS), self.steps)
         loaded = survivors.join(self._sets(survivors.select("node").distinct()), "node")
@@ -201,37 +202,6 @@ class _Join:
         led = rare.unionByName(_look_up(frequent, leaders, ["shingle", "band"], "node"))
         return led.where(F.col("node") != F.col("leader")).select(*_GROUP, "node").distinct()
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal probes and others into blocks. A tile pairs a block of probes with any block.
-
-        Every further block of others costs a copy of the probes. So a group with few probes is cut
-        finer than the size of a tile demands, until it has a block for every task.
-        """
-        side = F.least(F.lit(self.tile_nodes), F.ceil(TILE_SHINGLES / F.pow(2, "band")))
-        probes, others = F.count_if("probe"), F.count_if(~F.col("probe"))
-        affordable = F.floor(others / F.greatest(probes, F.lit(MIN_SHARE_NODES)))
-        shares = F.least(affordable, F.lit(task_count(members.sparkSession)))
-        groups = members.groupBy(*_GROUP).agg(
-            probes.alias("probes"),
-            F.ceil(probes / side).alias("probe_blocks"),
-            F.greatest(F.ceil(others / side), shares).alias("other_blocks"),
-            (F.min("label") < F.max("label")).alias("mixed"),
-        )
-        unsettled = groups.where(F.col("mixed") & (F.col("probes") > 0))
-        probe, probe_blocks, draw = F.col("probe"), F.col("probe_blocks"), F.xxhash64("node")
-        block = F.when(probe, F.pmod(draw, probe_blocks)).otherwise(
-            probe_blocks + F.pmod(draw, "other_blocks")
-        )
-        partners = probe_blocks + F.when(probe, F.col("other_blocks")).otherwise(0)
-        return (
-            _look_up(members, unsettled, _GROUP, "node")
-            .withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .where((F.col("block") != F.col("partner")) | (F.col("probes") > 1))
-            .withColumn("low", F.least("block", "partner"))
-            .withColumn("high", F.greatest("block", "partner"))
-        )
-
     def _sets(self, nodes: DataFrame) -> DataFrame:
         """The sorted shingles of some nodes. They outweigh the text, so they are made on demand."""
         similarity = self.similarity
@@ -246,6 +216,50 @@ class _Join:
         return texts.dropDuplicates(["node"]).mapInArrow(load, "node long, shingles binary")
 
 
+def deal_tiles(members: DataFrame, tile_nodes: int = TILE_NODES) -> DataFrame:
+    """Copy stored members ``(leader, band, node, label, probe)`` to their tiles ``(low, high)``.
+
+    The probes and the others of a group are dealt into blocks, and a tile pairs a ``block`` of
+    probes with any block. Groups without a probe or with a single label get no tile.
+
+    Finer blocks cost more copies, so they are cut only where tasks would else be idle. A block of
+    probes holds no more than a task's share of all probes. The others are cut into blocks as small
+    as their group's blocks of probes, until there is one for every task.
+    """
+    tasks = task_count(members.sparkSession)
+    fair_share = max(members.where("probe").count() // tasks, MIN_SHARE_NODES)
+    side = F.least(F.lit(tile_nodes), F.ceil(TILE_SHINGLES / F.pow(2, "band")))
+    probe, probes, others = F.col("probe"), F.col("probes"), F.col("others")
+    probe_blocks, other_blocks = F.col("probe_blocks"), F.col("other_blocks")
+
+    groups = members.groupBy(*_GROUP).agg(
+        F.count_if(probe).alias("probes"),
+        F.count_if(~probe).alias("others"),
+        (F.min("label") < F.max("label")).alias("mixed"),
+    )
+    affordable = F.floor(others / F.greatest(probes / probe_blocks, F.lit(MIN_SHARE_NODES)))
+    shares = F.least(affordable, F.lit(tasks))
+    unsettled = (
+        groups.where(F.col("mixed") & (probes > 0))
+        .withColumn("probe_blocks", F.ceil(probes / F.least(side, F.lit(fair_share))))
+        .withColumn("other_blocks", F.greatest(F.ceil(others / side), shares))
+    )
+
+    draw = F.xxhash64("node")
+    block = F.when(probe, F.pmod(draw, probe_blocks)).otherwise(
+        probe_blocks + F.pmod(draw, other_blocks)
+    )
+    partners = probe_blocks + F.when(probe, other_blocks).otherwise(0)
+    return (
+        _look_up(members, unsettled, _GROUP, "node")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where((F.col("block") != F.col("partner")) | (probes > 1))
+        .withColumn("low", F.least("block", "partner"))
+        .withColumn("high", F.greatest("block", "partner"))
+    )
+
+
 def _look_up(rows: DataFrame, table: DataFrame, on: list[str], row_key: str) -> DataFrame:
     """Join a table with one row per key. Its copies are cheap, so popular keys are split finely."""
     return join_shared(rows, table, on, row_key, users_per_salt=MIN_SHARE_NODES)

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -94,6 +94,23 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     assert made_up.bag(left, "doc_id") == Counter([(1,), (2,), (7,), (8,)])
 
 
+@pytest.mark.parametrize("probes", [1, 200, 600])
+def test_a_lone_group_is_spread_and_each_probe_meets_every_member_once(spark, monkeypatch, probes):
+    monkeypatch.setattr(jaccard, "task_count", lambda _: 16)
+    rows = [(0, 5, node, node, node < probes) for node in range(600)]
+    schema = "leader long, band int, node long, label long, probe boolean"
+    tiles = defaultdict(lambda: defaultdict(list))
+    for row in jaccard.deal_tiles(spark.createDataFrame(rows, schema)).collect():
+        tiles[row.low, row.high][row.block].append(row.node)
+
+    met = Counter()
+    for (low, high), blocks in tiles.items():
+        assert sum(map(len, blocks.values())) < len(rows) / 4
+        pairs = combinations(blocks[low], 2) if low == high else product(blocks[low], blocks[high])
+        met.update(tuple(sorted(pair)) for pair in pairs)
+    assert met == Counter(pair for pair in combinations(range(600), 2) if pair[0] < probes)
+
+
 def test_an_empty_table(spark):
     assert not classes_of(spark, [])
 
