@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm import batches, corpus, exchange, suffix_array
 from closecast.llm.corpus import KEY, KEY_FIELDS
+from closecast.operators.partitioning import task_count
 from closecast.sources.folders import staging_folder
 
 MIN_LENGTH = 50
@@ -33,6 +34,10 @@ MIN_LENGTH = 50
 PIECE_WINDOWS = 8192
 SHARD_BYTES = 512 << 10
 
+# Few passages are cut finer, so that every task gets some shards, as far as each has this size.
+SHARDS_PER_TASK = 2
+MIN_SHARE_BYTES = 64 << 10
+
 _CACHE_BYTES = 128 << 10
 
 _SIGHTING = np.dtype([("hash", "u8"), ("label", "i4"), ("shared", "?")])
@@ -59,7 +64,7 @@ def remove_repeats(
     with staging_folder(docs.sparkSession) as steps:
         passages = corpus.store(_shared_passages(docs, min_length), steps)
         sizes = passages.groupBy("owner").agg(F.sum(F.length("body")).alias("bytes"))
-        shards = _shards(passages, corpus.store(sizes, steps), shard_bytes)
+        shards = deal_shards(passages, corpus.store(sizes, steps), shard_bytes)
         found = _repeated_ranges(shards, min_length).groupBy(*KEY)
         ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
         removals = corpus.store(found.agg(ranges))
@@ -69,6 +74,20 @@ def remove_repeats(
     return marked.mapInArrow(lambda parts: map(_cut_out, batches.slices(parts)), _RESULT_FIELDS)
 
 
+def deal_shards(passages: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
+    """Number each passage's shard as ``chunk``. The shards of a split owner are negative."""
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    fair_share = total // (SHARDS_PER_TASK * task_count(sizes.sparkSession))
+    shard_bytes = min(shard_bytes, max(fair_share, MIN_SHARE_BYTES))
+    split = sizes.where(F.col("bytes") > shard_bytes)
+    salt = F.pmod(F.xxhash64(*KEY, "offset"), F.ceil(F.col("bytes") / shard_bytes))
+    own = -1 - F.shiftleft(F.col("owner").cast("long"), 32) - salt
+    common = F.pmod(F.xxhash64("owner"), F.lit(corpus.group_count(sizes, total, shard_bytes)))
+    return passages.join(corpus.broadcast_if_small(split), "owner", "left").select(
+        *KEY, "offset", "body", F.coalesce(own, common).alias("chunk")
+    )
+
+
 def _shared_passages(docs: DataFrame, length: int) -> DataFrame:
     distinct = exchange.DistinctTexts(docs)
     offsets = F.sequence(F.lit(0), F.length("body") - length, F.lit(PIECE_WINDOWS))
@@ -155,18 +174,6 @@ def _passages(pieces: pa.Table, shared: np.ndarray, labels: np.ndarray, length:
     )
 
 
-def _shards(passages: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
-    """Number each passage's shard as ``chunk``. The shards of a split owner are negative."""
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    split = sizes.where(F.col("bytes") > shard_bytes)
-    salt = F.pmod(F.xxhash64(*KEY, "offset"), F.ceil(F.col("bytes") / shard_bytes))
-    own = -1 - F.shiftleft(F.col("owner").cast("long"), 32) - salt
-    common = F.pmod(F.xxhash64("owner"), F.lit(corpus.group_count(sizes, total, shard_bytes)))
-    return passages.join(corpus.broadcast_if_small(split), "owner", "left").select(
-        *KEY, "offset", "body", F.coalesce(own, common).alias("chunk")
-    )
-
-
 class _Windows:
     """The windows of a shard's passages in sorted order, and the groups of equal ones."""
 

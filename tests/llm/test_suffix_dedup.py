@@ -65,6 +65,16 @@ def test_a_passage_of_most_documents_is_split_over_shards_and_still_stays_once(s
     assert [doc_id for doc_id, _, _, kept in result if notice.encode() in kept] == [min(ids)]
 
 
+def test_an_owner_above_a_tasks_share_is_split_even_if_it_would_fit_a_shard(spark):
+    columns = "id AS doc_rank", "0L AS text_key", "0L AS offset", "binary(space(100)) AS body"
+    passages = spark.range(12_000).selectExpr("int(if(id < 4000, 0, id)) AS owner", *columns)
+    sizes = passages.groupBy("owner").count().selectExpr("owner", "100 * count AS bytes")
+    rows = suffix_dedup.deal_shards(passages, sizes, suffix_dedup.SHARD_BYTES).collect()
+    assert sorted(row.doc_rank for row in rows) == [*range(12_000)]
+    assert all((row.chunk < 0) == (row.doc_rank < 4000) for row in rows)
+    assert max(Counter(row.chunk for row in rows).values()) < 1000
+
+
 def test_matches_do_not_cross_documents(spark):
     text = made_up.prose(0, 30).encode("ascii", "ignore").decode()[:80]
     rows = [(1, text[:40], "s"), (2, text[40:], "s"), (3, text, "s"), (4, text[:49], "s")]
