@@ -2,11 +2,12 @@
 
 A *unit* is a line or paragraph, compared without regard to white space or the case of A to Z. The
 units' 64-bit digests are grouped over the whole corpus. Of equal units the earliest stays: the one
-in the document with the smallest id, and there the first. The others are repeats.
+in the document with the smallest id, and there the first. The others are removed, however short.
 
-Copied passages often sit in the middle of a long line. So long units are wrapped into shorter ones,
+Copied passages often sit in the middle of a long line. So units are also wrapped into *fragments*,
 at words chosen by their content (winnowing; Schleimer, Wilkerson and Aiken, 2003). A passage is
-then cut alike wherever it stands, apart from fewer than ``wrap_words`` words at each end.
+then cut alike wherever it stands, apart from fewer than ``wrap_words`` words at each end. A fragment
+can be a single word, so within a new unit only long runs of repeated fragments are removed.
 """
 
 from dataclasses import dataclass
@@ -33,10 +34,10 @@ _RESULT_FIELDS = (
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are cut, and how long a run of repeats has to be for its removal.
+    """How texts are cut, and how long a run of repeated fragments has to be for its removal.
 
-    ``wrap_words=None`` leaves long units whole, and ``min_run_words=1`` removes every repeat. The
-    defaults spare stock phrases, and catch every repeated passage of 48 words or more.
+    A unit that repeats as a whole always goes. ``wrap_words=None`` leaves long units whole. The
+    defaults spare stock phrases inside a line, and catch every repeated passage from 48 words on.
     """
 
     kind: str = "line"
@@ -47,9 +48,12 @@ class Units:
         if self.kind not in _LINE_FEEDS:
             raise ValueError(f"A unit is one of {sorted(_LINE_FEEDS)}, not {self.kind!r}.")
 
-    def cut(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of the units among the words, and their digests."""
-        hashes, bounds = words.lower_case_hashes(), words.line_bounds(_LINE_FEEDS[self.kind])
+    def cut(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bounds of the units and of the fragments among the words, and the digests of both,
+        in that order. A short unit is its own only fragment, but under another digest.
+        """
+        hashes, whole = words.lower_case_hashes(), words.line_bounds(_LINE_FEEDS[self.kind])
+        bounds = whole
         if self.wrap_words:
             tagged = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
             least = batches.sliding_minima(tagged, self.wrap_words)
@@ -58,12 +62,13 @@ class Units:
             first = np.zeros(len(hashes) + 1, bool)
             first[bounds] = first[least[within_line] & 0xFFFFFFFF] = True
             bounds = np.flatnonzero(first)
-        return bounds, batches.sequence_hashes(hashes, bounds)
+        digests = ~batches.sequence_hashes(hashes, whole), batches.sequence_hashes(hashes, bounds)
+        return whole, bounds, np.concatenate(digests)
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Per input row: ``doc_id``, ``n_units``, ``n_removed_units``, ``n_removed_bytes``, the
-    ``removed_spans`` and the remaining ``text``.
+    ``removed_spans`` and the remaining ``text``. A wrapped unit counts once per fragment.
 
     Spans are half-open byte ranges of the original text in UTF-8. Each takes the white space on one
     of its sides along, and no other byte changes. A text without words has no units and stays as it
@@ -95,12 +100,12 @@ def _in_rank_order(rows: pa.Table) -> list[pa.Table]:
 
 
 def _earliest(rows: pa.Table, units: Units) -> np.ndarray:
-    """The first occurrence of each of a chunk's distinct units."""
+    """The first occurrence of each of a chunk's distinct units and fragments."""
     found = []
     for part in _in_rank_order(rows):
         words = Words.of(part["body"])
-        bounds, digests = units.cut(words)
-        doc = batches.owners(np.searchsorted(bounds, words.bounds))
+        *cuts, digests = units.cut(words)
+        doc = np.concatenate([batches.owners(np.searchsorted(cut, words.bounds)) for cut in cuts])
         keys = [part[name].to_numpy()[doc] for name in KEY]
         found.append(np.rec.fromarrays([digests, *keys], dtype=_OCCURRENCE))
     occurrences = np.concatenate(found)
@@ -121,7 +126,7 @@ def _beaten(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _remove(rows: pa.Table, beaten: np.ndarray, units: Units) -> pa.Table:
     parts = _in_rank_order(rows)
     texts = [Words.of(part["body"]) for part in parts]
-    bounds, digests = zip(*map(units.cut, texts))
+    whole, bounds, digests = zip(*map(units.cut, texts))
 
     # With the beaten digests in front, every later appearance of a digest is a repeat.
     in_order = [beaten, *digests]
@@ -129,17 +134,28 @@ def _remove(rows: pa.Table, beaten: np.ndarray, units: Units) -> pa.Table:
     repeated[np.unique(np.concatenate(in_order), return_index=True)[1]] = False
     by_part = np.split(repeated, np.cumsum([len(hashes) for hashes in in_order]))[1:-1]
     return pa.concat_tables(
-        _cut_out(*part, units.min_run_words) for part in zip(parts, texts, bounds, by_part)
+        _cut_out(*part, units.min_run_words) for part in zip(parts, texts, whole, bounds, by_part)
     )
 
 
 def _cut_out(
-    part: pa.Table, words: Words, bounds: np.ndarray, repeated: np.ndarray, min_words: int
+    part: pa.Table,
+    words: Words,
+    whole: np.ndarray,
+    bounds: np.ndarray,
+    repeated: np.ndarray,
+    min_words: int,
 ) -> pa.Table:
     doc_units = np.searchsorted(bounds, words.bounds)
     doc = batches.owners(doc_units)
-    runs = batches.run_bounds(doc, repeated)
-    chosen = repeated[runs[:-1]] & (np.diff(bounds[runs]) >= min_words)
+    repeated_units, repeated_fragments = np.split(repeated, [len(whole) - 1])
+    runs = batches.run_bounds(doc, repeated_fragments)
+    is_passage = repeated_fragments[runs[:-1]] & (np.diff(bounds[runs]) >= min_words)
+    goes = np.repeat(repeated_units, np.diff(np.searchsorted(bounds, whole)))
+    goes |= np.repeat(is_passage, np.diff(runs))
+
+    runs = batches.run_bounds(doc, goes)
+    chosen = goes[runs[:-1]]
     first, after = runs[:-1][chosen], runs[1:][chosen]
     doc_runs = np.searchsorted(first, doc_units)
     starts, ends = _byte_spans(words, bounds[first], bounds[after], doc[first])

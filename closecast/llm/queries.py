@@ -81,7 +81,7 @@ def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each text without its long runs of lines that occurred earlier, and where they were."""
+    """Each text without the lines and long passages that occurred earlier, and where they were."""
     return line_dedup.remove_repeats(read_table(spark, input_dir))
 
 

@@ -1,8 +1,11 @@
 import re
 from collections import Counter
+from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 
+from closecast.llm.batches import Words
 from closecast.llm.line_dedup import Units, remove_repeats
 from tests.llm import made_up
 
@@ -30,6 +33,51 @@ def test_whole_units_stay_only_where_they_come_first(spark, kind, separator):
     assert found == expected
 
 
+def wrapped(unit, width):
+    """Cut before the word with the least hash in each window."""
+    hashes = Words.of(pa.array([" ".join(unit).encode()])).lower_case_hashes() % 2**32
+    windows = (range(at, at + width) for at in range(len(unit) - width + 1))
+    cuts = {0, len(unit), *(min(window, key=hashes.__getitem__) for window in windows)}
+    return [unit[start:stop] for start, stop in pairwise(sorted(cuts))]
+
+
+@pytest.mark.parametrize("kind, separator", [("line", r"\n"), ("paragraph", r"\n\s*\n")])
+def test_the_default_settings_match_a_plain_scan(spark, kind, separator):
+    rows = list({row[0]: row for row in made_up.odd_rows()}.values())
+    for n in range(80):
+        line = made_up.prose(700 + n % 40, 1 + n % 40)
+        rows += [(200 + n, f"top{n}\n\n{line}\n\nend{n}", "s"), (300 + n, line, "s")]
+    units, seen, expected = Units(kind), Counter(), {}
+
+    def is_repeat(role, words):
+        key = role, made_up.lower(" ".join(words))
+        seen[key] += 1
+        return seen[key] > 1
+
+    for doc_id, text, _ in sorted(rows, key=lambda row: made_up.rank(row[0])):
+        fragments, kept = [], []
+        for unit in filter(None, map(made_up.words, re.split(separator, text or ""))):
+            copied, parts = is_repeat("unit", unit), wrapped(unit, units.wrap_words)
+            fragments += [(is_repeat("fragment", part), copied, part) for part in parts]
+        for repeated, (*run,) in groupby(fragments, key=lambda fragment: fragment[0]):
+            if not repeated or sum(len(part) for *_, part in run) < units.min_run_words:
+                kept += [part for _, copied, part in run if not copied]
+        expected[doc_id] = (len(fragments), len(fragments) - len(kept), sum(kept, []))
+
+    result = cleaned(spark, rows, units)
+    found = {r.doc_id: (r.n_units, r.n_removed_units, made_up.words(r.text)) for r in result}
+    assert found == expected
+    assert all(found[200 + n][2] == [f"top{n}", f"end{n}"] for n in range(40, 80))
+    assert not any(found[300 + n][2] for n in range(80))
+
+
+def test_a_new_line_stays_although_it_equals_a_fragment_of_an_earlier_one(spark):
+    long = made_up.prose(1, 60)
+    line = " ".join(wrapped(made_up.words(long), Units().wrap_words)[1])
+    result = cleaned(spark, [(1, long, "s"), (2, line, "s"), (3, line, "s")])
+    assert {row.doc_id: row.text for row in result} == {1: long, 2: line, 3: ""}
+
+
 def test_spans_are_offsets_in_the_original_text_of_every_odd_row(spark):
     rows = made_up.odd_rows()
     result = cleaned(spark, rows)
@@ -50,8 +98,9 @@ def test_passages_inside_long_lines_are_caught_and_stock_phrases_are_spared(spar
     for n in range(80):
         passage = made_up.prose(1000 + n % 40, 48)
         text = f"{made_up.prose(2 * n, 20 + n)} {passage} {made_up.prose(2 * n + 1, 30)}"
-        rows.append((n, f"{text}\nAll rights reserved.", "s"))
+        rows.append((n, f"{text} All rights reserved.", "s"))
     for row in cleaned(spark, rows):
+        assert row.text.endswith(" All rights reserved.")
         lost = len(made_up.words(rows[row.doc_id][1])) - len(made_up.words(row.text))
         assert row.text == rows[row.doc_id][1] if row.doc_id < 40 else 25 <= lost <= 52
 
