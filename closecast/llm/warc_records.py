@@ -5,8 +5,9 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 # How a gzip member and a record begin, and what ends a record's header and its block.
@@ -19,6 +20,12 @@ READ_BYTES = 16 << 10
 
 _START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_CUT_OFF = "the gzip member is cut off"
+_WRONG_CHECKSUM = "the gzip member does not match its checksum"
+_CHECKSUM_BYTES = 4
+
+# The inflater reads at most one symbol beyond its output, and none is as long as this.
+_READ_AHEAD_BYTES = 8
 
 
 class Damaged(ValueError):
@@ -54,22 +61,26 @@ def salvage(file: BinaryIO, size: int) -> Iterator[Stretch]:
 
     After a failed check the search goes on from the next byte, for the next gzip member or version
     line that passes all checks. So a wrong length cannot swallow the records after it. Records may
-    be plain or compressed; those that share a member share its extent. Only one member or record
-    is in memory at a time.
+    be plain or compressed. The same search runs over what a member inflates to, and the records and
+    gaps in it share its extent. Of a broken member, the bytes after its last intact record are a
+    gap. Only one member or record is in memory at a time.
     """
+    return _search(file, size, _read_any)
+
+
+def _search(file: BinaryIO, size: int, read: Callable) -> Iterator[Stretch]:
+    """``read`` gives the stretches at a position, their end, and any problem that begins there."""
     at, gap = 0, None
     while at < size:
         try:
-            file.seek(at)
-            is_member = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-            records, end = _read_member(file, at) if is_member else _read_plain(file, at, size)
+            found, end, broken = read(file, at, size)
         except Damaged as problem:
             gap, at = gap or (at, str(problem)), _next_start(file, at + 1, size)
             continue
         if gap:
             yield Stretch(gap[0], at, problem=gap[1])
-        yield from (Stretch(at, end, headers, block) for headers, block in records)
-        at, gap = end, None
+        yield from found
+        at, gap = end, (end, broken) if broken else None
     if gap:
         yield Stretch(gap[0], size, problem=gap[1])
 
@@ -82,24 +93,72 @@ def _next_start(file: BinaryIO, at: int, size: int) -> int:
     return size
 
 
-def _read_member(file: BinaryIO, at: int) -> tuple[list, int]:
+def _read_any(file: BinaryIO, at: int, size: int) -> tuple[list[Stretch], int, str | None]:
+    file.seek(at)
+    is_member = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+    return _read_member(file, at) if is_member else _read_plain(file, at, size)
+
+
+def _read_member(file: BinaryIO, at: int) -> tuple[list[Stretch], int, str | None]:
+    content, end, broken = _inflate(file, at)
+    found = list(_search(content, content.tell(), _read_plain))
+    if broken == _WRONG_CHECKSUM:
+        # Unless a failed record explains the mismatch, it could lie in any header.
+        if not any(part.problem for part in found):
+            raise Damaged(broken)
+        found = [p if _is_settled(p) else Stretch(p.start, p.end, problem=broken) for p in found]
+    intact_end = max((part.end for part in found if not part.problem), default=0)
+    if not intact_end and (broken or found):
+        raise Damaged(broken or found[0].problem)
+    if broken:
+        found = [part for part in found if part.end <= intact_end]
+        end = _compressed_end(file, at, intact_end)
+    return [replace(part, start=at, end=end) for part in found], end, broken
+
+
+def _inflate(file: BinaryIO, at: int) -> tuple[io.BytesIO, int, str | None]:
+    """All that a member inflates to, where reading it stopped, and what is wrong with it."""
     file.seek(at)
     inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
     while not inflater.eof:
         if not (compressed := file.read(READ_BYTES)):
-            raise Damaged("the gzip member is cut off")
+            return content, file.tell(), _CUT_OFF
+        before = inflater.copy()
         try:
             content.write(inflater.decompress(compressed))
-        except zlib.error:
-            raise Damaged("the gzip member is corrupt") from None
-    records, inner, size = [], 0, content.tell()
-    while inner < size:
-        found, inner = _read_plain(content, inner, size)
-        records += found
-    return records, file.tell() - len(inflater.unused_data)
+        except zlib.error as error:
+            # A failed call returns nothing, not even what lay before the damage.
+            stop = file.tell() - len(compressed)
+            with suppress(zlib.error):
+                for byte in compressed:
+                    stop += 1
+                    content.write(before.decompress(bytes([byte])))
+            if "data check" not in str(error):
+                return content, stop, "the gzip member is corrupt"
+            # After a cut near the end, the start of what follows was read as the checksum.
+            is_cut = _next_start(file, stop - _CHECKSUM_BYTES - len(BLANK_LINE), stop) < stop
+            return content, stop, _CUT_OFF if is_cut else _WRONG_CHECKSUM
+    return content, file.tell() - len(inflater.unused_data), None
+
+
+def _compressed_end(file: BinaryIO, at: int, inflated: int) -> int:
+    """A position just before a member has given so many bytes. A search from there neither finds
+    its uncompressed records again nor misses a member that follows a cut.
+    """
+    file.seek(at)
+    inflater, left = zlib.decompressobj(wbits=31), inflated - 1
+    while left:
+        left -= len(inflater.decompress(file.read(READ_BYTES), left))
+    return file.tell() - len(inflater.unconsumed_tail) - _READ_AHEAD_BYTES
+
+
+def _is_settled(part: Stretch) -> bool:
+    """Whether it is a gap, or a record whose block was checked against a digest."""
+    stated = (part.headers or {}).get("warc-block-digest", "")
+    return bool(part.problem) or stated.lower().partition(":")[0] in _DIGESTS
 
 
-def _read_plain(file: BinaryIO, at: int, size: int) -> tuple[list, int]:
+def _read_plain(file: BinaryIO, at: int, size: int) -> tuple[list[Stretch], int, None]:
     file.seek(at)
     head = file.read(READ_BYTES)
     if not head.startswith(VERSION_LINES):
@@ -126,7 +185,8 @@ def _read_plain(file: BinaryIO, at: int, size: int) -> tuple[list, int]:
     block = file.read(length)
     if not _has_digest(block, headers.get("warc-block-digest", "")):
         raise Damaged("the block does not match its digest")
-    return [(headers, block)], start + length + len(BLANK_LINE)
+    end = start + length + len(BLANK_LINE)
+    return [Stretch(at, end, headers, block)], end, None
 
 
 def _has_digest(block: bytes, stated: str) -> bool:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections import Counter
 from itertools import accumulate
 
@@ -61,6 +62,37 @@ def test_any_splice_costs_at_most_the_record_that_it_hits(at, lost, inserted):
     assert salvaged(MEMBERS[0] + hit + MEMBERS[2])[0] in (BLOCKS[:3], BLOCKS[:3:2])
 
 
+def blocks_and_gaps(archive: bytes):
+    """The blocks in order, with None for each gap."""
+    return [part.block for part in warc_records.salvage(io.BytesIO(archive), len(archive))]
+
+
+@pytest.mark.parametrize("bad", [PLAIN[2][:30], PLAIN[2][:-40], PLAIN[2][3:]], ids=len)
+def test_a_bad_record_costs_none_of_the_others_in_its_member(bad):
+    archive = gzip.compress(b"".join([*PLAIN[:2], bad, *PLAIN[3:]])) + MEMBERS[0]
+    assert blocks_and_gaps(archive) == [*BLOCKS[:2], None, *BLOCKS[3:], BLOCKS[0]]
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+@pytest.mark.parametrize("followers", [0, 1])
+def test_a_member_cut_anywhere_gives_each_record_before_the_cut_once(level, followers):
+    whole, ends = gzip.compress(b"".join(PLAIN[:4]), level), [*accumulate(map(len, PLAIN[:4]))]
+    for cut in range(1, len(whole)):
+        inflated = len(zlib.decompressobj(wbits=31).decompress(whole[:cut]))
+        intact = sum(end <= inflated for end in ends)
+        found = blocks_and_gaps(whole[:cut] + MEMBERS[4] * followers)
+        assert found == [*BLOCKS[:intact], None, *BLOCKS[4:] * followers]
+
+
+def test_a_wrong_checksum_spares_only_records_that_a_digest_vouches_for():
+    bare = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    whole = gzip.compress(PLAIN[0] + bare + PLAIN[1] + PLAIN[2], 0)
+    in_block = blocks_and_gaps(whole.replace(BLOCKS[1], BLOCKS[1].swapcase()))
+    assert [*filter(None, in_block)] == [BLOCKS[0], BLOCKS[2]]
+    single = gzip.compress(bare)
+    assert blocks_and_gaps(single[:-8] + bytes(4) + single[-4:]) == [None]
+
+
 def test_older_records_with_folded_headers_and_base32_digests():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     record = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha1:%s\r\n" % digest
