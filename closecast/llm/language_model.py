@@ -1,28 +1,30 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
 A text's tokens are its words, with A to Z in lower case, and one end token. All tokens are counted
-exactly, by their 64-bit hashes, in a table that stays distributed. The most frequent ones are
-outputs of the model by themselves. Any other shares an output with the tokens that begin like it,
-and gets its part of that output's probability by its count. Tokens that training never saw count as
-one, whose probability is its smoothed frequency after any history. So every text has a probability
-that can be compared with that by counts alone, although the model's size is fixed.
+exactly, by their 64-bit hashes, and numbered in a table that stays distributed. A token's number is
+its output of the model and stands for it in histories, so no two counted tokens are confused.
+Tokens that begin alike get neighbouring numbers, and thereby common classes. Tokens that training
+never saw count as one, whose probability is its smoothed frequency after any history. So every text
+has a probability that can be compared with that by counts alone.
 
 Training passes over all texts in a few steps. In each, the tasks run gradient descent on their own
 share from the same broadcast weights, and Spark averages what they changed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm import batches, corpus, exchange
 from closecast.llm.batches import Words
 from closecast.llm.corpus import KEY, KEY_FIELDS
-from closecast.llm.maxent import Predictor, Shape
+from closecast.llm.maxent import Lexicon, Predictor, Shape
+from closecast.sources.folders import Folder, staging_folder
 
 # What is added to every count, and granted to a token that training never saw.
 SMOOTHING = 0.1
@@ -36,36 +38,25 @@ _UPDATE_BLOCK_ROWS = 1024
 
 _COUNT = np.dtype([("hash", "i8"), ("count", "u4"), ("beginning", "u2")])
 _QUESTION = np.dtype([("hash", "i8")])
-_ANSWER = np.dtype([("hash", "i8"), ("count", "i8")])
-_SCORE_FIELDS = (
-    f"{KEY_FIELDS}, doc_id long, n_tokens long, n_known long, base_score double, score double"
-)
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The sorted hashes of the ``frequent`` tokens, their ``ranks``, and each output's mass."""
-
-    frequent: np.ndarray
-    ranks: np.ndarray
-    masses: np.ndarray
-
-    def outputs(self, hashes: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
-        shared = len(self.frequent) + beginnings % (len(self.masses) - len(self.frequent))
-        own = batches.look_up(self.frequent, self.ranks, hashes, -1)
-        return np.where(own < 0, shared, own)
+_ANSWER = np.dtype([("hash", "i8"), ("output", "i8")])
+_SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has each training token's ``hash``, ``count`` and ``beginning``."""
+    """``counts`` has each training token's ``hash``, ``count`` and ``output``. The outputs run from
+    0 without gaps, and the one after them stands for all unseen tokens.
+    """
 
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    lexicon: Lexicon
     predictor: Predictor
 
+    @property
+    def lexicon(self) -> Lexicon:
+        return self.predictor.lexicon
+
 
 def train(
     docs: DataFrame, shape: Shape = Shape(), steps: int = 3, rate: float = 0.2
@@ -77,18 +68,22 @@ def train(
     """
     texts = docs.select(corpus.doc_id(), corpus.text_bytes())
     size = corpus.total_bytes(texts)
-    counts = corpus.store(_count_tokens(texts, size))
-    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    lexicon = _lexicon(counts, shape.width**2)
-
-    predictor = Predictor.untrained(shape, lexicon.masses)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, size // (steps * TRAINING_BYTES_PER_TASK))
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("doc_id", F.length("body")), F.lit(steps)) == step)
-        update = _mean_update(share.coalesce(tasks), lexicon, predictor, rate / (step + 1) ** 0.5)
-        predictor = replace(predictor, weights=predictor.weights + update)
-    return LanguageModel(counts, total or 0, distinct, lexicon, predictor)
+    with staging_folder(docs.sparkSession) as folder:
+        model = _untrained(corpus.store(_count_tokens(texts, size), folder), shape)
+        kind = np.promote_types(np.uint32, np.min_scalar_type(model.distinct_tokens))
+
+        def encode(outputs: np.ndarray, bounds: np.ndarray) -> dict:
+            bodies = (outputs[a:b].astype(kind).tobytes() for a, b in pairwise(bounds))
+            return {"body": pa.array(bodies, pa.binary())}
+
+        encoded = corpus.store(_map_outputs(docs, model, encode, "body binary"), folder)
+        turn = F.pmod(F.xxhash64("doc_id", F.length("body")), F.lit(steps))
+        for step in range(steps):
+            share = encoded.where(turn == step).coalesce(tasks)
+            _add_mean_update(share, kind, model.predictor, rate / (step + 1) ** 0.5, folder)
+    return model
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,23 +91,44 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text's log10 probability by the smoothed counts alone (``base_score``) and by the model
     (``score``). An empty or null text is the end token alone.
     """
-    distinct = exchange.DistinctTexts(docs)
+    shared, unseen = corpus.Shared(docs.sparkSession, model.predictor), model.distinct_tokens
+    total_mass = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
+
+    def scores(outputs: np.ndarray, bounds: np.ndarray) -> dict:
+        return _scores(outputs, bounds, shared.value, unseen, total_mass)
+
+    return _map_outputs(docs, model, scores, _SCORE_FIELDS)
+
+
+def _map_outputs(
+    docs: DataFrame,
+    model: LanguageModel,
+    columns: Callable[[np.ndarray, np.ndarray], dict],
+    fields: str,
+) -> DataFrame:
+    """Per input row: ``doc_id``, and the ``columns`` made of its tokens' outputs."""
+    distinct, unseen = exchange.DistinctTexts(docs), model.distinct_tokens
     chunks = distinct.chunks()
     expected = distinct.total_bytes // _BYTES_PER_DISTINCT_TOKEN + model.distinct_tokens
     buckets = corpus.group_count(docs, expected, exchange.BUCKET_RECORDS)
-    shared = corpus.Shared(docs.sparkSession, (model.lexicon, model.predictor))
-    total_mass = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
 
     def finish(rows: pa.Table, known: np.ndarray) -> pa.Table:
-        return _scores(rows, known, *shared.value, total_mass)
+        order = np.argsort(known["hash"])
+        hashes, numbers, results = known["hash"][order], known["output"][order], []
+        for part in batches.slices([rows]):
+            tokens = _Tokens(part)
+            outputs = batches.look_up(hashes, numbers, tokens.hashes, unseen)[tokens.place]
+            keys = {name: part[name] for name in (*KEY, "doc_id")}
+            results.append(pa.table(keys | columns(outputs, tokens.bounds)))
+        return pa.concat_tables(results)
 
     questions = exchange.ask(chunks, _distinct_tokens, buckets).groupBy("address")
-    counts = model.counts.select(F.pmod("hash", F.lit(buckets)).alias("bucket"), "hash", "count")
+    counts = model.counts.select(F.pmod("hash", F.lit(buckets)).alias("bucket"), "hash", "output")
     answers = questions.cogroup(counts.groupBy("bucket")).applyInArrow(
         _answer, exchange.PARCEL_FIELDS
     )
-    scores = exchange.deliver(chunks, answers, _ANSWER, finish, _SCORE_FIELDS)
-    return distinct.per_row(scores).drop(*KEY)
+    schema = f"{KEY_FIELDS}, doc_id long, {fields}"
+    return distinct.per_row(exchange.deliver(chunks, answers, _ANSWER, finish, schema)).drop(*KEY)
 
 
 class _Tokens:
@@ -124,17 +140,14 @@ class _Tokens:
         hashes = np.insert(words.hashes(spelling).view(np.int64), ends, END_TOKEN)
         self.hashes, self.place = batches.factorize(hashes)
         self.bounds = words.bounds + np.arange(len(words.bounds))
+        self._words, self._spelling = words, spelling
 
+    def counts(self) -> np.ndarray:
+        words, spelling, ends = self._words, self._spelling, self._words.bounds[1:]
         second = spelling[np.minimum(words.starts + 1, words.ends - 1)].astype(int)
         first_two = np.zeros(len(self.hashes), np.uint64)
         first_two[self.place] = np.insert(spelling[words.starts] + 256 * second, ends, 0)
-        self.beginnings = (batches.mix(first_two) % BEGINNINGS).astype(np.int64)
-
-    def outputs(self, lexicon: Lexicon) -> np.ndarray:
-        return lexicon.outputs(self.hashes, self.beginnings)[self.place]
-
-    def counts(self) -> np.ndarray:
-        fields = self.hashes, np.bincount(self.place), self.beginnings
+        fields = self.hashes, np.bincount(self.place), batches.mix(first_two) % BEGINNINGS
         return np.rec.fromarrays(fields, dtype=_COUNT)
 
 
@@ -162,33 +175,55 @@ def _count_tokens(texts: DataFrame, size: int) -> DataFrame:
     return parcels.groupBy("address").applyInArrow(add, "hash long, count long, beginning int")
 
 
-def _lexicon(counts: DataFrame, outputs: int) -> Lexicon:
-    """Half the outputs go to single tokens. The others have some mass even if unused."""
-    top = counts.orderBy(F.desc("count"), "hash").limit(outputs // 2).toArrow()
-    hashes, shared = top["hash"].to_numpy(), outputs - top.num_rows
-    masses = np.append(top["count"].to_numpy() + SMOOTHING, np.full(shared, SMOOTHING / shared))
-    others = counts.where(~F.col("hash").isin(hashes.tolist())).groupBy(F.col("beginning") % shared)
-    for output, total, distinct in others.agg(F.sum("count"), F.count("*")).collect():
-        masses[top.num_rows + output] += total + SMOOTHING * distinct
-    return Lexicon(np.sort(hashes), np.argsort(hashes), masses)
+def _untrained(counts: DataFrame, shape: Shape) -> LanguageModel:
+    """Number the tokens by beginning, falling count and hash.
+
+    Only the sizes of the *runs* with one beginning and count are collected, and their number grows
+    at most with the root of the corpus. A run is numbered in stretches of hashes, by many tasks.
+    """
+    run, size = ["beginning", "count"], F.count("*").alias("size")
+    runs = counts.groupBy(*run).agg(size).toArrow()
+    runs = runs.sort_by([("beginning", "ascending"), ("count", "descending")])
+    sizes, frequencies = runs["size"].to_numpy(), runs["count"].to_numpy()
+    total, distinct = int(sizes @ frequencies), int(sizes.sum())
+    firsts = runs.select(run).append_column("first", pa.array(batches.bounds_of(sizes)[:-1]))
+
+    bits = corpus.group_count(counts, distinct, exchange.BUCKET_RECORDS).bit_length()
+    tokens = counts.withColumn("stretch", F.shiftright("hash", 64 - bits))
+    before = F.sum("size").over(Window.partitionBy(*run).orderBy("stretch")) - F.col("size")
+    stretches = tokens.groupBy(*run, "stretch").agg(size).withColumn("before", before)
+    stretches = stretches.join(counts.sparkSession.createDataFrame(firsts), run)
+    place = F.row_number().over(Window.partitionBy(*run, "stretch").orderBy("hash")) - 1
+    numbered = tokens.join(stretches.hint("merge"), [*run, "stretch"]).select(
+        "hash", "count", (F.col("first") + F.col("before") + place).alias("output")
+    )
+
+    masses = np.append(sizes * (frequencies + SMOOTHING), SMOOTHING)
+    predictor = Predictor.untrained(shape, masses, np.append(sizes, 1))
+    return LanguageModel(corpus.store(numbered), total, distinct, predictor)
 
 
-def _mean_update(
-    texts: DataFrame, lexicon: Lexicon, predictor: Predictor, rate: float
-) -> np.ndarray:
-    """What the tasks change in each row of weights, averaged by how often each of them used it."""
+def _add_mean_update(
+    texts: DataFrame, kind: np.dtype, predictor: Predictor, rate: float, folder: Folder
+) -> None:
+    """Add what the tasks change in each row of weights, averaged by how often each of them used it.
+    A text's ``body`` holds its outputs, as numbers of this ``kind``.
+    """
     shape, shared = predictor.shape, corpus.Shared(texts.sparkSession, predictor)
     change = np.dtype([("row", "i4"), ("uses", "f4"), ("weights", "f2", shape.width)])
 
     def descend(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = replace(shared.value, weights=shared.value.weights.copy())
         uses = np.zeros(len(local.weights), np.float32)
-        for tokens in map(_Tokens, batches.slices(parts)):
-            local.learn(tokens.outputs(lexicon), tokens.bounds, uses, rate)
-        rows = np.flatnonzero(uses)
-        moved = local.weights[rows] - shared.value.weights[rows]
-        changes = np.rec.fromarrays([rows, uses[rows], moved], dtype=change)
-        yield from exchange.pack(changes, rows // _UPDATE_BLOCK_ROWS).to_batches()
+        for part in batches.slices(parts):
+            data, bounds = batches.flatten(part["body"])
+            local.learn(data.view(kind).astype(np.int64), bounds // kind.itemsize, uses, rate)
+        used = np.flatnonzero(uses)
+        for start, stop in pairwise(batches.run_bounds(used // _UPDATE_BLOCK_ROWS)):
+            rows = used[start:stop]
+            moved = local.weights[rows] - shared.value.weights[rows]
+            changes = np.rec.fromarrays([rows, uses[rows], moved], dtype=change)
+            yield from exchange.pack(changes, rows // _UPDATE_BLOCK_ROWS).to_batches()
 
     def average(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, uses = np.zeros((_UPDATE_BLOCK_ROWS, shape.width)), np.zeros(_UPDATE_BLOCK_ROWS)
@@ -202,11 +237,11 @@ def _mean_update(
         yield from exchange.pack(np.rec.fromarrays(fields, dtype=change), 0 * rows).to_batches()
 
     parcels = texts.select("body").mapInArrow(descend, exchange.PARCEL_FIELDS)
-    averaged = parcels.groupBy("address").applyInArrow(average, exchange.PARCEL_FIELDS).toArrow()
+    averaged = parcels.groupBy("address").applyInArrow(average, exchange.PARCEL_FIELDS)
+    blocks = corpus.store(averaged, folder).toArrow()["records"]
     shared.pickled.destroy()
-    means, update = exchange.unpack(averaged, change)[0], shape.zero_weights()
-    update[means["row"]] = means["weights"]
-    return update
+    for means in (np.frombuffer(block.as_py(), change) for block in blocks):
+        predictor.weights[means["row"]] += means["weights"]
 
 
 def _distinct_tokens(rows: pa.Table) -> np.ndarray:
@@ -218,32 +253,21 @@ def _answer(parcels: pa.Table, counts: pa.Table) -> pa.Table:
     questions, senders = exchange.unpack(parcels, _QUESTION)
     counts = counts.sort_by("hash")
     hashes = questions["hash"]
-    found = batches.look_up(counts["hash"].to_numpy(), counts["count"].to_numpy(), hashes, 0)
-    answers = np.rec.fromarrays([hashes[found > 0], found[found > 0]], dtype=_ANSWER)
-    return exchange.pack(answers, senders[found > 0])
+    found = batches.look_up(counts["hash"].to_numpy(), counts["output"].to_numpy(), hashes, -1)
+    answers = np.rec.fromarrays([hashes[found >= 0], found[found >= 0]], dtype=_ANSWER)
+    return exchange.pack(answers, senders[found >= 0])
 
 
 def _scores(
-    rows: pa.Table, known: np.ndarray, lexicon: Lexicon, predictor: Predictor, total_mass: float
-) -> pa.Table:
-    order = np.argsort(known["hash"])
-    hashes, totals, results = known["hash"][order], known["count"][order], []
-    log_known = np.log10(1 - SMOOTHING / total_mass) if len(known) else 0.0
-    for part in batches.slices([rows]):
-        tokens = _Tokens(part)
-        counts = batches.look_up(hashes, totals, tokens.hashes, 0)
-        log_masses, outputs = np.log10(counts + SMOOTHING), tokens.outputs(lexicon)
-        base = log_masses[tokens.place] - np.log10(total_mass)
-
-        is_known = (counts > 0)[tokens.place]
-        within = log_masses[tokens.place] - np.log10(lexicon.masses)[outputs] + log_known
-        modelled = within + predictor.log_probabilities(outputs, tokens.bounds) / np.log(10)
-        columns = {
-            **{name: part[name] for name in (*KEY, "doc_id")},
-            "n_tokens": np.diff(tokens.bounds),
-            "n_known": batches.sums(is_known, tokens.bounds),
-            "base_score": batches.sums(base, tokens.bounds),
-            "score": batches.sums(np.where(is_known, modelled, base), tokens.bounds),
-        }
-        results.append(pa.table(columns))
-    return pa.concat_tables(results)
+    outputs: np.ndarray, bounds: np.ndarray, predictor: Predictor, unseen: int, total_mass: float
+) -> dict:
+    is_known = outputs != unseen
+    base = np.log10(predictor.lexicon.masses_of(outputs) / total_mass)
+    log_known = np.log10(1 - SMOOTHING / total_mass) if is_known.any() else 0.0
+    modelled = log_known + predictor.log_probabilities(outputs, bounds) / np.log(10)
+    return {
+        "n_tokens": np.diff(bounds),
+        "n_known": batches.sums(is_known, bounds),
+        "base_score": batches.sums(base, bounds),
+        "score": batches.sums(np.where(is_known, modelled, base), bounds),
+    }

@@ -1,29 +1,37 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-Every token is one of ``width * width`` *outputs*, and ``width`` outputs form a *class*. The model
-predicts the class and then the output within it (Goodman, 2001). Both softmaxes start from the log
-frequencies of the training text and add one row of weights for each feature of the history. Rows
-are found by hashing, so the model's size is fixed (Mikolov and others, 2011).
+Every token of the vocabulary is an *output* of its own. The outputs are split into ``width``
+*classes* of about equal mass, and each class again until it is a single output. The model makes one
+*choice* at each level (Goodman, 2001; Morin and Bengio, 2005), so the classes grow with the
+vocabulary and the work for a token with its logarithm. Every softmax starts from the log
+frequencies of the training text and adds one row of weights for each feature of the history. Rows
+are found by hashing, so the number of weights is fixed (Mikolov and others, 2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from closecast.llm import batches
 
-BATCH_TOKENS = 2048
+BATCH_CHOICES = 4096
 
 
 @dataclass(frozen=True)
 class Shape:
     """Each of the ``features`` lists how far back its tokens stand: ``(1, 2)`` is the history of a
     trigram, and ``(2,)`` skips one token. There are ``2 ** row_bits`` rows of ``width`` weights.
+
+    The ``class_features`` see only roughly where their tokens lie among the outputs, so that a rare
+    token also profits from what its neighbours predict.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     width: int = 32
     row_bits: int = 17
+    class_features: tuple[tuple[int, ...], ...] = ((1,),)
 
     def __post_init__(self):
         if self.width % 2:
@@ -32,43 +40,96 @@ class Shape:
     def zero_weights(self) -> np.ndarray:
         return np.zeros((1 << self.row_bits, self.width), np.float32)
 
-    def rows(self, outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The weight rows by feature, softmax and token. No history reaches into another text."""
-        place, symbols = batches.ranges(0, np.diff(bounds)), outputs.astype(np.uint64) + 1
-        within = (outputs // self.width + 1).astype(np.uint64) * batches.ODD
-        rows = np.empty((len(self.features), 2, len(outputs)), np.int64)
-        for number, distances in enumerate(self.features):
+    def histories(self, outputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A hash by feature and token. No history reaches into another text."""
+        place = batches.ranges(0, np.diff(bounds))
+        exact, rough = outputs.astype(np.uint64) + 1, classes.astype(np.uint64) + 1
+        features = [(exact, distances) for distances in self.features]
+        features += [(rough, distances) for distances in self.class_features]
+        histories = np.empty((len(features), len(outputs)), np.uint64)
+        for number, (symbols, distances) in enumerate(features):
             history = np.full(len(outputs), number + 1, np.uint64)
             for back in distances:
                 history = history * batches.ODD + np.roll(symbols, back) * (place >= back)
-            history = batches.mix(history)
-            rows[number] = history >> 64 - self.row_bits, history + within >> 64 - self.row_bits
-        return rows
+            histories[number] = batches.mix(history)
+        return histories
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The outputs as runs of equally frequent ones: the ``bounds`` and ``masses`` of the runs."""
+
+    bounds: np.ndarray
+    masses: np.ndarray
+
+    def masses_of(self, outputs: np.ndarray) -> np.ndarray:
+        runs = np.searchsorted(self.bounds, outputs, "right") - 1
+        return (self.masses / np.diff(self.bounds))[runs]
+
+    def quantiles(self, outputs: np.ndarray, count: int) -> np.ndarray:
+        """In which of so many classes of equal mass each output starts."""
+        before = np.append(0, np.cumsum(self.masses))
+        return (np.interp(outputs, self.bounds, before) * (count / before[-1])).astype(np.int64)
+
+    def choices(self, outputs: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """The token, class and chosen part of each choice that leads to these outputs, and each of
+        those classes' hash and priors. Only the classes on the way are ever worked out.
+        """
+        distinct, place = np.unique(outputs, return_inverse=True)
+        pending, starts, stops = np.arange(len(distinct)), self.bounds[:1], self.bounds[-1:]
+        paths, hashes, priors = [], [], []
+        while len(starts):
+            edges, shares = self._split(starts[:, None], stops[:, None], width)
+            firsts, afters = edges[:, :-1].ravel(), edges[:, 1:].ravel()
+            parts = np.searchsorted(firsts, distinct[pending], "right") - 1
+            paths.append(np.full(len(distinct), -1))
+            paths[-1][pending] = parts + width * sum(map(len, hashes))
+            hashes.append(batches.mix(starts.view(np.uint64) * batches.ODD + stops.view(np.uint64)))
+            priors.append(np.log(shares, out=np.full_like(shares, -np.inf), where=shares > 0))
+
+            is_class = afters[parts] - firsts[parts] > 1
+            pending, parts = pending[is_class], batches.distinct(parts[is_class])
+            starts, stops = firsts[parts], afters[parts]
+        cells = np.stack(paths, axis=1).take(place, axis=0).ravel()
+        made = np.flatnonzero(cells >= 0)
+        classes, parts = np.divmod(cells[made], width)
+        return made // len(paths), classes, parts, np.concatenate(hashes), np.concatenate(priors)
+
+    def _split(self, starts: np.ndarray, stops: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """The bounds of each class's parts, and their shares of its mass. Parts are empty only in a
+        class of fewer than ``width`` outputs.
+        """
+        steps, before = np.arange(width + 1), np.append(0, np.cumsum(self.masses))
+        edges, wide = np.minimum(starts + steps, stops), (stops - starts > width).ravel()
+        low, high = (np.interp(ends[wide], self.bounds, before) for ends in (starts, stops))
+        even = np.interp(low + (high - low) * steps / width, before, self.bounds).round()
+        spaced = np.clip(even - steps, starts[wide], stops[wide] - width)
+        edges[wide] = np.maximum.accumulate(spaced, axis=1) + steps
+        masses = np.diff(np.interp(edges, self.bounds, before)).astype(np.float32)
+        return edges, masses / masses.sum(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """Weights, and the ``priors`` of the classes followed by those within each class."""
+    """Weights, which change the shares that the ``lexicon`` gives to the parts of each class."""
 
     shape: Shape
-    priors: np.ndarray
+    lexicon: Lexicon
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, shape: Shape, masses: np.ndarray) -> "Predictor":
-        """Predicts each output in proportion to its mass, whatever the history."""
-        by_class = masses.reshape(shape.width, shape.width)
-        table = np.vstack([by_class.sum(axis=1), by_class])
-        priors = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(shape, priors, shape.zero_weights())
+    def untrained(cls, shape: Shape, masses: np.ndarray, sizes: ArrayLike = 1) -> "Predictor":
+        """Predicts each output in proportion to its mass, whatever the history. Each of the
+        ``masses`` is that of a run of so many equally frequent outputs.
+        """
+        lexicon = Lexicon(batches.bounds_of(np.broadcast_to(sizes, masses.shape)), masses)
+        return cls(shape, lexicon, shape.zero_weights())
 
     def log_probabilities(self, outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's probability after its history."""
-        rows, logs = self.shape.rows(outputs, bounds), np.empty(len(outputs))
-        for start in range(0, len(outputs), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            odds, totals, observed = self._odds(rows[..., batch], outputs[batch])
-            logs[batch] = np.log(odds.ravel()[observed] / totals).reshape(2, -1).sum(axis=0)
+        logs = np.zeros(len(outputs))
+        for tokens, _, odds, totals, observed in self._softmaxes(outputs, bounds):
+            np.add.at(logs, tokens, np.log(odds.ravel()[observed] / totals).astype(float))
         return logs
 
     def learn(self, outputs: np.ndarray, bounds: np.ndarray, uses: np.ndarray, rate: float) -> None:
@@ -76,28 +137,33 @@ class Predictor:
 
         A row's step shrinks with its uses, so frequent features settle while rare ones still move.
         """
-        rows, scratch = self.shape.rows(outputs, bounds), np.empty(len(uses), np.int32)
-        for start in range(0, len(outputs), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            odds, totals, observed = self._odds(rows[..., batch], outputs[batch])
+        scratch = np.empty(len(uses), np.int32)
+        for _, rows, odds, totals, observed in self._softmaxes(outputs, bounds):
             ascent = odds / -totals[:, None]
             ascent.ravel()[observed] += 1
-            for used in rows[..., batch].reshape(len(rows), -1):
+            for used in rows:
                 touched, counts, steps = _sums_by_row(ascent, used, scratch)
                 uses[touched] += counts
                 steps *= (rate / (1 + rate * uses[touched] / 8))[:, None]
                 self.weights[touched] = steps + self.weights.take(touched, axis=0)
 
-    def _odds(self, rows: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Both softmaxes of each token before normalising, their sums, and the observed cells."""
+    def _softmaxes(self, outputs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """For each batch of choices: their tokens, their weight rows by feature, their softmaxes
+        before normalising, the sums of those, and the observed cells.
+        """
         width = self.shape.width
-        classes, members = np.divmod(outputs, width)
-        logits = self.priors.take(np.concatenate([0 * classes, classes + 1]), axis=0)
-        for used in rows:
-            logits += self.weights.take(used.ravel(), axis=0)
-        odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        observed = np.arange(len(odds)) * width + np.concatenate([classes, members])
-        return odds, odds @ np.ones(width, np.float32), observed
+        histories = self.shape.histories(outputs, self.lexicon.quantiles(outputs, width**2), bounds)
+        tokens, classes, parts, hashes, priors = self.lexicon.choices(outputs, width)
+        for start in range(0, len(tokens), BATCH_CHOICES):
+            batch = slice(start, start + BATCH_CHOICES)
+            features = histories.take(tokens[batch], axis=1) + hashes[classes[batch]]
+            rows = (features >> 64 - self.shape.row_bits).view(np.int64)
+            logits = priors.take(classes[batch], axis=0)
+            for used in rows:
+                logits += self.weights.take(used, axis=0)
+            odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
+            observed = np.arange(len(odds)) * width + parts[batch]
+            yield tokens[batch], rows, odds, odds @ np.ones(width, np.float32), observed
 
 
 def _sums_by_row(ascent: np.ndarray, used: np.ndarray, scratch: np.ndarray) -> tuple:

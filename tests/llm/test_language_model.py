@@ -67,6 +67,39 @@ def test_the_outputs_after_a_history_have_a_total_probability_of_one():
     assert logs[::4] == pytest.approx(logs[0])
 
 
+def test_rare_words_that_begin_alike_predict_and_are_predicted_apart(spark):
+    common = " ".join(f"{n}th" for n in range(600))
+    texts = [common] * 40 + ["0th zebra 1th", "2th zenith 3th"] * 30
+    model = language_model.train(made_up.table(spark, [(*row, "s") for row in enumerate(texts)]))
+    probes = ["0th zebra new", "0th zenith new", "new zebra 1th", "new zenith 1th"]
+    docs = made_up.table(spark, [(*row, "s") for row in enumerate(probes)])
+    scores = sorted(language_model.score(docs, model).collect())
+    for seen, swapped in (scores[:2], scores[2:]):
+        assert seen.base_score == pytest.approx(swapped.base_score)
+        assert seen.score > swapped.score + 0.1
+
+
+def test_every_counted_token_has_an_output_of_its_own(spark):
+    model = language_model.train(made_up.table(spark, made_up.odd_rows()), SMALL, steps=1)
+    counts = model.counts.orderBy("output").toArrow()
+    assert counts["output"].to_pylist() == [*range(model.distinct_tokens)]
+    masses = model.lexicon.masses_of(counts["output"].to_numpy())
+    assert masses == pytest.approx(counts["count"].to_numpy() + 0.1)
+
+
+def test_nested_classes_start_from_the_counts_and_keep_a_total_probability_of_one():
+    sizes, each = np.array([3, 900, 1, 2000, 1]), np.array([50, 2, 9000, 1, 1e5])
+    predictor = Predictor.untrained(SMALL, sizes * each, sizes)
+    texts = np.array([[5, 1700, output] for output in range(sizes.sum())]).ravel()
+
+    def probabilities():
+        return np.exp(predictor.log_probabilities(texts, np.arange(0, len(texts) + 1, 3))[2::3])
+
+    assert probabilities() == pytest.approx(np.repeat(each, sizes) / (sizes @ each), rel=1e-4)
+    predictor.weights[:] = np.random.default_rng(0).standard_normal(predictor.weights.shape)
+    assert probabilities().sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_tables(spark):
     model = language_model.train(made_up.table(spark, []), SMALL, steps=1)
     assert not language_model.score(made_up.table(spark, []), model).collect()
