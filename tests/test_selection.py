@@ -1,6 +1,7 @@
 """Correlation matrices and the selections built on them, against pandas."""
 
 import csv
+import gzip
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from closecast.plans.training import selection
 from closecast.sources import tables
 from closecast.sources.outputs import Outputs
 from tests.compare import rows_by
+from tests.traffic import shuffles_of
 
 
 @cache
@@ -99,3 +101,20 @@ def test_pairs_stay_exact_when_an_outlier_or_all_variation_is_outside_their_date
         actual = np.vstack([absolute_rows(series, first, 4) for first in (0, 4)])
     np.testing.assert_allclose(actual, pd.DataFrame(series.T).corr().abs(), rtol=0, atol=1e-8)
     assert np.isnan(actual[1, 2])
+
+
+def test_matrices_reach_their_gzipped_files_without_a_shuffle(
+    spark, sample_market, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(correlation, "BLOCK_ROWS", 100)
+    with shuffles_of(spark) as shuffles:
+        selection.correlation_matrix(spark, sample_market.folder, str(tmp_path), compress=True)
+    values = sum(matrix.size for matrix in matrices(sample_market).values())
+    assert 0 < max(shuffle.size for shuffle in shuffles) < 4 * values
+
+    (folder,) = Outputs(spark, str(tmp_path)).current_paths(tables.MATRIX_FILES)
+    for number, expected in matrices(sample_market).items():
+        (file,) = Path(folder, f"portfolio_id={number}").glob("part-*")
+        _, *records = csv.reader(gzip.decompress(file.read_bytes()).decode().splitlines())
+        actual = [[float(field or "nan") for field in record[1:]] for record in records]
+        np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-10)
