@@ -1,6 +1,7 @@
 """What the table jobs leave in their output folders, also after a stop or a second run."""
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -134,3 +135,17 @@ def test_incremental_changes_turn_the_stored_table_into_the_full_one(spark, odd_
     assert apply().isEmpty()
     stored = Outputs(spark, str(tmp_path)).read(tables.MODEL_TABLE)
     assert_same_rows(stored, odd_market.table("model_rows"), tolerance=0)
+
+
+def test_a_large_export_is_gzipped_and_loses_nothing(spark, odd_market, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_COLUMNS", 10)
+    described = refresh.export_model_table_csv(spark, odd_market.folder, str(tmp_path))
+    assert_same_rows(described, odd_market.table("exported_model_files"))
+    (file,) = tmp_path.glob("*/*/portfolio_id=1/part-*")
+    text = gzip.decompress(file.read_bytes())
+    assert file.stat().st_size < 0.5 * len(text)
+    _, *records = csv.reader(text.decode().splitlines())
+    rows = [row for row in odd_market.rows("model_table") if row["portfolio_id"] == 1]
+    assert {day: list(map(float, values)) for day, _, *values in records} == {
+        str(row["trade_date"]): row["features"] for row in rows
+    }
