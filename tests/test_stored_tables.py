@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import time
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -149,3 +150,20 @@ def test_a_large_export_is_gzipped_and_loses_nothing(spark, odd_market, tmp_path
     assert {day: list(map(float, values)) for day, _, *values in records} == {
         str(row["trade_date"]): row["features"] for row in rows
     }
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_stored_table_leaves_no_shuffle_files_behind(spark, tmp_path, bucketed):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for root in manager.localDirsString() for f in Path(root).glob("*/shuffle_*data")}
+
+    table = tables.Table("numbers", "id bigint", ("id",), bucketed=bucketed)
+    earlier = shuffle_files()
+    stored = Outputs(spark, str(tmp_path)).replace(table, spark.range(1000).repartition("id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert stored.count() == 1000
