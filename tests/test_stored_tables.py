@@ -167,3 +167,18 @@ def test_a_stored_table_leaves_no_shuffle_files_behind(spark, tmp_path, bucketed
         time.sleep(0.1)
     assert not shuffle_files() - earlier
     assert stored.count() == 1000
+
+
+def test_a_large_refresh_stages_gzipped_files(spark, odd_market, tmp_path, monkeypatch):
+    shared, staged, check = tmp_path / "shared", [], refresh._check_load
+
+    def look_and_check(*arguments):
+        staged.extend(file.suffix for file in shared.glob("*/model/part-*"))
+        check(*arguments)
+
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_COLUMNS", 10)
+    monkeypatch.setattr(folders, "_shared_root", lambda spark: str(shared))
+    monkeypatch.setattr(refresh, "_check_load", look_and_check)
+    rows = refresh.refresh_market_tables(spark, odd_market.folder, str(tmp_path / "out"))
+    assert set(staged) == {".gz"}
+    assert_same_rows(rows, odd_market.table("market_tables"), tolerance=0)
