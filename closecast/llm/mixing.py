@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from closecast.llm import corpus
 from closecast.operators.partitioning import join_shared, task_count
 
+_TRAINING_ORDER = ("position", "row.source")
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -36,13 +38,9 @@ def cycle_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFr
     """Deal the schedules of ``cycle`` in turn to the sources, by code point and with null last."""
     order = F.col("source").asc_nulls_last()
     sources = docs.select("source").distinct().repartitionByRange(order)
-    ranged = corpus.store(sources.withColumn("range", F.spark_partition_id()))
-    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    starts = ranged.groupBy("range").count().select("range", earlier.alias("start"))
-    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
     options = F.array(*(F.lit([float(weight) for weight in weights]) for weights in cycle))
-    weights = F.get(options, (rank % len(cycle)).cast("int"))
-    return ranged.join(starts, "range").select("source", weights.alias("weights"))
+    weights = F.get(options, (F.col("rank") % len(cycle)).cast("int"))
+    return _numbered(sources, "rank", order).select("source", weights.alias("weights"))
 
 
 def plan_mix(
@@ -99,10 +97,27 @@ def mix(
     docs: DataFrame, size: Column, schedules: DataFrame, budget: Budget, seed: int = 0
 ) -> DataFrame:
     """The rows that :func:`plan_mix` takes, once per use, range-sorted into training order."""
-    plan = plan_mix(docs, size, schedules, budget, seed)
-    uses = plan.select("row", F.explode_outer("positions").alias("position"))
-    placed = uses.where(F.col("position").isNotNull())
-    return placed.orderBy("position", "row.source").select("row.*")
+    return training_order(plan_mix(docs, size, schedules, budget, seed)).select("row.*")
+
+
+def training_order(plan: DataFrame) -> DataFrame:
+    """Each use of a planned ``row``, with its ``size``, range-sorted by its ``position``."""
+    uses = plan.select("row", "size", F.explode_outer("positions").alias("position"))
+    return uses.where(F.col("position").isNotNull()).orderBy(*_TRAINING_ORDER)
+
+
+def number_steps(ordered: DataFrame) -> DataFrame:
+    """Store the result of :func:`training_order`, and add each use's ``step`` in it, from 0."""
+    return _numbered(ordered, "step", *_TRAINING_ORDER)
+
+
+def _numbered(ranges: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number rows that are range-partitioned by ``order``. Each range is numbered on its own."""
+    ranged = corpus.store(ranges.withColumn("range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranged.groupBy("range").count().select("range", earlier.alias("start"))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return ranged.join(starts, "range").withColumn(name, rank).drop("range", "start")
 
 
 def _source_key() -> Column:

@@ -66,12 +66,24 @@ def read_table(spark: SparkSession, input_dir: str, table: str = "documents") ->
 
 
 def curriculum_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many words of each document the curriculum takes, and at which training positions."""
+    """Sort the curriculum's mix into training order, and say of each document how many of its words
+    that holds, and at which ``positions`` and ``steps``.
+    """
     size = corpus.word_count(corpus.whole_text()).alias("size")
     sizes = corpus.store(read_table(spark, input_dir).select(corpus.doc_id(), "source", size))
     schedules = mixing.cycle_schedules(sizes, CURRICULUM)
-    return mixing.plan_mix(sizes, F.col("size"), schedules, MIX_BUDGET).select(
-        "row.doc_id", "size", "source_size", "target", "taken", "row.source", "positions"
+    plan = mixing.plan_mix(sizes, F.col("size"), schedules, MIX_BUDGET).drop("taken")
+    # Ids may repeat or be null, so the uses find their way back by a number.
+    numbered = F.col("row").withField("number", F.monotonically_increasing_id())
+    plan = corpus.store(plan.withColumn("row", numbered))
+    mixed = mixing.number_steps(mixing.training_order(plan))
+    uses = mixed.groupBy(F.col("row.number").alias("number")).agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list("step")).alias("steps")
+    )
+    taken = F.coalesce("taken", F.lit(0)).alias("taken")
+    steps = F.coalesce("steps", F.array()).alias("steps")
+    return plan.join(uses, F.col("row.number") == F.col("number"), "left").select(
+        "row.doc_id", "size", "source_size", "target", taken, "row.source", "positions", steps
     )
 
 

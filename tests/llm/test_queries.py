@@ -77,3 +77,16 @@ def test_sequences_follow_the_order_of_the_stored_mix(spark):
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     made_up.table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_curriculum_reports_on_the_mix_in_training_order(spark, tmp_path):
+    rows = made_up.odd_rows() + [(n, made_up.prose(n, n % 40), f"s{n % 4}") for n in range(200)]
+    made_up.table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = queries.curriculum_mix(session, str(tmp_path)).collect()
+    assert Counter(doc.doc_id for doc in docs) == Counter(row[0] for row in rows)
+    assert all(doc.taken == doc.size * len(doc.steps) for doc in docs)
+    uses = sorted(use for doc in docs for use in zip(doc.steps, doc.positions, strict=True))
+    steps, positions = map(list, zip(*uses))
+    assert steps == [*range(len(uses))] and positions == sorted(positions)
