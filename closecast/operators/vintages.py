@@ -19,7 +19,7 @@ from closecast.operators.changes import ROW_KEY
 from closecast.operators.evaluation import accuracies
 from closecast.operators.lags import lag_panel
 from closecast.operators.panel import PANEL_COLUMNS, slot_columns
-from closecast.operators.partitioning import join_shared, spread
+from closecast.operators.partitioning import attach, join_shared, spread
 from closecast.operators.portfolios import accepted, slots
 from closecast.settings import (
     HISTORY_START,
@@ -57,6 +57,7 @@ def panel_vintages(downloads: DataFrame, portfolios: DataFrame, runs: Sequence[d
     ]
     return (
         join_shared(slots(accepted(portfolios)), changes, ["symbol"], PORTFOLIO)
+        .repartition(PORTFOLIO)
         .withColumn("bars", F.array(*(bar.over(so_far) for bar in known)))
         .withColumn("until", F.lead("since", default=len(runs)).over(so_far))
         .where(F.forall("bars", lambda bar: bar.isNotNull()) & (F.col("since") < F.col("until")))
@@ -90,8 +91,16 @@ def lagged_vintages(panels: DataFrame, run_count: int) -> DataFrame:
     # Sorted by run and day, each stale row follows the rows that its lags come from in that run.
     until = F.when(F.col("stale") & F.col("has_lags"), F.col("until")).alias("until")
     moment = F.struct(F.col("run").alias("since"), F.col("trade_date").alias("day"), until)
-    rows = needed.join(panels.drop("until").hint("shuffle_hash"), [*ROW_KEY, "since"])
-    rows = spread(rows.select(PORTFOLIO, moment.alias("trade_date"), *PANEL_COLUMNS), PORTFOLIO)
+    # A portfolio's moments come to its vintages as one map, so the measures are shuffled only once.
+    vintage = F.unix_date("trade_date").cast("long") * run_count + F.col("since")
+    moments = (
+        needed.groupBy(PORTFOLIO, vintage.alias("vintage"))
+        .agg(F.collect_list(moment).alias("moments"))
+        .groupBy(PORTFOLIO)
+        .agg(F.map_from_entries(F.collect_list(F.struct("vintage", "moments"))).alias("moments"))
+    )
+    own = F.explode(F.col("moments")[vintage]).alias("trade_date")
+    rows = attach(spread(panels, PORTFOLIO), moments).select(PORTFOLIO, own, *PANEL_COLUMNS)
     return lag_panel(rows).where(F.col("trade_date.until").isNotNull())
 
 
