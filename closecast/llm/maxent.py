@@ -18,6 +18,9 @@ from closecast.llm import batches
 
 BATCH_CHOICES = 4096
 
+# So many softmaxes stay in the processor's cache while their rows of weights are added up.
+_CACHED_CHOICES = 512
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -69,7 +72,9 @@ class Lexicon:
     def quantiles(self, outputs: np.ndarray, count: int) -> np.ndarray:
         """In which of so many classes of equal mass each output starts."""
         before = np.append(0, np.cumsum(self.masses))
-        return (np.interp(outputs, self.bounds, before) * (count / before[-1])).astype(np.int64)
+        distinct, place = np.unique(outputs, return_inverse=True)
+        shares = np.interp(distinct, self.bounds, before) * (count / before[-1])
+        return shares.astype(np.int64)[place]
 
     def choices(self, outputs: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         """The token, class and chosen part of each choice that leads to these outputs, and each of
@@ -137,15 +142,17 @@ class Predictor:
 
         A row's step shrinks with its uses, so frequent features settle while rare ones still move.
         """
-        scratch = np.empty(len(uses), np.int32)
+        scratch = np.empty(len(uses), np.min_scalar_type(BATCH_CHOICES))
+        cells = np.arange(BATCH_CHOICES * self.shape.width // 2).reshape(BATCH_CHOICES, -1)
         for _, rows, odds, totals, observed in self._softmaxes(outputs, bounds):
-            ascent = odds / -totals[:, None]
+            ascent = np.divide(odds, -totals[:, None], out=odds)
             ascent.ravel()[observed] += 1
             for used in rows:
-                touched, counts, steps = _sums_by_row(ascent, used, scratch)
-                uses[touched] += counts
-                steps *= (rate / (1 + rate * uses[touched] / 8))[:, None]
-                self.weights[touched] = steps + self.weights.take(touched, axis=0)
+                touched, counts, steps = _sums_by_row(ascent, used, scratch, cells)
+                uses[touched] = so_far = (uses.take(touched) + counts).astype(uses.dtype)
+                steps *= (rate / (1 + rate * so_far / 8))[:, None]
+                steps += self.weights.take(touched, axis=0)
+                _whole_rows(self.weights).put(touched, _whole_rows(steps))
 
     def _softmaxes(self, outputs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For each batch of choices: their tokens, their weight rows by feature, their softmaxes
@@ -158,24 +165,37 @@ class Predictor:
             batch = slice(start, start + BATCH_CHOICES)
             features = histories.take(tokens[batch], axis=1) + hashes[classes[batch]]
             rows = (features >> 64 - self.shape.row_bits).view(np.int64)
-            logits = priors.take(classes[batch], axis=0)
-            for used in rows:
-                logits += self.weights.take(used, axis=0)
-            odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
+            odds = np.empty((rows.shape[1], width), np.float32)
+            for first in range(0, len(odds), _CACHED_CHOICES):
+                some = slice(first, first + _CACHED_CHOICES)
+                logits = priors.take(classes[batch][some], axis=0)
+                for used in rows[:, some]:
+                    logits += self.weights.take(used, axis=0)
+                np.exp(logits.clip(-40, 40, out=logits), out=odds[some])
             observed = np.arange(len(odds)) * width + parts[batch]
             yield tokens[batch], rows, odds, odds @ np.ones(width, np.float32), observed
 
 
-def _sums_by_row(ascent: np.ndarray, used: np.ndarray, scratch: np.ndarray) -> tuple:
-    """The distinct rows that were used, how often each was, and the sum of its gradients."""
-    places = np.arange(len(used))
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one value, which is stored much faster than its numbers are."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
+
+
+def _sums_by_row(
+    ascent: np.ndarray, used: np.ndarray, scratch: np.ndarray, cells: np.ndarray
+) -> tuple:
+    """The distinct rows that were used, how often each was, and the sum of its gradients.
+
+    ``cells`` numbers a batch's pairs of columns, row by row.
+    """
+    places = np.arange(len(used), dtype=scratch.dtype)
     scratch[used] = places
-    is_chosen = scratch[used] == places
-    touched, others = used[is_chosen], np.flatnonzero(~is_chosen)
+    is_chosen = scratch.take(used) == places
+    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
+    touched = used.take(chosen)
     scratch[touched] = places[: len(touched)]
-    sums, groups = ascent.compress(is_chosen, axis=0), scratch[used[others]]
+    sums, groups = ascent.take(chosen, axis=0), scratch.take(used.take(others)).astype(np.intp)
     # As complex numbers, two columns are added in one step.
     pairs, added = sums.view(np.complex64), ascent.take(others, axis=0).view(np.complex64)
-    cells = np.arange(pairs.size).reshape(pairs.shape).take(groups, axis=0)
-    np.add.at(pairs.ravel(), cells.ravel(), added.ravel())
+    np.add.at(pairs.ravel(), cells.take(groups, axis=0).ravel(), added.ravel())
     return touched, np.bincount(groups, minlength=len(touched)) + 1, sums
