@@ -114,3 +114,16 @@ def test_mllib_finds_the_same_optimum(spark, penalty):
     ).fit(rows.coalesce(1))
     weights = logistic.fit(logistic.with_intercept(x.T), y, Setting(penalty, 0.1, False))
     assert weights == pytest.approx([model.intercept, *model.coefficients], abs=1e-5)
+
+
+def test_an_l1_path_takes_fewer_steps_along_that_of_a_similar_setting():
+    rng = np.random.default_rng(2)
+    design, y = logistic.with_intercept(rng.normal(size=(40, 200))), rng.integers(2, size=200)
+    similar = logistic.fit_prefixes(design, y, Setting("l1", 1.0, True))
+    paths, steps = [], []
+    for like in None, similar:
+        with mock.patch.object(logistic, "loss_hessian", wraps=logistic.loss_hessian) as hessian:
+            paths.append(logistic.fit_prefixes(design, y, Setting("l1", 1.0, False), like))
+        steps.append(hessian.call_count)
+    np.testing.assert_allclose(*paths, atol=1e-9)
+    assert steps[1] < 0.8 * steps[0]
