@@ -127,3 +127,15 @@ def test_an_l1_path_takes_fewer_steps_along_that_of_a_similar_setting():
         steps.append(hessian.call_count)
     np.testing.assert_allclose(*paths, atol=1e-9)
     assert steps[1] < 0.8 * steps[0]
+
+
+def test_an_l1_step_that_pins_no_weight_copies_no_hessian():
+    hessian, parts = np.diag([1.0, 2.0, 4.0]), []
+
+    def solve(free, slope):
+        parts.append(hessian[free][:, free])
+        return np.linalg.solve(parts[-1], -slope)
+
+    reached = logistic._descend_within_signs(solve, -np.ones(3), np.ones(3), np.ones(3))
+    assert reached.tolist() == [2, 1.5, 1.25]
+    assert [np.shares_memory(part, hessian) for part in parts] == [True]
