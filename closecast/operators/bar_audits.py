@@ -1,5 +1,7 @@
 """Reports on the state of the quote feed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,17 @@ from closecast.functions.arrays import has_no_gaps
 from closecast.functions.dates import month_start
 from closecast.functions.numeric import finite
 from closecast.operators.bars import BAR_KEY, VERSION_ORDER, dated_bars, trade_date
+from closecast.operators.partitioning import task_count
 from closecast.settings import MEASURE_COLUMNS
 
 # Sketches of 2^14 buckets have a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# A task groups about this many downloads at most. A bar's versions are dealt out into shares, so
+# that one which is downloaded all day does not fill a task.
+ROWS_PER_TASK = 1_000_000
+SHARES_PER_BAR = 256
+
 
 def quality_by_symbol(downloads: DataFrame) -> DataFrame:
     """Account for every downloaded row as repeated, undated, superseded or current.
@@ -22,18 +30,30 @@ def quality_by_symbol(downloads: DataFrame) -> DataFrame:
     open_, high, low, close, volume = (F.col(name) for name in MEASURE_COLUMNS)
     complete = has_no_gaps(F.array(*map(finite, (open_, high, low, close, volume))))
     plausible = (low > 0) & (volume >= 0) & open_.between(low, high) & close.between(low, high)
-    versions = downloads.groupBy(
+    rows = downloads.select(
         "symbol",
         trade_date().alias("trade_date"),
+        F.pmod(F.xxhash64("bar_id"), F.lit(SHARES_PER_BAR)).alias("share"),
         *VERSION_ORDER,
         (~complete).alias("incomplete"),
         (complete & ~plausible).alias("implausible"),
-    ).agg(F.count("*").alias("copies"))
-    dates = versions.groupBy(BAR_KEY).agg(
-        F.sum("copies").alias("raw_rows"),
-        F.count("*").alias("versions"),
-        F.max(F.struct(*VERSION_ORDER, "incomplete", "implausible")).alias("current"),
     )
+    # Nearly every row is a group of its own, so a task's memory follows its number of rows.
+    tasks = max(task_count(downloads.sparkSession), math.ceil(downloads.count() / ROWS_PER_TASK))
+    shares = (
+        rows.repartition(tasks, *BAR_KEY, "share")
+        .groupBy(rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*BAR_KEY, "share")
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.count("*").alias("versions"),
+            F.max(F.struct(*VERSION_ORDER, "incomplete", "implausible")).alias("current"),
+        )
+    )
+    totals = [F.sum(name).alias(name) for name in ("raw_rows", "versions")]
+    by_bar = shares.repartition(tasks, *BAR_KEY).groupBy(BAR_KEY)
+    dates = by_bar.agg(*totals, F.max("current").alias("current"))
     dated, count = F.col("trade_date").isNotNull(), F.col("versions")
     return dates.groupBy("symbol").agg(
         F.sum("raw_rows").alias("raw_rows"),
