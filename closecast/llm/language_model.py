@@ -12,7 +12,7 @@ share from the same broadcast weights, and Spark averages what they changed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -213,7 +213,7 @@ def _add_mean_update(
     change = np.dtype([("row", "i4"), ("uses", "f4"), ("weights", "f2", shape.width)])
 
     def descend(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = replace(shared.value, weights=shared.value.weights.copy())
+        local = shared.value.working_copy()
         uses = np.zeros(len(local.weights), np.float32)
         for part in batches.slices(parts):
             data, bounds = batches.flatten(part["body"])

@@ -19,7 +19,8 @@ from closecast.llm import batches
 BATCH_CHOICES = 4096
 
 # So many softmaxes stay in the processor's cache while their rows of weights are added up.
-_CACHED_CHOICES = 512
+_CACHED_CHOICES = 1024
+_ALIGNMENT = 128
 
 
 @dataclass(frozen=True)
@@ -72,32 +73,34 @@ class Lexicon:
     def quantiles(self, outputs: np.ndarray, count: int) -> np.ndarray:
         """In which of so many classes of equal mass each output starts."""
         before = np.append(0, np.cumsum(self.masses))
-        distinct, place = np.unique(outputs, return_inverse=True)
-        shares = np.interp(distinct, self.bounds, before) * (count / before[-1])
-        return shares.astype(np.int64)[place]
+        return (np.interp(outputs, self.bounds, before) * (count / before[-1])).astype(np.int64)
 
-    def choices(self, outputs: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-        """The token, class and chosen part of each choice that leads to these outputs, and each of
-        those classes' hash and priors. Only the classes on the way are ever worked out.
+    def choices(self, distinct: np.ndarray, place: np.ndarray, width: int) -> tuple:
+        """The token, class and chosen part of each choice that leads to the tokens' outputs, and
+        each of those classes' hash and priors. Only the classes on the way are ever worked out.
+
+        Each token has a ``place`` among the ``distinct`` outputs, which are sorted.
         """
-        distinct, place = np.unique(outputs, return_inverse=True)
         pending, starts, stops = np.arange(len(distinct)), self.bounds[:1], self.bounds[-1:]
         paths, hashes, priors = [], [], []
         while len(starts):
             edges, shares = self._split(starts[:, None], stops[:, None], width)
-            firsts, afters = edges[:, :-1].ravel(), edges[:, 1:].ravel()
-            parts = np.searchsorted(firsts, distinct[pending], "right") - 1
+            edges = edges.ravel()
+            parts = np.searchsorted(edges, distinct[pending], "right") - 1
             paths.append(np.full(len(distinct), -1))
-            paths[-1][pending] = parts + width * sum(map(len, hashes))
+            paths[-1][pending] = parts - parts // (width + 1) + width * sum(map(len, hashes))
             hashes.append(batches.mix(starts.view(np.uint64) * batches.ODD + stops.view(np.uint64)))
-            priors.append(np.log(shares, out=np.full_like(shares, -np.inf), where=shares > 0))
+            with np.errstate(divide="ignore"):
+                priors.append(np.log(shares, out=shares))
 
-            is_class = afters[parts] - firsts[parts] > 1
+            is_class = edges[parts + 1] - edges[parts] > 1
             pending, parts = pending[is_class], batches.distinct(parts[is_class])
-            starts, stops = firsts[parts], afters[parts]
+            starts, stops = edges[parts], edges[parts + 1]
         cells = np.stack(paths, axis=1).take(place, axis=0).ravel()
         made = np.flatnonzero(cells >= 0)
-        classes, parts = np.divmod(cells[made], width)
+        cells = cells.take(made)
+        classes = cells // width
+        parts = cells - classes * width
         return made // len(paths), classes, parts, np.concatenate(hashes), np.concatenate(priors)
 
     def _split(self, starts: np.ndarray, stops: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -105,13 +108,20 @@ class Lexicon:
         class of fewer than ``width`` outputs.
         """
         steps, before = np.arange(width + 1), np.append(0, np.cumsum(self.masses))
-        edges, wide = np.minimum(starts + steps, stops), (stops - starts > width).ravel()
+        edges, wide = starts + steps, (stops - starts > width).ravel()
+        np.minimum(edges, stops, out=edges)
         low, high = (np.interp(ends[wide], self.bounds, before) for ends in (starts, stops))
         even = np.interp(low + (high - low) * steps / width, before, self.bounds).round()
         spaced = np.clip(even - steps, starts[wide], stops[wide] - width)
         edges[wide] = np.maximum.accumulate(spaced, axis=1) + steps
-        masses = np.diff(np.interp(edges, self.bounds, before)).astype(np.float32)
-        return edges, masses / masses.sum(axis=1, keepdims=True)
+        shares = np.empty((len(edges), width), np.float32)
+        for first in range(0, len(edges), _CACHED_CHOICES):
+            some = slice(first, first + _CACHED_CHOICES)
+            low, high = np.searchsorted(self.bounds, edges[some].flat[[0, -1]], "right")
+            runs = slice(low - 1, high + 1)
+            shares[some] = np.diff(np.interp(edges[some], self.bounds[runs], before[runs]))
+            shares[some] /= shares[some].sum(axis=1, keepdims=True)
+        return edges, shares
 
 
 @dataclass(frozen=True)
@@ -130,6 +140,13 @@ class Predictor:
         lexicon = Lexicon(batches.bounds_of(np.broadcast_to(sizes, masses.shape)), masses)
         return cls(shape, lexicon, shape.zero_weights())
 
+    def working_copy(self) -> "Predictor":
+        """A copy that can learn without changing this one."""
+        return Predictor(self.shape, self.lexicon, _aligned(self.weights))
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, weights=_aligned(state["weights"]))
+
     def log_probabilities(self, outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's probability after its history."""
         logs = np.zeros(len(outputs))
@@ -144,23 +161,33 @@ class Predictor:
         """
         scratch = np.empty(len(uses), np.min_scalar_type(BATCH_CHOICES))
         cells = np.arange(BATCH_CHOICES * self.shape.width // 2).reshape(BATCH_CHOICES, -1)
+        whole_rows = _whole_rows(self.weights)
         for _, rows, odds, totals, observed in self._softmaxes(outputs, bounds):
             ascent = np.divide(odds, -totals[:, None], out=odds)
             ascent.ravel()[observed] += 1
             for used in rows:
                 touched, counts, steps = _sums_by_row(ascent, used, scratch, cells)
                 uses[touched] = so_far = (uses.take(touched) + counts).astype(uses.dtype)
-                steps *= (rate / (1 + rate * so_far / 8))[:, None]
-                steps += self.weights.take(touched, axis=0)
-                _whole_rows(self.weights).put(touched, _whole_rows(steps))
+                lengths = (rate / (1 + rate * so_far / 8)).astype(steps.dtype, copy=False)
+                for first in range(0, len(touched), _CACHED_CHOICES):
+                    some = slice(first, first + _CACHED_CHOICES)
+                    moved = np.einsum("ij,i->ij", steps[some], lengths[some])
+                    moved += self.weights.take(touched[some], axis=0, mode="clip")
+                    whole_rows.put(touched[some], moved.view(whole_rows.dtype), mode="clip")
 
     def _softmaxes(self, outputs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For each batch of choices: their tokens, their weight rows by feature, their softmaxes
         before normalising, the sums of those, and the observed cells.
         """
         width = self.shape.width
-        histories = self.shape.histories(outputs, self.lexicon.quantiles(outputs, width**2), bounds)
-        tokens, classes, parts, hashes, priors = self.lexicon.choices(outputs, width)
+        distinct, place = batches.factorize(outputs)
+        order = np.argsort(distinct)
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        distinct, place = distinct[order], ranks.take(place)
+        rough = self.lexicon.quantiles(distinct, width**2).take(place)
+        histories = self.shape.histories(outputs, rough, bounds)
+        tokens, classes, parts, hashes, priors = self.lexicon.choices(distinct, place, width)
         for start in range(0, len(tokens), BATCH_CHOICES):
             batch = slice(start, start + BATCH_CHOICES)
             features = histories.take(tokens[batch], axis=1) + hashes[classes[batch]]
@@ -170,12 +197,20 @@ class Predictor:
                 some = slice(first, first + _CACHED_CHOICES)
                 logits = priors.take(classes[batch][some], axis=0)
                 for used in rows[:, some]:
-                    logits += self.weights.take(used, axis=0)
+                    logits += self.weights.take(used, axis=0, mode="clip")
                 np.exp(logits.clip(-40, 40, out=logits), out=odds[some])
             observed = np.arange(len(odds)) * width + parts[batch]
             yield tokens[batch], rows, odds, odds @ np.ones(width, np.float32), observed
 
 
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on the processor's cache lines, so that each spans fewer of them."""
+    memory = np.empty(weights.nbytes + _ALIGNMENT, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, memory, -memory.ctypes.data % _ALIGNMENT)
+    copy[:] = weights
+    return copy
+
+
 def _whole_rows(matrix: np.ndarray) -> np.ndarray:
     """A view with each row as one value, which is stored much faster than its numbers are."""
     return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]

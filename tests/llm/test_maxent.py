@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 
 from closecast.llm.maxent import Predictor, Shape
@@ -16,3 +18,12 @@ def test_learning_equals_plain_gradient_steps():
             uses += np.bincount(used, minlength=256)
             np.add.at(plain.weights, used, ascent * (rate / (1 + rate * uses[used] / 8))[:, None])
     np.testing.assert_allclose(fast.weights, plain.weights, atol=1e-4)
+
+
+def test_weights_reach_their_tasks_aligned_with_the_cache_lines():
+    predictor = Predictor.untrained(Shape(), np.arange(1.0, 51))
+    predictor.weights[::7] = 0.5
+    for copy in pickle.loads(pickle.dumps(predictor)), predictor.working_copy():
+        assert copy.weights.ctypes.data % 128 == 0
+        assert not np.shares_memory(copy.weights, predictor.weights)
+        np.testing.assert_array_equal(copy.weights, predictor.weights)
