@@ -64,7 +64,7 @@ def near_duplicate_classes(
     none has one, and exactly one document with that id is ``kept``. The case of A to Z and white
     space do not matter. A text without words has no shingles and links to nothing.
     """
-    with staging_folder(docs.sparkSession) as steps:
+    with staging_folder(docs.sparkSession) as steps, corpus.small_batches(docs.sparkSession):
         join = _Join(docs, similarity, tile_nodes, steps)
         members = join.members.withColumn("label", F.col("node"))
         leaders = members.select(*_GROUP, "leader", "leader").distinct()

@@ -64,7 +64,7 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
     each other, and deduplication can keep one of them.
     """
     rows = docs.select(*_hosted(host), corpus.doc_id(), corpus.text_bytes())
-    with staging_folder(docs.sparkSession) as steps:
+    with staging_folder(docs.sparkSession) as steps, corpus.small_batches(docs.sparkSession):
         profiles = corpus.store(
             rows.mapInArrow(lambda parts: map(_profile, batches.slices(parts)), _PROFILE_FIELDS),
             steps,

@@ -1,4 +1,4 @@
-"""Byte-level BPE on whole batches of text, with every distinct word encoded only once."""
+"""Byte-level BPE on many texts at once, with every distinct word of a slice encoded only once."""
 
 import json
 import os
@@ -21,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that stand for themselves in a vocabulary. The others follow from code point 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Encoding needs many times the memory of its text, so it takes this much at a time.
+ENCODING_BYTES = 2 << 20
+
 # Texts are cut inside this string, so no word contains it.
 _DIVIDER, _DIVIDER_ID = " < >", 2**31 - 1
 
@@ -51,6 +54,11 @@ class ByteLevelTokenizer:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> pa.Array:
         """The ids of each UTF-8 text followed by ``end_id``, as little-endian uint32."""
+        parts = batches.slices([pa.table({"body": texts})], ENCODING_BYTES)
+        encoded = [self._encode_slice(part["body"], end_id) for part in parts]
+        return pa.chunked_array(encoded, pa.binary()).combine_chunks()
+
+    def _encode_slice(self, texts: pa.ChunkedArray, end_id: int) -> pa.Array:
         data, text_bounds = batches.flatten(texts)
         # A space starts a new token unless white space follows it, so the text may be cut there. In
         # UTF-8 all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
