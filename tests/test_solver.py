@@ -139,3 +139,29 @@ def test_an_l1_step_that_pins_no_weight_copies_no_hessian():
     reached = logistic._descend_within_signs(solve, -np.ones(3), np.ones(3), np.ones(3))
     assert reached.tolist() == [2, 1.5, 1.25]
     assert [np.shares_memory(part, hessian) for part in parts] == [True]
+
+
+def ordinary_problem() -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(4)
+    return logistic.with_intercept(rng.standard_t(3, (110, 300))), rng.integers(2, size=300)
+
+
+@pytest.mark.parametrize(("penalty", "most"), [("l1", 10), ("l2", 12)])
+def test_a_path_reaches_every_optimum_with_few_evaluations_of_its_objective(penalty, most):
+    (design, y), setting = ordinary_problem(), Setting(penalty, 0.1, True)
+    with mock.patch.object(logistic, "log_loss", wraps=logistic.log_loss) as loss:
+        path = logistic.fit_prefixes(design, y, setting)
+    assert loss.call_count <= most
+    for size, weights in enumerate(path, 1):
+        alone = logistic._fit_by_signs(design[:size], y, setting, np.zeros(size), by_qr=True)
+        np.testing.assert_allclose(weights[:size], alone, atol=1e-7)
+
+
+def test_an_l1_path_does_not_stop_at_a_guess_that_lacks_its_intercept():
+    rng = np.random.default_rng(6)
+    y = np.arange(60) % 2
+    design = logistic.with_intercept(rng.normal(size=(8, 60)) + 2 * y)
+    similar = logistic.fit_prefixes(design, y, Setting("l1", 0.1, True))
+    setting = Setting("l1", 0.1, False)
+    paths = [logistic.fit_prefixes(design, y, setting, like) for like in (None, similar)]
+    np.testing.assert_allclose(*paths, atol=1e-9)
