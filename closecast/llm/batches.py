@@ -81,6 +81,24 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def factorize_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some signed 64-bit values, sorted, and each value's place among them.
+
+    A value's leading bits are sorted in one number with its position, which is several times faster
+    than sorting positions by value. Only if those bits do not settle the order is that done too.
+    """
+    bits = len(values).bit_length()
+    unused = 63 - int(max(values.max(initial=0), ~values.min(initial=0))).bit_length()
+    order = np.sort((values << unused) & (-1 << bits) | np.arange(len(values))) & ~(-1 << bits)
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(values, return_inverse=True)
+    is_first, place = np.ones(len(values), bool), np.empty(len(values), np.intp)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    place[order] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), place
+
+
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     covered = 1

@@ -132,13 +132,16 @@ def _map_outputs(
 
 
 class _Tokens:
-    """The tokens of some texts: the distinct ``hashes``, and each token's ``place`` among them."""
+    """The tokens of some texts: the distinct ``hashes``, and each token's ``place`` among them.
+
+    The hashes are sorted, so that looking them up runs through the vocabulary in order.
+    """
 
     def __init__(self, rows: pa.Table | pa.RecordBatch):
         words = Words.of(rows["body"])
         spelling, ends = batches.lower_case(words.data), words.bounds[1:]
         hashes = np.insert(words.hashes(spelling).view(np.int64), ends, END_TOKEN)
-        self.hashes, self.place = batches.factorize(hashes)
+        self.hashes, self.place = batches.factorize_sorted(hashes)
         self.bounds = words.bounds + np.arange(len(words.bounds))
         self._words, self._spelling = words, spelling
 
@@ -152,7 +155,7 @@ class _Tokens:
 
 
 def _added_up(counts: np.ndarray) -> list[np.ndarray]:
-    hashes, place = batches.factorize(np.ascontiguousarray(counts["hash"]))
+    hashes, place = batches.factorize_sorted(np.ascontiguousarray(counts["hash"]))
     beginnings = np.zeros(len(hashes), np.int32)
     beginnings[place] = counts["beginning"]
     return [hashes, np.bincount(place, counts["count"]).astype(np.int64), beginnings]
@@ -262,7 +265,8 @@ def _scores(
     outputs: np.ndarray, bounds: np.ndarray, predictor: Predictor, unseen: int, total_mass: float
 ) -> dict:
     is_known = outputs != unseen
-    base = np.log10(predictor.lexicon.masses_of(outputs) / total_mass)
+    distinct, place = batches.factorize_sorted(outputs)
+    base = np.log10(predictor.lexicon.masses_of(distinct) / total_mass)[place]
     log_known = np.log10(1 - SMOOTHING / total_mass) if is_known.any() else 0.0
     modelled = log_known + predictor.log_probabilities(outputs, bounds) / np.log(10)
     return {

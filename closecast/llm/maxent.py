@@ -9,7 +9,7 @@ are found by hashing, so the number of weights is fixed (Mikolov and others, 201
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -22,6 +22,9 @@ BATCH_CHOICES = 4096
 _CACHED_CHOICES = 1024
 _ALIGNMENT = 128
 
+# The upper levels, as far as each has at most so many classes, are worked out once for all texts.
+_KEPT_CLASSES = 1 << 15
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -46,7 +49,6 @@ class Shape:
 
     def histories(self, outputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A hash by feature and token. No history reaches into another text."""
-        place = batches.ranges(0, np.diff(bounds))
         exact, rough = outputs.astype(np.uint64) + 1, classes.astype(np.uint64) + 1
         features = [(exact, distances) for distances in self.features]
         features += [(rough, distances) for distances in self.class_features]
@@ -54,7 +56,10 @@ class Shape:
         for number, (symbols, distances) in enumerate(features):
             history = np.full(len(outputs), number + 1, np.uint64)
             for back in distances:
-                history = history * batches.ODD + np.roll(symbols, back) * (place >= back)
+                earlier = np.roll(symbols, back)
+                earlier[batches.ranges(bounds[:-1], np.minimum(np.diff(bounds), back))] = 0
+                history *= batches.ODD
+                history += earlier
             histories[number] = batches.mix(history)
         return histories
 
@@ -65,6 +70,7 @@ class Lexicon:
 
     bounds: np.ndarray
     masses: np.ndarray
+    _upper: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def masses_of(self, outputs: np.ndarray) -> np.ndarray:
         runs = np.searchsorted(self.bounds, outputs, "right") - 1
@@ -77,25 +83,27 @@ class Lexicon:
 
     def choices(self, distinct: np.ndarray, place: np.ndarray, width: int) -> tuple:
         """The token, class and chosen part of each choice that leads to the tokens' outputs, and
-        each of those classes' hash and priors. Only the classes on the way are ever worked out.
+        each class's hash and priors. Below the upper levels, only those on the way are worked out.
 
         Each token has a ``place`` among the ``distinct`` outputs, which are sorted.
         """
-        pending, starts, stops = np.arange(len(distinct)), self.bounds[:1], self.bounds[-1:]
-        paths, hashes, priors = [], [], []
-        while len(starts):
-            edges, shares = self._split(starts[:, None], stops[:, None], width)
-            edges = edges.ravel()
+        pending, levels, paths = np.arange(len(distinct)), [*self._upper_levels(width)], []
+        earlier = 0
+        while True:
+            edges, hashes, _ = levels[len(paths)]
             parts = np.searchsorted(edges, distinct[pending], "right") - 1
             paths.append(np.full(len(distinct), -1))
-            paths[-1][pending] = parts - parts // (width + 1) + width * sum(map(len, hashes))
-            hashes.append(batches.mix(starts.view(np.uint64) * batches.ODD + stops.view(np.uint64)))
-            with np.errstate(divide="ignore"):
-                priors.append(np.log(shares, out=shares))
+            paths[-1][pending] = parts - parts // (width + 1) + width * earlier
+            earlier += len(hashes)
 
             is_class = edges[parts + 1] - edges[parts] > 1
-            pending, parts = pending[is_class], batches.distinct(parts[is_class])
-            starts, stops = edges[parts], edges[parts + 1]
+            pending = pending[is_class]
+            if not len(pending):
+                break
+            if len(paths) == len(levels):
+                parts = batches.distinct(parts[is_class])
+                levels.append(self._level(edges[parts], edges[parts + 1], width))
+        _, hashes, priors = zip(*levels)
         cells = np.stack(paths, axis=1).take(place, axis=0).ravel()
         made = np.flatnonzero(cells >= 0)
         cells = cells.take(made)
@@ -103,6 +111,24 @@ class Lexicon:
         parts = cells - classes * width
         return made // len(paths), classes, parts, np.concatenate(hashes), np.concatenate(priors)
 
+    def _upper_levels(self, width: int) -> list[tuple]:
+        if width not in self._upper:
+            levels, starts, stops = [], self.bounds[:1], self.bounds[-1:]
+            while 0 < len(starts) <= _KEPT_CLASSES:
+                levels.append(self._level(starts, stops, width))
+                edges = levels[-1][0].reshape(-1, width + 1)
+                is_class = np.diff(edges) > 1
+                starts, stops = edges[:, :-1][is_class], edges[:, 1:][is_class]
+            self._upper[width] = levels
+        return self._upper[width]
+
+    def _level(self, starts: np.ndarray, stops: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """The bounds of all parts of some classes, and each class's hash and priors."""
+        edges, shares = self._split(starts[:, None], stops[:, None], width)
+        hashes = batches.mix(starts.view(np.uint64) * batches.ODD + stops.view(np.uint64))
+        with np.errstate(divide="ignore"):
+            return edges.ravel(), hashes, np.log(shares, out=shares)
+
     def _split(self, starts: np.ndarray, stops: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         """The bounds of each class's parts, and their shares of its mass. Parts are empty only in a
         class of fewer than ``width`` outputs.
@@ -159,19 +185,19 @@ class Predictor:
 
         A row's step shrinks with its uses, so frequent features settle while rare ones still move.
         """
-        scratch = np.empty(len(uses), np.min_scalar_type(BATCH_CHOICES))
-        cells = np.arange(BATCH_CHOICES * self.shape.width // 2).reshape(BATCH_CHOICES, -1)
+        width, key = self.shape.width, np.min_scalar_type(len(uses) * BATCH_CHOICES)
+        cells = np.arange(BATCH_CHOICES * width // 2).reshape(BATCH_CHOICES, -1)
         whole_rows = _whole_rows(self.weights)
         for _, rows, odds, totals, observed in self._softmaxes(outputs, bounds):
             ascent = np.divide(odds, -totals[:, None], out=odds)
             ascent.ravel()[observed] += 1
-            for used in rows:
-                touched, counts, steps = _sums_by_row(ascent, used, scratch, cells)
-                uses[touched] = so_far = (uses.take(touched) + counts).astype(uses.dtype)
+            for touched, counts, steps in _sums_by_row(ascent, rows.astype(key), cells):
+                uses[touched] = so_far = uses.take(touched) + counts.astype(uses.dtype)
                 lengths = (rate / (1 + rate * so_far / 8)).astype(steps.dtype, copy=False)
                 for first in range(0, len(touched), _CACHED_CHOICES):
                     some = slice(first, first + _CACHED_CHOICES)
-                    moved = np.einsum("ij,i->ij", steps[some], lengths[some])
+                    moved = steps[some]
+                    moved *= lengths[some].repeat(width).reshape(-1, width)
                     moved += self.weights.take(touched[some], axis=0, mode="clip")
                     whole_rows.put(touched[some], moved.view(whole_rows.dtype), mode="clip")
 
@@ -180,27 +206,25 @@ class Predictor:
         before normalising, the sums of those, and the observed cells.
         """
         width = self.shape.width
-        distinct, place = batches.factorize(outputs)
-        order = np.argsort(distinct)
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        distinct, place = distinct[order], ranks.take(place)
+        distinct, place = batches.factorize_sorted(outputs)
         rough = self.lexicon.quantiles(distinct, width**2).take(place)
         histories = self.shape.histories(outputs, rough, bounds)
         tokens, classes, parts, hashes, priors = self.lexicon.choices(distinct, place, width)
+        ones, firsts = np.ones(width, np.float32), np.arange(BATCH_CHOICES) * width
         for start in range(0, len(tokens), BATCH_CHOICES):
             batch = slice(start, start + BATCH_CHOICES)
-            features = histories.take(tokens[batch], axis=1) + hashes[classes[batch]]
-            rows = (features >> 64 - self.shape.row_bits).view(np.int64)
-            odds = np.empty((rows.shape[1], width), np.float32)
-            for first in range(0, len(odds), _CACHED_CHOICES):
+            features = histories.take(tokens[batch], axis=1, mode="clip")
+            features += hashes[classes[batch]]
+            features >>= 64 - self.shape.row_bits
+            rows, size = features.view(np.int64), features.shape[1]
+            odds, totals = np.empty((size, width), np.float32), np.empty(size, np.float32)
+            for first in range(0, size, _CACHED_CHOICES):
                 some = slice(first, first + _CACHED_CHOICES)
-                logits = priors.take(classes[batch][some], axis=0)
+                logits = priors.take(classes[batch][some], axis=0, out=odds[some], mode="clip")
                 for used in rows[:, some]:
                     logits += self.weights.take(used, axis=0, mode="clip")
-                np.exp(logits.clip(-40, 40, out=logits), out=odds[some])
-            observed = np.arange(len(odds)) * width + parts[batch]
-            yield tokens[batch], rows, odds, odds @ np.ones(width, np.float32), observed
+                totals[some] = np.exp(logits.clip(-40, 40, out=logits), out=logits) @ ones
+            yield tokens[batch], rows, odds, totals, firsts[:size] + parts[batch]
 
 
 def _aligned(weights: np.ndarray) -> np.ndarray:
@@ -216,21 +240,23 @@ def _whole_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
 
 
-def _sums_by_row(
-    ascent: np.ndarray, used: np.ndarray, scratch: np.ndarray, cells: np.ndarray
-) -> tuple:
-    """The distinct rows that were used, how often each was, and the sum of its gradients.
+def _sums_by_row(ascent: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
+    """For each feature: the distinct rows that it used, in the order of their place in memory, how
+    often each was used, and the sum of its gradients.
 
-    ``cells`` numbers a batch's pairs of columns, row by row.
+    The type of ``rows`` has to hold a row's number times ``BATCH_CHOICES``. ``cells`` numbers a
+    batch's pairs of columns, row by row.
     """
-    places = np.arange(len(used), dtype=scratch.dtype)
-    scratch[used] = places
-    is_chosen = scratch.take(used) == places
-    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
-    touched = used.take(chosen)
-    scratch[touched] = places[: len(touched)]
-    sums, groups = ascent.take(chosen, axis=0), scratch.take(used.take(others)).astype(np.intp)
-    # As complex numbers, two columns are added in one step.
-    pairs, added = sums.view(np.complex64), ascent.take(others, axis=0).view(np.complex64)
-    np.add.at(pairs.ravel(), cells.take(groups, axis=0).ravel(), added.ravel())
-    return touched, np.bincount(groups, minlength=len(touched)) + 1, sums
+    keys = np.sort(rows * BATCH_CHOICES + np.arange(len(ascent), dtype=rows.dtype))
+    rows = keys // BATCH_CHOICES
+    choices = (keys - rows * BATCH_CHOICES).astype(np.intp)
+    is_last = np.ones(rows.shape, bool)
+    np.not_equal(rows[:, :-1], rows[:, 1:], out=is_last[:, :-1])
+    for used, made, ends in zip(rows.astype(np.intp), choices, is_last):
+        (lasts,), (others,) = ends.nonzero(), (~ends).nonzero()
+        groups = others - np.arange(len(others))
+        sums, added = ascent.take(made[lasts], axis=0), ascent.take(made[others], axis=0)
+        # As complex numbers, two columns are added in one step.
+        pairs, added = sums.view(np.complex64), added.view(np.complex64)
+        np.add.at(pairs.ravel(), cells.take(groups, axis=0).ravel(), added.ravel())
+        yield used[lasts], np.bincount(groups, minlength=len(lasts)) + 1, sums

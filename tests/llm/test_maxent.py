@@ -1,8 +1,11 @@
 import pickle
+from unittest import mock
 
 import numpy as np
+import pytest
 
-from closecast.llm.maxent import Predictor, Shape
+from closecast.llm import batches, maxent
+from closecast.llm.maxent import Lexicon, Predictor, Shape
 
 
 def test_learning_equals_plain_gradient_steps():
@@ -27,3 +30,33 @@ def test_weights_reach_their_tasks_aligned_with_the_cache_lines():
         assert copy.weights.ctypes.data % 128 == 0
         assert not np.shares_memory(copy.weights, predictor.weights)
         np.testing.assert_array_equal(copy.weights, predictor.weights)
+
+
+def test_the_upper_classes_are_worked_out_once_for_all_texts():
+    predictor, bounds = Predictor.untrained(Shape(), np.arange(1.0, 3001)), np.array([0, 1000])
+    predictor.log_probabilities(np.arange(1000), bounds)
+    with mock.patch.object(Lexicon, "_split", side_effect=AssertionError):
+        logs = predictor.log_probabilities(np.arange(2000, 3000), bounds)
+    np.testing.assert_allclose(np.exp(logs), np.arange(2001, 3001) / (1500 * 3001), rtol=1e-5)
+
+
+def test_kept_classes_give_the_very_probabilities_of_those_worked_out_on_the_way(monkeypatch):
+    outputs, bounds = np.random.default_rng(0).integers(500, size=3000), np.array([0, 1, 3, 3000])
+    logs = []
+    for kept in 1, 16, 1000:
+        monkeypatch.setattr(maxent, "_KEPT_CLASSES", kept)
+        predictor = Predictor.untrained(Shape(width=4, row_bits=8), np.arange(1.0, 501))
+        predictor.learn(outputs, bounds, np.zeros(256, np.float32), 0.2)
+        logs.append(predictor.log_probabilities(outputs, bounds).tolist())
+    assert logs[0] == logs[1] == logs[2]
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[], [0], [5, 3, 5, 0, 3], [2**63 - 1, -(2**63), -1, 0, -1], [2**62 + 1, 2**62, 2**62 + 1]],
+    ids=str,
+)
+def test_values_are_numbered_in_order_even_if_only_their_last_bits_differ(values):
+    distinct, place = batches.factorize_sorted(np.array(values, np.int64))
+    assert distinct.tolist() == sorted(set(values))
+    assert distinct[place].tolist() == values
