@@ -1,9 +1,12 @@
 """How much of its tables a job keeps on disk at once."""
 
+from closecast.plans.features.refresh import rebuild_tables
+from closecast.plans.market import Market
 from closecast.plans.training import publish
 from closecast.sources import folders, tables
 from closecast.sources.folders import Folder
 from closecast.sources.outputs import Outputs, Table
+from tests.traffic import shuffles_of
 
 
 def test_the_hand_over_never_holds_two_model_tables(spark, odd_market, monkeypatch):
@@ -26,3 +29,13 @@ def test_a_given_folder_keeps_a_released_table(spark, tmp_path):
     outputs.replace(table, spark.range(3))
     outputs.release(table)
     assert Outputs(spark, str(tmp_path)).read(table).count() == 3
+
+
+def test_a_rebuild_does_not_shuffle_its_aligned_panel_again(spark, sample_market):
+    market, outputs = Market(spark, sample_market.folder), Outputs(spark)
+    panel = market.panel
+    with shuffles_of(spark) as shuffles:
+        rebuild_tables(market, outputs)
+    panel_rows = outputs.read(tables.PRICE_TABLE).count()
+    assert panel_rows and panel_rows not in [shuffle.rows for shuffle in shuffles]
+    assert not panel.storageLevel.useMemory
